@@ -11,7 +11,7 @@ from collections.abc import Callable
 from functools import cache
 from importlib import import_module, resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 AREAS = (
     "plans",
@@ -39,6 +39,14 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def run(name: str, spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run a named query. If it writes tables of its own, it keeps them in ``output``."""
+    query = named_queries()[name]
+    if "output" in inspect.signature(query).parameters:
+        return query(spark, data_dir, output=output)
+    return query(spark, data_dir)
+
+
 @cache
 def _sql_files() -> dict[str, str]:
     folders = (resources.files(f"jobmart.{area}") / "sql" for area in AREAS)

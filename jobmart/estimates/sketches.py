@@ -94,27 +94,20 @@ def frequent_roles(postings: DataFrame, share: float = 0.005) -> DataFrame:
 
     Roles that fall short of the share by less than twice the sketch's error may be listed too.
     """
-    cutoff = share - 3.5 / TRACKED_ITEMS
-    if cutoff * TRACKED_ITEMS < 1:
+    error = 3.5 / TRACKED_ITEMS
+    cutoff = share - error
+    if cutoff <= error:
         raise ValueError(f"a share of {share} is below what the sketch can resolve")
-    lanes = (
-        postings.where(F.col("cargo").isNotNull())
-        .select("cargo", (F.spark_partition_id() % MERGE_LANES).alias("lane"))
-        .groupBy("lane")
-        .agg(
-            F.count("*").alias("total"),
-            F.expr(f"approx_top_k_accumulate(cargo, {TRACKED_ITEMS})").alias("sketch"),
-        )
-    )
-    merged = lanes.agg(
-        F.sum("total").alias("total"),
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"),
-    )
-    # No more than 1 / cutoff roles can each hold that share.
-    leaders = F.expr(f"approx_top_k_estimate(sketch, {int(1 / cutoff)})")
+    roles = postings.where(F.col("cargo").isNotNull())
+    tracked = F.expr(f"approx_top_k(cargo, {TRACKED_ITEMS}, {TRACKED_ITEMS})")
     return (
-        merged.where(F.col("total") > 0)
-        .select(F.inline(leaders).alias("cargo", "estimate"), "total")
+        roles.select("cargo", (F.spark_partition_id() % MERGE_LANES).alias("lane"))
+        .groupBy("lane")
+        .agg(tracked.alias("tracked"))
+        .select(F.inline("tracked").alias("cargo", "estimate"))
+        .groupBy("cargo")
+        .agg(F.sum("estimate").alias("estimate"))
+        .withColumn("total", roles.agg(F.count("*")).scalar())
         .where(F.col("estimate") >= cutoff * F.col("total"))
     )
 
