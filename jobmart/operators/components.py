@@ -14,6 +14,8 @@ from jobmart.sources.scratch import checkpoint
 
 # A task contracts its edges in chunks of about this many, which bounds its memory.
 EDGES_PER_CHUNK = 500_000
+# Each pass about halves a chain, so reaching this many is a fault and not a large input.
+MAX_PASSES = 100
 
 
 def _contract_partitions(edges: DataFrame) -> DataFrame:
@@ -65,7 +67,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its least root only, and point its other roots at that one."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     source = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(edges, least, ["node"]).select(source.alias("node"), F.col("least").alias("root"))
+    moved = lookup(edges, least, ["node"]).select(source.alias("node"), F.col("least").alias("root"))
+    # Repeats of an edge need not ever meet in one chunk, so they are merged here.
+    return moved.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -89,6 +93,8 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     )
     edges = lookup(memberships, shared, ["key"]).where(F.col("node") != F.col("root"))
     edges = _contract_partitions(edges.select("node", "root"))
-    while not _are_stars(edges):
+    for _ in range(MAX_PASSES):
+        if _are_stars(edges):
+            return edges
         edges = _contract_partitions(_small_star(_large_star(edges)))
-    return edges
+    raise RuntimeError(f"the components did not settle in {MAX_PASSES} passes")

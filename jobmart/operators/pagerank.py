@@ -1,5 +1,7 @@
 """Weighted PageRank on an undirected graph."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     Scores add up to 1. Iteration ends when no score moves by more than ``tolerance`` times the
     teleport term, which proves that every score, however small, has at most that relative error.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError("damping and tolerance must lie between 0 and 1")
     directions = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("target")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("target")),
@@ -47,9 +49,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     unsettled = F.abs(F.col("score") - F.col("earlier_score")) > tolerance * teleport
 
     scores = nodes.withColumn("score", F.lit(1 / size))
-    while True:
+    # The total change starts below 2 and shrinks at least by the damping with every step.
+    enough_steps = math.ceil(math.log(tolerance * teleport / 2, damping)) + 1
+    for _ in range(0, enough_steps, STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):
             scores = _step(arcs, scores, teleport, damping)
         scores = checkpoint(scores)
         if scores.where(unsettled).isEmpty():
-            return scores.drop("earlier_score")
+            break
+    return scores.drop("earlier_score")

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import json
+import unicodedata
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -108,3 +109,17 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def folded(text: str) -> str:
+    letters = unicodedata.normalize("NFD", text)
+    return "".join(c for c in letters if not unicodedata.category(c).startswith("M")).lower()
+
+
+def groups_of(nodes, edges) -> dict:
+    """The set of nodes that chains of ``edges`` join each node to."""
+    groups = {node: {node} for node in nodes}
+    for one, other in edges:
+        joined = groups[one] | groups[other]
+        groups.update(dict.fromkeys(joined, joined))
+    return groups
