@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmart.feed.pages import distinct_pages, raw_records
 from jobmart.feed.profile import SCALAR_TYPES, field_values
-from jobmart.functions.json_values import JsonValue
+from jobmart.functions.json_values import JsonValue, printed
 from jobmart.schemas import CODE, PROVIDER, SECTOR
 from jobmart.updates.merge import listed_providers
 
@@ -117,9 +117,10 @@ def field_cardinality(pages: DataFrame) -> DataFrame:
     values = field_values(raw_records(distinct_pages(pages)))
     return (
         values.where(F.col("json_type").isin(*SCALAR_TYPES))
+        .withColumn("printed", printed(F.col("value")))
         .groupBy("field")
         .agg(
             F.count("*").alias("n_values"),
-            _distinct_estimate(JsonValue(F.col("value")).text).alias("n_distinct"),
+            _distinct_estimate(JsonValue(F.col("value"), F.col("printed")).text).alias("n_distinct"),
         )
     )

@@ -82,12 +82,16 @@ def raw_records(pages: DataFrame) -> DataFrame:
     return page_entries(pages).where(F.col("pos").isNotNull()).select(*ARRIVAL, "record")
 
 
+def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add costly ``columns`` as a generator's output, which Spark never copies into a filter."""
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def with_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Prepare the named fields for :func:`field`, in a ``fields`` that is null for a non-object."""
     layout = ",".join(f"`{name}`:string" for name in names)
     fields = F.try_variant_get("record", "$", f"struct<{layout}>")
-    # As a generator's output, the cast runs once per record: no later filter can inline it.
-    return records.withColumn("fields", F.explode(F.array(fields)))
+    return computed_once(records, fields.alias("fields"))
 
 
 def raw_objects(pages: DataFrame, names: Sequence[str]) -> DataFrame:

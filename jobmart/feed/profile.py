@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.feed.pages import field, raw_objects, raw_records
-from jobmart.functions.json_values import JsonValue
+from jobmart.functions.json_values import JsonValue, printed
 from jobmart.functions.measures import ratio_to_tenths
 from jobmart.operators.joins import lookup
 from jobmart.schemas import ARRIVAL, PAGE, POSTING_COLUMNS, PROVIDER_LIST
@@ -54,13 +54,14 @@ def tally_fields(pages: DataFrame, categorical: Sequence[str] = CATEGORICAL_FIEL
     categorical fields, its ``category``. A page's records are first gathered as the bits of a
     word, which makes a repeated page count once without shuffling a row per record.
     """
-    value = JsonValue(F.col("value"))
+    value = JsonValue(F.col("value"), F.col("printed"))
     is_container = F.col("json_type").isin("array", "object")
-    values = field_values(raw_records(pages)).withColumns(
-        {
-            "missing": ~is_container & value.is_blank,
-            "category": F.when(F.col("field").isin(list(categorical)) & ~value.is_falsy, value.text),
-        }
+    is_categorical = F.col("field").isin(list(categorical))
+    values = (
+        field_values(raw_records(pages))
+        .withColumn("printed", F.when(is_categorical | ~is_container, printed(F.col("value"))))
+        .withColumn("missing", ~is_container & value.is_blank)
+        .withColumn("category", F.when(is_categorical & ~value.is_falsy, value.text))
     )
     kinds = ["leads", "field", "json_type", "missing", "category"]
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("pos") % 64)
@@ -105,9 +106,12 @@ def _category_counts(values: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def category_values(pages: DataFrame, fields: Sequence[str] = CATEGORICAL_FIELDS) -> DataFrame:
     """The distinct ``(field, value)`` of the given fields, without the empty values."""
-    values = (F.when(~field(name).is_falsy, field(name).text) for name in fields)
-    entries = F.explode(F.map_from_arrays(F.lit(list(fields)), F.array(*values)))
-    return raw_objects(pages, fields).select(entries.alias("field", "value")).dropna().distinct()
+    texts = F.map_from_arrays(F.lit(list(fields)), F.array("fields.*"))
+    entries = raw_objects(pages, fields).select("record", F.explode(texts).alias("field", "value"))
+    variant = F.try_variant_get("record", F.concat(F.lit("$['"), "field", F.lit("']")), "variant")
+    value = JsonValue(variant, F.col("value"))
+    categorised = entries.select("field", F.when(~value.is_falsy, value.text).alias("value"))
+    return categorised.dropna().distinct()
 
 
 def tallied_categories(tally: DataFrame) -> DataFrame:

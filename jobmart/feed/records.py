@@ -12,13 +12,14 @@ ok        otherwise; a bad date only becomes null             loaded
 ========  ==================================================  ==================================
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.feed.pages import (
+    computed_once,
     distinct_pages,
     field,
     page_entries,
@@ -77,11 +78,11 @@ def _converted(column: str) -> Column:
 
 
 @cache
-def _integer_fault() -> Column:
+def _integer_fault(converted: Callable[[str], Column]) -> Column:
     """Names the first flag or measure that was sent but did not convert; null if all did."""
     faults = (
         F.when(
-            F.col(column).isNull() & _raw(column).printed.isNotNull(),
+            converted(column).isNull() & _raw(column).printed.isNotNull(),
             f"{column.upper()} is not a 32-bit integer",
         )
         for column in FLAGS + MEASURES
@@ -89,35 +90,40 @@ def _integer_fault() -> Column:
     return F.coalesce(*faults)
 
 
+def _list_is_broken() -> Column:
+    holds_non_object = F.exists("_providers", lambda provider: provider.isNull())
+    was_sent = F.try_variant_get("record", _PROVIDER_PATH, "variant").isNotNull()
+    return F.coalesce(holds_non_object, was_sent)
+
+
 @cache
 def _reason() -> Column:
-    """The first fault of a converted record; null if it has none."""
+    """The first fault of a record; null if it has none."""
     sector = _raw(SECTOR)
     nested_texts = (
         F.when(_raw(column).is_container, f"{column.upper()} is an array or an object")
         for column in TEXTS
         if column != SECTOR
     )
-    broken_list = F.coalesce(
-        F.exists("_providers", lambda provider: provider.isNull()),
-        F.try_variant_get("record", _PROVIDER_PATH, "variant").isNotNull(),
-    )
     return F.coalesce(
         F.when(F.col("fields").isNull(), "the record is not an object"),
         F.when(_raw(CODE).is_falsy, _NO_CODE),
-        _integer_fault(),
-        F.when(F.col(SECTOR).isNull() & ~sector.is_falsy, f"{SECTOR.upper()} is not text"),
+        _integer_fault(_converted),
+        F.when(~sector.is_string & ~sector.is_falsy, f"{SECTOR.upper()} is not text"),
         *nested_texts,
-        F.when(broken_list, _BROKEN_LIST),
+        F.when(_list_is_broken(), _BROKEN_LIST),
     )
 
 
 @cache
 def _provider_list() -> Column:
-    def typed(provider: Column) -> Column:
-        return F.struct(
-            *(JsonValue(provider[name.upper()]).text.alias(name) for name in PROVIDER_COLUMNS)
-        )
+    def text(provider: Column, index: Column, name: str) -> Column:
+        path = F.format_string(f"{_PROVIDER_PATH}[%s].{name.upper()}", index)
+        variant = F.try_variant_get("record", path, "variant")
+        return JsonValue(variant, provider[name.upper()]).text.alias(name)
+
+    def typed(provider: Column, index: Column) -> Column:
+        return F.struct(*(text(provider, index, name) for name in PROVIDER_COLUMNS))
 
     return F.transform(until_null(F.col("_providers")), typed).alias(PROVIDER_LIST)
 
@@ -130,11 +136,19 @@ def validate(pages: DataFrame) -> DataFrame:
     records keeps one row with a null ``pos``, so that pages can be counted from the result too.
     Repeated pages give repeated rows.
     """
-    layout = ",".join(f"{name.upper()}:variant" for name in PROVIDER_COLUMNS)
+    layout = ",".join(f"{name.upper()}:string" for name in PROVIDER_COLUMNS)
     providers = F.try_variant_get("record", _PROVIDER_PATH, f"array<struct<{layout}>>")
     records = with_fields(page_entries(pages), [column.upper() for column in POSTING_COLUMNS])
-    converted = records.select(
-        "*", *map(_converted, POSTING_COLUMNS), providers.alias("_providers")
+    # The lambdas in this step make Spark compile it on its own, in small methods. Fused with the
+    # scan, it would be one method too long for the JVM to optimise.
+    converted = computed_once(records, providers.alias("_providers")).select(
+        *ARRIVAL,
+        "landed",
+        "readable",
+        F.when(F.col("pos").isNotNull(), _reason()).alias("reason"),
+        "record",
+        *map(_converted, POSTING_COLUMNS),
+        _provider_list(),
     )
 
     reason = F.col("reason")
@@ -145,18 +159,8 @@ def validate(pages: DataFrame) -> DataFrame:
         .when(reason == _BROKEN_LIST, PARTIAL)
         .otherwise(REJECTED)
     )
-    # As a generator's output, the verdict is reached once, however often it is filtered on.
-    verdict = F.explode(F.array(F.when(F.col("pos").isNotNull(), _reason())))
-    return converted.withColumn("reason", verdict).select(
-        *ARRIVAL,
-        "landed",
-        "readable",
-        status.alias("status"),
-        reason,
-        F.when(reason.isNotNull(), F.to_json("record")).alias("record"),
-        *POSTING_COLUMNS,
-        _provider_list(),
-    )
+    judged = computed_once(converted, status.alias("status"))
+    return judged.withColumn("record", F.when(reason.isNotNull(), F.to_json("record")))
 
 
 def loadable(validated: DataFrame) -> DataFrame:
@@ -234,4 +238,5 @@ def integers(pages: DataFrame) -> DataFrame:
     """The flags and measures of every object, loadable or not, and whether all converted."""
     columns = FLAGS + MEASURES
     converted = _objects(pages, columns).select("*", *map(_converted, columns))
-    return converted.select(*ARRIVAL, *columns, _integer_fault().isNull().alias("valid")).distinct()
+    valid = _integer_fault(F.col).isNull().alias("valid")
+    return converted.select(*ARRIVAL, *columns, valid).distinct()

@@ -13,17 +13,22 @@ _INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 _BIGINT_DIGITS = 18
 
 
+def printed(variant: Column) -> Column:
+    """A variant cast to a string, which is null for a JSON null."""
+    return F.try_variant_get(variant, "$", "string")
+
+
 class JsonValue:
     """A JSON value that may be absent, null or of any type.
 
-    ``printed`` is the variant cast to a string. It settles nearly every question, so the dearer
-    look at the variant's type happens only for ambiguous text such as ``0`` against ``"0"``.
-    Callers that cast many fields of an object at once pass ``printed`` in.
+    Its :func:`printed` form settles nearly every question, so the dearer look at the variant's
+    type happens only for ambiguous text such as ``0`` against ``"0"``. On large inputs, compute
+    that form as a column first and pass it in, or every question will compute it again.
     """
 
-    def __init__(self, variant: Column, printed: Column | None = None):
+    def __init__(self, variant: Column, already_printed: Column | None = None):
         self.variant = variant
-        self.printed = F.try_variant_get(variant, "$", "string") if printed is None else printed
+        self.printed = printed(variant) if already_printed is None else already_printed
 
     @cached_property
     def _sql_type(self) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.measures import quotient
 from jobmart.listing.search import DEFAULT_LIMIT, MAX_LIMIT, listing_order
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, shuffled
 from jobmart.operators.ordering import in_order, numbered, row_number, running
 from jobmart.schemas import CODE, FILTERS
 from jobmart.sources.scratch import checkpoint
@@ -119,7 +119,7 @@ def answer_requests(requests: DataFrame, postings: DataFrame) -> DataFrame:
     )
     # At most 16 searches are collected per combination of labels.
     wanted_cells = (
-        lookup(cells, wanted_days, ["search", _DAY])
+        lookup(cells, shuffled(wanted_days), ["search", _DAY])
         .groupBy("labels", _DAY)
         .agg(F.collect_list(F.struct("search", "newer")).alias("searches"))
     )

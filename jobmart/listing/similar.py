@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.text import fold, shrink, words
 from jobmart.listing.search import listing_order
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, shuffled
 from jobmart.schemas import CODE, SECTOR
 from jobmart.sources.scratch import checkpoint
 
@@ -89,7 +89,7 @@ def _best_per_traits(described: DataFrame, count: int) -> DataFrame:
         .where(F.size("leaders") > 1)
     )
     scored = (
-        lookup(_with_groups(described.select("traits").distinct()), leaders, ["group"])
+        lookup(_with_groups(described.select("traits").distinct()), shuffled(leaders), ["group"])
         .select("traits", "score", F.inline("leaders"))
         .groupBy("traits", CODE, "fecha_publicacion")
         .agg(F.max("score").alias("score"))

@@ -38,7 +38,10 @@ def _assign(shares: DataFrame, sectors: list[str], clusters: int) -> DataFrame:
     profiles = checkpoint(
         mixes.select(*TOWN, array_to_vector(vector).alias("features")).sortWithinPartitions(*TOWN)
     )
-    kmeans = KMeans(k=clusters, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster")
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    kmeans = KMeans(
+        k=clusters, maxIter=MAX_ITERATIONS, seed=SEED, solver="row", predictionCol="cluster"
+    )
     return kmeans.fit(profiles).transform(profiles).drop("features")
 
 

@@ -9,7 +9,7 @@ An edge always points from a ``node`` to a lesser ``root``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, shuffled
 from jobmart.sources.scratch import checkpoint
 
 # A task contracts its edges in chunks of about this many, which bounds its memory.
@@ -91,7 +91,7 @@ def linked_components(memberships: DataFrame) -> DataFrame:
         .where(F.col("root") != F.col("last"))
         .drop("last")
     )
-    edges = lookup(memberships, shared, ["key"]).where(F.col("node") != F.col("root"))
+    edges = lookup(memberships, shuffled(shared), ["key"]).where(F.col("node") != F.col("root"))
     edges = _contract_partitions(edges.select("node", "root"))
     for _ in range(MAX_PASSES):
         if _are_stars(edges):

@@ -18,6 +18,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Rule out a broadcast of either side in the join that ``side`` enters.
+
+    Spark's size estimates ignore what ``explode`` adds, so they cannot be trusted after one.
+    """
+    return side.hint("merge")
+
+
 def grid(rows: DataFrame, columns: DataFrame, lanes: int = 32) -> DataFrame:
     """The cells of a dense cross-tab with the given row and column labels.
 
@@ -26,4 +34,4 @@ def grid(rows: DataFrame, columns: DataFrame, lanes: int = 32) -> DataFrame:
     """
     every_lane = rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     one_lane = columns.withColumn("_lane", F.pmod(F.hash(*columns.columns), F.lit(lanes)))
-    return every_lane.join(one_lane, "_lane").drop("_lane")
+    return every_lane.join(shuffled(one_lane), "_lane").drop("_lane")

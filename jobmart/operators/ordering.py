@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobmart.sources.scratch import checkpoint
+from jobmart.operators.joins import lookup
+from jobmart.sources.scratch import checkpoint, materialize
 
 # A slice holds at most 2 ** SLICE_BITS rows.
 SLICE_BITS = 14
@@ -80,20 +81,31 @@ def following(value: Column) -> Running:
 def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort ``rows`` across the cluster and fix their sequence for :func:`running`.
 
-    Where groups are many, put their keys first in ``order``, so that few of them span a cut. The
-    result is checkpointed because every reader must see the same sampled range bounds.
+    The result is checkpointed because every reader must see the same sampled range bounds.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return checkpoint(ranges.withColumn(_SEQUENCE, F.monotonically_increasing_id()))
 
 
-def running(ordered: DataFrame, groups: Sequence[str], **columns: Running) -> DataFrame:
-    """Add window columns, per group, to rows that came from :func:`in_order`."""
+def groups_at_cuts(ordered: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The groups that open a slice. If the order starts with their keys, no others span a cut."""
+    openers = ordered.where(F.col(_SEQUENCE) % 2**SLICE_BITS == 0)
+    return materialize(openers.select(*groups).distinct())
+
+
+def running(
+    ordered: DataFrame, groups: Sequence[str], cut: DataFrame | None = None, **columns: Running
+) -> DataFrame:
+    """Add window columns, per group, to rows that came from :func:`in_order`.
+
+    Where groups are many, pass their :func:`groups_at_cuts` as ``cut``, and only those are carried.
+    """
     slice_number = F.shiftright(_SEQUENCE, SLICE_BITS).alias("_slice")
     sliced = ordered.withColumn("_cell", F.struct(slice_number, *groups))
+    spanning = sliced if cut is None else lookup(sliced, cut, groups, "left_semi")
 
     slices = Window.partitionBy(*(f"_cell.{name}" for name in groups)).orderBy("_cell._slice")
-    summaries = sliced.groupBy("_cell").agg(
+    summaries = spanning.groupBy("_cell").agg(
         *(column.summary.alias(name) for name, column in columns.items())
     )
     carried = summaries.select(

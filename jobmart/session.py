@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the default 100, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from jobmart.functions.measures import flag_is_set, utc_date
 from jobmart.functions.text import fingerprint, shrink
 from jobmart.operators.latest import latest
-from jobmart.operators.ordering import following, in_order, previous, running, running_sum
+from jobmart.operators.ordering import (
+    following,
+    groups_at_cuts,
+    in_order,
+    previous,
+    running,
+    running_sum,
+)
 from jobmart.schemas import ATTRIBUTES, CODE, TEXTS
 from jobmart.sources.scratch import checkpoint
 
@@ -30,16 +37,13 @@ def posting_history(updates: DataFrame) -> DataFrame:
     """
     content, update_id = F.col("content"), F.col("update_id")
     contents = updates.select(CODE, update_id, fingerprint(*ATTRIBUTES).alias("content")).distinct()
-    neighbours = running(
-        in_order(contents, CODE, update_id),
-        [CODE],
-        earlier=previous(content),
-        next_id=following(update_id),
-    )
+    ordered = in_order(contents, CODE, update_id)
+    cut = groups_at_cuts(ordered, [CODE])
+    neighbours = running(ordered, [CODE], cut, earlier=previous(content), next_id=following(update_id))
     starts = (~content.eqNullSafe(F.col("earlier"))).cast("int")
     marked = checkpoint(neighbours.withColumn("starts", starts).drop("content", "earlier"))
     spans = (
-        running(marked, [CODE], version=running_sum(F.col("starts")))
+        running(marked, [CODE], cut, version=running_sum(F.col("starts")))
         .groupBy(CODE, "version")
         .agg(
             F.min(update_id).alias("update_id"),
@@ -61,11 +65,14 @@ def posting_history(updates: DataFrame) -> DataFrame:
 
 def field_change_counts(postings: DataFrame, updates: DataFrame) -> DataFrame:
     """Per attribute, the overwrites that changed, erased or filled it, and the postings hit."""
+    values = comparable_attributes().alias("new")
+    stored = postings.select(CODE, values).join(updates.select(CODE).distinct(), CODE)
     # A stored row has no update id, and nulls sort first, so it opens its code's sequence.
-    versions = updates.unionByName(postings, allowMissingColumns=True)
-    versions = versions.select(CODE, "update_id", comparable_attributes().alias("new")).distinct()
+    versions = updates.select(CODE, "update_id", values).distinct()
+    versions = versions.unionByName(stored, allowMissingColumns=True)
     old, new = F.col("old"), F.col("new")
-    overwrites = running(in_order(versions, CODE, "update_id"), [CODE], old=previous(new))
+    ordered = in_order(versions, CODE, "update_id")
+    overwrites = running(ordered, [CODE], groups_at_cuts(ordered, [CODE]), old=previous(new))
 
     def effect(name: str) -> Column:
         return (

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart.models import forecast, imputation, queries
+from jobmart.models import forecast, imputation, markets, queries
 from jobmart.sources.tables import read_postings
 from tests.support import assert_same_rows, frame, posting, rows_of, select, sorted_rows
 
@@ -151,3 +151,15 @@ def test_towns_lie_nearest_their_own_of_six_centres(spark, request, folder):
     assert every.shape[1] == 6
     assert np.mean(own <= every.min(axis=1) + 1e-12) >= 0.95
     assert own.sum() <= 0.8 * spread
+
+
+def test_fewer_kinds_of_town_than_clusters(spark):
+    towns = {"a": "Minería", "b": "Minería", "c": "Salud"}
+    rows = [
+        posting(town, departamento="d", municipio=town, sector_economico=sector)
+        for town, sector in towns.items()
+    ]
+    clustered = markets.cluster_towns(frame(spark, "vacantes", rows), min_postings=1)
+    a, b, c = clustered.orderBy("municipio").collect()
+    assert a.cluster == b.cluster != c.cluster
+    assert a.distance == b.distance == c.distance == 0

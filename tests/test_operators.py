@@ -49,10 +49,12 @@ def test_sliced_windows_equal_plain_ones(spark, as_if_large):
         F.lag(value).over(window).alias("before"),
         F.lead(value).over(window).alias("after"),
     )
-    for order in (["key", F.desc("n")], [F.desc("n")]):
+    grouped, mixed = ordering.in_order(rows, "key", F.desc("n")), ordering.in_order(rows, F.desc("n"))
+    for ordered, cut in [(grouped, ordering.groups_at_cuts(grouped, ["key"])), (mixed, None)]:
         sliced = ordering.running(
-            ordering.in_order(rows, *order),
+            ordered,
             ["key"],
+            cut,
             place=ordering.row_number(),
             total=ordering.running_sum(value),
             peak=ordering.running_max(value),
