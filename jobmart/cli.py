@@ -41,12 +41,13 @@ def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
 def _warehouse_options(parser: Parser) -> None:
     parser.add_argument("--warehouse", required=True, help="where the tables are kept")
     parser.add_argument("--initial", help="folder of tables from which an empty warehouse starts")
-    parser.add_argument("--load-time", type=_moment, help="ISO time, UTC unless it says; default now")
+    parser.add_argument("--buckets", type=int, help="buckets of the postings; default unchanged")
+    parser.add_argument("--load-time", type=_moment, help="ISO time, taken as UTC; default now")
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     initial = tables.read_stored(spark, args.initial) if args.initial else None
-    return Warehouse(spark, args.warehouse, initial)
+    return Warehouse(spark, args.warehouse, initial, args.buckets)
 
 
 def _load_time(args: Arguments) -> datetime:

@@ -186,7 +186,7 @@ def quarantine(validated: DataFrame) -> DataFrame:
 
 def page_outcomes(validated: DataFrame) -> DataFrame:
     """One row per page: ``landed``, ``readable`` and its number of records of each status."""
-    copies = F.count_if(F.zeroifnull("pos") == 0)
+    copies = F.greatest(F.count_if(F.col("pos") == 0), F.lit(1))
     counts = (
         (F.count_if(F.col("status") == status) / copies).cast("bigint").alias(f"n_{status}")
         for status in STATUSES

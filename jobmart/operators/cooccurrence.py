@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.joins import lookup
+from jobmart.session import fixed_partitions
 from jobmart.sources.scratch import checkpoint
 
 # A larger group is hashed into blocks of about this many members.
@@ -40,11 +41,10 @@ def cooccurrence(memberships: DataFrame) -> DataFrame:
     )
     between = lefts.join(rights, ["group", "block", "other"]).select("left", "right")
 
-    # Tiles are small until they are expanded, so Spark must not merge their partitions by size.
     tiles = within.unionByName(between).groupBy("left", "right").agg(F.count("*").alias("groups"))
-    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Tiles are small until they are expanded, so Spark must not merge their partitions by size.
     return (
-        tiles.repartition(partitions)
+        tiles.repartition(fixed_partitions(tiles.sparkSession))
         .select(F.explode("left").alias("a"), "right", "groups")
         .select("a", F.explode("right").alias("b"), "groups")
         .where(F.col("a") < F.col("b"))

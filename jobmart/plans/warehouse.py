@@ -1,16 +1,15 @@
 """The store in which the loads keep the postings and their provider links."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.latest import latest
 from jobmart.schemas import CODE, PROVIDER_LIST, SCHEMAS, Tables
-from jobmart.session import in_parallel
+from jobmart.session import fixed_partitions, in_parallel
+from jobmart.sources.buckets import Buckets
 from jobmart.sources.store import Draft, Snapshot, Store
 from jobmart.sources.tables import empty_tables
-from jobmart.updates.merge import apply_changes
+from jobmart.updates.merge import apply_changes, replace_links, upsert
 
 DEFERRED = "deferred_changes"
 
@@ -22,11 +21,21 @@ class Warehouse(Store):
     """Both tables, which always change in the same commit.
 
     ``initial`` is their content until the first commit. It is only read, never changed.
+
+    The postings are bucketed by code, so after the first load no merge or join shuffles them.
+    ``buckets`` sets or changes the number. The links are not bucketed, since a code may be hot.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, initial: Tables | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        initial: Tables | None = None,
+        buckets: int | None = None,
+    ):
         super().__init__(spark, root)
         self.initial = initial
+        self.layout = Buckets(CODE, buckets) if buckets else None
 
     def _written(self, snapshot: Snapshot) -> Tables:
         if all(name in snapshot for name in Tables._fields):
@@ -50,11 +59,27 @@ class Warehouse(Store):
         changes = changes.select(
             *SCHEMAS["vacantes"].names, PROVIDER_LIST, F.lit(draft.version).alias("version")
         )
-        if defer and "vacantes" in draft and len(draft.folders(DEFERRED)) < MAX_DEFERRED:
-            draft.append(DEFERRED, changes)
+        if "vacantes" not in draft:
+            self._rewrite(draft, changes)
+        elif changes.isEmpty():
             return
+        elif defer and len(draft.folders(DEFERRED)) < MAX_DEFERRED:
+            draft.append(DEFERRED, changes)
+        else:
+            self._rewrite(draft, changes)
+
+    def _rewrite(self, draft: Draft, changes: DataFrame) -> None:
         if DEFERRED in draft:
             changes = latest(draft.read(DEFERRED).unionByName(changes), [CODE], ["version"])
             draft.forget(DEFERRED)
-        merged = apply_changes(self._written(draft), changes)._asdict()
-        in_parallel(self.spark, *(partial(draft.replace, *table) for table in merged.items()))
+        postings, links = self._written(draft)
+        present = draft.buckets("vacantes")
+        layout = self.layout or present or Buckets(CODE, fixed_partitions(self.spark))
+        if layout != present:
+            postings = layout.arrange(postings)
+        postings = upsert(postings, layout.arrange(changes))
+        in_parallel(
+            self.spark,
+            lambda: draft.replace("vacantes", postings, buckets=layout),
+            lambda: draft.replace("prestadores", replace_links(links, changes)),
+        )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.schemas import SCHEMAS, Tables
-from jobmart.session import in_parallel
-from jobmart.sources.scratch import is_single_process, scratch_folder
+from jobmart.session import in_parallel, is_single_process
+from jobmart.sources.scratch import scratch_folder
 
 URL_SETTING = "spark.jobmart.database.url"
 PROPERTY_PREFIX = "spark.jobmart.database.property."

@@ -8,6 +8,8 @@ Both readers give the columns of ``feed_pages``, with the file's modification ti
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.sources.tables import file_stream
+
 _PAGE_PATH = r"/run=(-?[0-9]+)/page=(-?[0-9]+)(?:/[^/]+)?\.json$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {
@@ -47,5 +49,5 @@ def stream_landed_pages(
     spark: SparkSession, folder: str, pages_per_batch: int = 100_000
 ) -> DataFrame:
     """The landed pages as a stream, oldest first."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS)
-    return _as_pages(reader.option("maxFilesPerTrigger", pages_per_batch).load(folder))
+    reader = file_stream(spark, pages_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+    return _as_pages(reader.options(**_OPTIONS).load(folder))

@@ -7,17 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.session import is_single_process
 from jobmart.sources.files import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """True in local mode, where tasks share one machine and one JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only local mode may leave it unset."""
     context = spark.sparkContext

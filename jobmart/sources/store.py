@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobmart.sources.buckets import Buckets
 from jobmart.sources.files import Location
 from jobmart.sources.scratch import scratch_folder
 
@@ -54,12 +55,22 @@ class Snapshot:
             return []
         return [f"{self.root}/{folder}" for folder in self.manifest["outputs"][name]["folders"]]
 
+    def buckets(self, name: str) -> Buckets | None:
+        """How an output is bucketed, if it is."""
+        layout = self.manifest["outputs"][name]["buckets"] if name in self else None
+        return Buckets(*layout) if layout else None
+
+    def _open(self, name: str, folders: list[str]) -> DataFrame:
+        output = self.manifest["outputs"][name]
+        schema = StructType.fromJson(output["schema"])
+        if buckets := self.buckets(name):
+            return buckets.read(self.spark, schema, *folders)
+        return self.spark.read.format(output["format"]).schema(schema).load(folders)
+
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"{self.root} holds no output called {name!r}")
-        output = self.manifest["outputs"][name]
-        schema = StructType.fromJson(output["schema"])
-        return self.spark.read.format(output["format"]).schema(schema).load(self.folders(name))
+        return self._open(name, self.folders(name))
 
 
 class Draft(Snapshot):
@@ -71,20 +82,32 @@ class Draft(Snapshot):
         super().__init__(before.spark, before.root, manifest)
         self.before = before
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, kept: list[str]) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str, buckets: Buckets | None, kept: list[str]
+    ) -> DataFrame:
         folder = f"{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
-        rows.write.format(file_format).option("ignoreNullFields", "false").save(path)
+        if buckets:
+            buckets.write(rows, path)
+        else:
+            rows.write.format(file_format).option("ignoreNullFields", "false").save(path)
         self.manifest["outputs"][name] = {
             "format": file_format,
+            "buckets": buckets,
             "folders": [*kept, folder],
             "schema": rows.schema.jsonValue(),
         }
-        return self.spark.read.format(file_format).schema(rows.schema).load(path)
-
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        return self._open(name, [path])
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
         """Make ``rows`` the whole of an output, and return them as written."""
-        return self._write(name, rows, file_format, kept=[])
+        return self._write(name, rows, file_format, buckets, kept=[])
 
     def append(
         self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
@@ -95,7 +118,7 @@ class Draft(Snapshot):
         bound the number of folders that a reader opens.
         """
         kept = self.manifest["outputs"][name]["folders"] if name in self else []
-        written = self._write(name, rows, "parquet", kept)
+        written = self._write(name, rows, "parquet", None, kept)
         if fold and len(self.folders(name)) > MAX_FOLDERS:
             self.replace(name, fold(self.read(name)))
         return written

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from jobmart.schemas import FILTERS, PAGE, PROVIDER, SCHEMAS, SECTOR, Tables
 
@@ -41,11 +42,16 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.repartition(cores, *PAGE) if 2 * pages.rdd.getNumPartitions() < cores else pages
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. Spark's own skips those a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """One table as a stream of its files, oldest first, which goes on as files are added."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     # The braces make the path a pattern, which a stream accepts for a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobmart.session import configured
+from jobmart.session import SHUFFLE_PARTITIONS, configured, fixed_partitions
 from jobmart.sources.store import Draft, Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -53,6 +53,7 @@ class StreamJob(NamedTuple):
             .trigger(**trigger)
         )
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        settings[SHUFFLE_PARTITIONS] = str(fixed_partitions(spark))
         with configured(spark, settings):
             return writer.start()
 

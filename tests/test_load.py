@@ -126,16 +126,22 @@ def test_a_failed_page_that_is_fetched_again_stops_being_an_error(spark):
         assert rows_of(warehouse.read(load.METRICS).select(*COUNTERS)) == [counters]
 
 
+def test_a_failed_attempt_beside_a_good_one_does_not_count(spark):
+    attempts = [page(1, "<html>"), *[page(1, [record("A"), record("B")])] * 2]
+    outcomes = records.page_outcomes(records.validate(frame(spark, "feed_pages", attempts)))
+    assert rows_of(outcomes.select("readable", "n_ok")) == [(True, 2)]
+
+
 def test_a_failure_between_the_two_writes_leaves_the_earlier_tables(spark, monkeypatch):
     def merge(version):
         listed = [{"nombre_prestador": version}]
         rows = [update(1, "A", cargo=version, detalles_prestador=listed)]
         load.merge_updates(warehouse, frame(spark, "posting_updates", rows), LOAD_TIME)
 
-    def fail_on_links(draft, name, rows):
+    def fail_on_links(draft, name, rows, **options):
         if name == "prestadores":
             raise OSError("disk full")
-        return replace(draft, name, rows)
+        return replace(draft, name, rows, **options)
 
     warehouse, replace = Warehouse(spark), Draft.replace
     merge("old")

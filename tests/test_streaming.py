@@ -1,6 +1,7 @@
 """Every stream, fed shuffled rows in several batches and stopped at the worst moments."""
 
 import json
+import os
 import shutil
 from contextlib import contextmanager
 from datetime import timedelta
@@ -133,6 +134,15 @@ def test_a_posting_is_announced_once(spark, tmp_path):
     assert sorted_rows(written.select("codigo_vacante", "update_id")) == [("new", 1)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    for update_id, modified in enumerate([START, START - timedelta(days=30)]):
+        add_file(tmp_path, "posting_updates", [update(update_id, "a")])
+        times = (modified.timestamp(), modified.timestamp())
+        os.utime(tmp_path / f"posting_updates.parquet/{update_id}.parquet", times)
+        figures = queries.stream_daily_activity(spark, str(tmp_path), f"{tmp_path}/output")
+    assert figures.first().updates == 2
+
+
 def test_a_store_without_its_checkpoint_is_refused(spark, tmp_path):
     for update_id in (1, 2):
         add_file(tmp_path, "posting_updates", [update(update_id, "a")])
