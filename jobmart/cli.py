@@ -75,6 +75,7 @@ def _tables(spark: SparkSession, args: Arguments) -> Tables:
 
 def _view_options(parser: Parser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, help="date of the trend; default today")
+    parser.add_argument("--collation", help="how labels compare, such as UNICODE_CI_AI")
     parser.add_argument("--page", type=int, default=1, help="page of the listing")
     parser.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="postings per page")
     for name in FILTERS:
@@ -86,7 +87,7 @@ def _view(args: Arguments) -> export.View:
         search = Search(args.page, args.limit, **{name: getattr(args, name) for name in FILTERS})
     except ValueError as error:
         raise SystemExit(str(error)) from error
-    return export.View(args.as_of or date.today(), search)
+    return export.View(args.as_of or date.today(), search, args.collation)
 
 
 def _output_option(parser: Parser) -> None:
@@ -138,10 +139,7 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Print one dashboard report as JSON lines."""
-    state = _tables(spark, args)
-    if args.collation:
-        state = tables.collated(state, args.collation)
-    _print(export.REPORTS[args.name](state, _view(args)))
+    _print(export.report(args.name, _tables(spark, args), _view(args)))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -182,6 +180,12 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _print_folders(results, [args.name])
 
 
+def _obsolete(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a warehouse or output that may be expired. Nothing is removed."""
+    for folder in Store(spark, args.location).obsolete_folders():
+        print(folder)
+
+
 def _parser() -> Parser:
     parser = Parser(prog="jobmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -209,7 +213,6 @@ def _parser() -> Parser:
 
     report = command("report", _report, _table_options, _view_options)
     report.add_argument("name", choices=list(export.REPORTS))
-    report.add_argument("--collation", help="how labels compare, such as UNICODE_CI_AI")
 
     exporting = command("export", _export, _table_options, _view_options, _output_option)
     exporting.add_argument("--report", action="append", choices=list(export.REPORTS))
@@ -217,6 +220,7 @@ def _parser() -> Parser:
     command("refresh", _refresh, *loading, _view_options, _output_option)
     command("profile", _profile, _feed_options, _output_option)
     command("publish", _publish, _table_options)
+    command("obsolete", _obsolete).add_argument("location")
 
     query = command("query", _query)
     query.add_argument("name", choices=list(catalog.named_queries()), metavar="name")

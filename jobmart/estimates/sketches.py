@@ -115,12 +115,13 @@ def frequent_roles(postings: DataFrame, share: float = 0.005) -> DataFrame:
 def field_cardinality(pages: DataFrame) -> DataFrame:
     """Per raw field, its number of scalar values and an estimate of how many of them differ."""
     values = field_values(raw_records(distinct_pages(pages)))
+    text = JsonValue(F.col("value"), F.col("printed")).text
     return (
         values.where(F.col("json_type").isin(*SCALAR_TYPES))
         .withColumn("printed", printed(F.col("value")))
         .groupBy("field")
         .agg(
             F.count("*").alias("n_values"),
-            _distinct_estimate(JsonValue(F.col("value"), F.col("printed")).text).alias("n_distinct"),
+            _distinct_estimate(text).alias("n_distinct"),
         )
     )

@@ -67,6 +67,12 @@ def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.failed_pages(ranges, describe_pages(read_feed(spark, data_dir)))
 
 
+def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed pages as the fewest ranges, ready to hand back to the crawler."""
+    ranges = read_table(spark, data_dir, "crawl_ranges")
+    return coverage.refetch_ranges(ranges, describe_pages(read_feed(spark, data_dir)))
+
+
 def load_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:

@@ -129,7 +129,7 @@ def _provider_list() -> Column:
 
 
 def validate(pages: DataFrame) -> DataFrame:
-    """Parse, convert and judge every record in one pass without a shuffle.
+    """Parse, convert and check every record in one pass without a shuffle.
 
     Each row has the record's place, the 18 posting columns, ``detalles_prestador``, ``status``
     and, unless that is ok, a ``reason`` and the raw ``record`` as JSON text. A page without
@@ -159,8 +159,8 @@ def validate(pages: DataFrame) -> DataFrame:
         .when(reason == _BROKEN_LIST, PARTIAL)
         .otherwise(REJECTED)
     )
-    judged = computed_once(converted, status.alias("status"))
-    return judged.withColumn("record", F.when(reason.isNotNull(), F.to_json("record")))
+    checked = computed_once(converted, status.alias("status"))
+    return checked.withColumn("record", F.when(reason.isNotNull(), F.to_json("record")))
 
 
 def loadable(validated: DataFrame) -> DataFrame:

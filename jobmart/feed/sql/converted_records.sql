@@ -39,9 +39,11 @@ WITH conversions AS (
            max(day) FILTER (field = 'FECHA_VENCIMIENTO') AS fecha_vencimiento,
            max(day) FILTER (field = 'FECHA_PUBLICACION') AS fecha_publicacion,
            max(value) FILTER (field = 'DETALLES_PRESTADOR') AS provider_list,
-           bool_or((is_flag OR is_measure) AND json_type <> 'null' AND number IS NULL) AS bad_number,
+           bool_or((is_flag OR is_measure) AND json_type <> 'null' AND number IS NULL)
+               AS bad_number,
            bool_or(is_text AND json_type IN ('array', 'object')
-                   OR field = 'SECTOR_ECONOMICO' AND NOT falsy AND json_type <> 'string') AS bad_text
+                   OR field = 'SECTOR_ECONOMICO' AND NOT falsy AND json_type <> 'string')
+               AS bad_text
     FROM conversions
     GROUP BY run, page, pos
 )

@@ -2,7 +2,7 @@
 WITH documents AS (
     SELECT run, page, fetched_at, body, CASE WHEN json_valid(body) THEN body END AS document
     FROM (SELECT DISTINCT * FROM feed_pages)
-), judged AS (
+), checked AS (
     SELECT *,
            coalesce(json_type(document) = 'OBJECT'
                     AND coalesce(json_type(document, '$.resultados'), 'ARRAY') = 'ARRAY',
@@ -11,4 +11,4 @@ WITH documents AS (
 )
 SELECT run, page, fetched_at, body, readable,
        CASE WHEN readable THEN json_extract(document, '$.resultados[*]') END AS elements
-FROM judged
+FROM checked

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.text import fold, shrink
 from jobmart.operators.components import linked_components
 from jobmart.operators.joins import lookup
+from jobmart.reports.providers import provider_pairs
 from jobmart.schemas import CODE, PROVIDER, Tables
 from jobmart.sources.scratch import checkpoint
 
@@ -17,7 +18,8 @@ def repost_clusters(tables: Tables) -> DataFrame:
     """
     url = F.col("url_detalle_vacante")
     codes = tables.vacantes.select(CODE)
-    pages = tables.prestadores.where((url != "") & ~url.endswith("/")).join(codes, CODE, "left_semi")
+    names_one_job = (url != "") & ~url.endswith("/")
+    pages = tables.prestadores.where(names_one_job).join(codes, CODE, "left_semi")
     reposts = linked_components(pages.select(F.col(CODE).alias("node"), shrink(url).alias("key")))
     reposts = reposts.toDF(CODE, "cluster_code")
 
@@ -37,12 +39,10 @@ def _edit_keys(spellings: DataFrame) -> DataFrame:
     A key is a position and the text around a gap there. A spelling fits it if it has one
     character, or none, in the gap. So no candidates need comparing afterwards.
     """
-    node, gap = F.col("node"), F.col("gap")
-    gaps = (
-        spellings.withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(node) - F.col("width"))))
-    )
-    around = F.concat(F.left(node, gap), F.substr(node, gap + F.col("width") + 1))
+    node, gap, width = F.col("node"), F.col("gap"), F.col("width")
+    widths = spellings.withColumn("width", F.explode(F.lit([0, 1])))
+    gaps = widths.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(node) - width)))
+    around = F.concat(F.left(node, gap), F.substr(node, gap + width + 1))
     return gaps.select(node, F.struct(gap, shrink(around).alias("around")).alias("key"))
 
 
@@ -63,3 +63,19 @@ def name_clusters(links: DataFrame) -> DataFrame:
         F.count("*").alias("group_names"),
     )
     return lookup(grouped, groups, ["root"]).drop("node", "root")
+
+
+def merged_ranking(tables: Tables, top: int = 15) -> DataFrame:
+    """The providers with the most distinct jobs, with misspellings merged and reposts counted once.
+
+    The gap between a provider's ``total_vacantes`` and its ``jobs`` is how much it reposts.
+    """
+    names = name_clusters(tables.prestadores).select(PROVIDER, "canonical_name", "group_names")
+    links = lookup(provider_pairs(tables.prestadores), names, [PROVIDER]).drop(PROVIDER).distinct()
+    return (
+        lookup(links, repost_clusters(tables), [CODE])
+        .groupBy(F.col("canonical_name").alias(PROVIDER), F.col("group_names").alias("spellings"))
+        .agg(F.count("*").alias("total_vacantes"), F.count_distinct("cluster_code").alias("jobs"))
+        .orderBy(F.desc("jobs"), PROVIDER)
+        .limit(top)
+    )

@@ -16,6 +16,11 @@ def provider_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.name_clusters(read_links(spark, data_dir))
 
 
+def top_providers_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 providers with the most jobs, once misspellings and reposts are merged."""
+    return identity.merged_ranking(read_stored(spark, data_dir))
+
+
 def provider_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many postings each two providers both list."""
     return sharing.overlap(read_links(spark, data_dir))

@@ -15,7 +15,7 @@ def _memberships(links: DataFrame) -> DataFrame:
 
 
 def overlap(links: DataFrame) -> DataFrame:
-    """For each two providers that share postings, how many, and the Jaccard index of their lists."""
+    """For each two providers that share postings, how many, and their Jaccard index."""
     memberships = _memberships(links)
     sizes = memberships.groupBy("member").count()
     pairs = cooccurrence(memberships).toDF("provider_a", "provider_b", "shared")

@@ -2,7 +2,7 @@
 
 The passes follow the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), so their number grows with the logarithm of the longest chain.
-Between passes each task contracts the edges that it happens to hold, which saves most of them.
+Between passes each task collapses the edges that it happens to hold, which saves most of them.
 An edge always points from a ``node`` to a lesser ``root``.
 """
 
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from jobmart.operators.joins import lookup, shuffled
 from jobmart.sources.scratch import checkpoint
 
-# A task contracts its edges in chunks of about this many, which bounds its memory.
+# A task collapses its edges in chunks of about this many, which bounds its memory.
 EDGES_PER_CHUNK = 500_000
 # Each pass about halves a chain, so reaching this many is a fault and not a large input.
 MAX_PASSES = 100
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _collapse_partitions(edges: DataFrame) -> DataFrame:
     """Replace the edges that meet in a partition by stars around their least nodes."""
     chunk_size = EDGES_PER_CHUNK
 
@@ -41,7 +41,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
         return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
 
-    def contract(batches):
+    def collapse(batches):
         held, size = [], 0
         for batch in batches:
             held.append(batch)
@@ -53,7 +53,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
             yield to_stars(held)
 
     # Rebalancing brings a node's edges together, but splits a partition that grows too large.
-    return checkpoint(edges.hint("rebalance", "node").mapInArrow(contract, edges.schema))
+    return checkpoint(edges.hint("rebalance", "node").mapInArrow(collapse, edges.schema))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -67,9 +67,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its least root only, and point its other roots at that one."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     source = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = lookup(edges, least, ["node"]).select(source.alias("node"), F.col("least").alias("root"))
+    paired = lookup(edges, least, ["node"])
     # Repeats of an edge need not ever meet in one chunk, so they are merged here.
-    return moved.distinct()
+    return paired.select(source.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -92,9 +92,9 @@ def linked_components(memberships: DataFrame) -> DataFrame:
         .drop("last")
     )
     edges = lookup(memberships, shuffled(shared), ["key"]).where(F.col("node") != F.col("root"))
-    edges = _contract_partitions(edges.select("node", "root"))
+    edges = _collapse_partitions(edges.select("node", "root"))
     for _ in range(MAX_PASSES):
         if _are_stars(edges):
             return edges
-        edges = _contract_partitions(_small_star(_large_star(edges)))
+        edges = _collapse_partitions(_small_star(_large_star(edges)))
     raise RuntimeError(f"the components did not settle in {MAX_PASSES} passes")

@@ -37,7 +37,10 @@ def cooccurrence(memberships: DataFrame) -> DataFrame:
     )
     lefts = split.where(F.col("block") != F.col("other")).withColumnRenamed("members", "left")
     rights = split.select(
-        "group", F.col("other").alias("block"), F.col("block").alias("other"), members.alias("right")
+        "group",
+        F.col("other").alias("block"),
+        F.col("block").alias("other"),
+        members.alias("right"),
     )
     between = lefts.join(rights, ["group", "block", "other"]).select("left", "right")
 

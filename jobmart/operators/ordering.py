@@ -123,7 +123,8 @@ def running(
         column.combine(F.col(f"_near_{name}"), F.col(f"_carried_{name}")).alias(name)
         for name, column in columns.items()
     )
-    return sliced.join(carried, "_cell", "left").withColumns(near).select(*ordered.columns, *results)
+    joined = sliced.join(carried, "_cell", "left")
+    return joined.withColumns(near).select(*ordered.columns, *results)
 
 
 def numbered(rows: DataFrame, *order: Column | str, groups: Sequence[str] = ()) -> DataFrame:

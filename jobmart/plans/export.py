@@ -14,13 +14,15 @@ from jobmart.reports import dashboard, inclusion, providers
 from jobmart.schemas import Tables
 from jobmart.session import in_parallel
 from jobmart.sources.store import Store
+from jobmart.sources.tables import collated
 
 
 class View(NamedTuple):
-    """What the dashboard is looking at: the date of its trend and the search of its listing."""
+    """The date of the dashboard's trend, the search of its listing, and how labels compare."""
 
     as_of: date
     search: Search = Search()
+    collation: str | None = None
 
 
 REPORTS: dict[str, Callable[[Tables, View], DataFrame]] = {
@@ -41,6 +43,11 @@ REPORTS: dict[str, Callable[[Tables, View], DataFrame]] = {
 }
 
 
+def report(name: str, tables: Tables, view: View) -> DataFrame:
+    """One of the dashboard's ``REPORTS``."""
+    return REPORTS[name](collated(tables, view.collation) if view.collation else tables, view)
+
+
 def export_reports(
     tables: Tables, store: Store, view: View, names: Sequence[str] | None = None
 ) -> None:
@@ -53,7 +60,7 @@ def export_reports(
     with store.commit() as draft:
 
         def export(name: str) -> None:
-            draft.replace(name, REPORTS[name](tables, view), "json")
+            draft.replace(name, report(name, tables, view), "json")
 
         in_parallel(store.spark, *(partial(export, name) for name in names or REPORTS))
 

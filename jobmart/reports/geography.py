@@ -51,7 +51,7 @@ def rollup(postings: DataFrame) -> DataFrame:
         *(F.lit("town"), "departamento", "municipio"),
     )
     # Unlike ROLLUP, this gives the country its row even when there are no postings.
-    country = postings.sparkSession.range(1, numPartitions=1).select(F.lit("country").alias("level"))
+    country = postings.sparkSession.sql("SELECT 'country' AS level")
     return (
         towns.select(levels.alias("level", *TOWN), *measures)
         .unionByName(country, allowMissingColumns=True)

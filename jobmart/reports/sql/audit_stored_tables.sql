@@ -9,7 +9,8 @@ WITH findings (codigo_vacante, problem, n) AS (
            count(nombre_prestador) - count(DISTINCT nombre_prestador)
     FROM prestadores GROUP BY codigo_vacante
     UNION ALL
-    SELECT codigo_vacante, 'no_provider', 1 FROM vacantes ANTI JOIN prestadores USING (codigo_vacante)
+    SELECT codigo_vacante, 'no_provider', 1
+    FROM vacantes ANTI JOIN prestadores USING (codigo_vacante)
     UNION ALL
     SELECT codigo_vacante, 'flag_out_of_range',
            len([flag FOR flag IN [teletrabajo, discapacidad, hidrocarburos, plaza_practica]

@@ -1,7 +1,8 @@
 WITH paid AS (
     SELECT sector_economico, cantidad_vacantes AS weight,
            list_avg([CAST(replace(amount, '.', '') AS DOUBLE)
-                     FOR amount IN regexp_extract_all(rango_salarial, '\$([0-9][0-9.]*)', 1)]) AS pay
+                     FOR amount IN regexp_extract_all(rango_salarial, '\$([0-9][0-9.]*)', 1)])
+               AS pay
     FROM vacantes
     WHERE sector_economico IS NOT NULL AND cantidad_vacantes > 0
 ), cumulated AS (

@@ -51,9 +51,9 @@ def open_per_day(postings: DataFrame, first: date, last: date) -> DataFrame:
     plazas = F.zeroifnull("cantidad_vacantes").cast("bigint")
     moves = (
         postings.where((F.col("fecha_publicacion") <= last) & (opens <= closes))
-        .select("departamento", steps.alias("day", "step"), plazas.alias("plazas"))
+        .select("departamento", "cantidad_vacantes", steps.alias("day", "step"))
         .groupBy("departamento", "day")
-        .agg(F.sum("step").alias("postings"), F.sum(F.col("step") * F.col("plazas")).alias("plazas"))
+        .agg(F.sum("step").alias("postings"), F.sum(F.col("step") * plazas).alias("plazas"))
     )
     series = Window.partitionBy("departamento").orderBy("day")
     stretches = moves.select(

@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from jobmart.sources.files import Location
 
@@ -42,8 +41,8 @@ class Buckets(NamedTuple):
         with _passing_entry(spark) as name:
             writer.bucketBy(self.number, self.column).saveAsTable(name)
 
-    def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    def read(self, spark: SparkSession, columns: str, path: str) -> DataFrame:
+        """Open a folder that was written in this layout, with ``columns`` given as DDL."""
         location = Location(spark, path).absolute().replace("\\", "\\\\").replace("'", "\\'")
         with _passing_entry(spark) as name:
             spark.sql(

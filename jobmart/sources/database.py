@@ -51,7 +51,8 @@ class Database:
 
 
 def _read(spark: SparkSession, database: Database, table: str, **partitioning) -> DataFrame:
-    return spark.read.jdbc(database.url, table, properties=dict(database.properties), **partitioning)
+    properties = dict(database.properties)
+    return spark.read.jdbc(database.url, table, properties=properties, **partitioning)
 
 
 @contextmanager
@@ -105,10 +106,8 @@ def publish(tables: Tables, database: Database) -> None:
     """
     spark = tables.vacantes.sparkSession
     staging = {name: f"{name}_staging" for name in Tables._fields}
-    in_parallel(
-        spark,
-        *(partial(_stage, getattr(tables, name), database, table) for name, table in staging.items()),
-    )
+    fills = zip(tables, staging.values())
+    in_parallel(spark, *(partial(_stage, rows, database, table) for rows, table in fills))
     is_derby = database.url.startswith("jdbc:derby:")
     rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
     with _transaction(spark, database) as connection:
@@ -128,11 +127,10 @@ def read_tables(
     ``predicates``: SQL conditions on ``codigo_vacante`` of which each row meets exactly one.
     """
     if predicates:
-        partitioning = {"predicates": list(predicates)}
+        partitioning = dict(predicates=list(predicates))
     else:
         shards = database.connections
-        partitioning = {"column": SHARD, "lowerBound": 0, "upperBound": shards}
-        partitioning["numPartitions"] = shards
+        partitioning = dict(column=SHARD, lowerBound=0, upperBound=shards, numPartitions=shards)
 
     def read(name: str) -> DataFrame:
         typed = (F.col(each.name).cast(each.dataType).alias(each.name) for each in SCHEMAS[name])

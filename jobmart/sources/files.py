@@ -17,9 +17,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def count_entries(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern; 0 if there is no folder."""
-        return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")) or ())
+    def last_entry(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, if there is any."""
+        matches = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
+    def subfolders(self) -> list[str]:
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -7,18 +7,18 @@ names the current folders in one small, numbered manifest::
     <root>/_manifests/<version>.json
 
 A job that fails leaves no manifest, and the earlier state stays readable. Nothing is overwritten
-or removed here: expiring the folders that the newest manifest no longer names is left to whoever
-owns the location. Manifests must be kept. A store takes one writer at a time.
+or removed here: :meth:`Store.obsolete_folders` lists what the owner of the location may expire.
+A store takes one writer at a time.
 """
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from jobmart.sources.buckets import Buckets
 from jobmart.sources.files import Location
@@ -27,6 +27,8 @@ from jobmart.sources.scratch import scratch_folder
 # An output that is appended to is folded into one folder when it has more than this many.
 MAX_FOLDERS = 16
 
+_ATTEMPT = re.compile(r"(?P<version>[0-9]{8,})-[0-9a-f]{12}")
+
 
 class Snapshot:
     """The outputs of a store as of one version."""
@@ -62,7 +64,7 @@ class Snapshot:
 
     def _open(self, name: str, folders: list[str]) -> DataFrame:
         output = self.manifest["outputs"][name]
-        schema = StructType.fromJson(output["schema"])
+        schema = output["schema"]
         if buckets := self.buckets(name):
             return buckets.read(self.spark, schema, *folders)
         return self.spark.read.format(output["format"]).schema(schema).load(folders)
@@ -95,7 +97,7 @@ class Draft(Snapshot):
             "format": file_format,
             "buckets": buckets,
             "folders": [*kept, folder],
-            "schema": rows.schema.jsonValue(),
+            "schema": ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes),
         }
         return self._open(name, [path])
 
@@ -135,15 +137,15 @@ class Store:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
 
-    def _manifest(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_manifests/{version:08d}.json")
+    def _manifest(self, file_name: str) -> Location:
+        return Location(self.spark, f"{self.root}/_manifests/{file_name}")
 
     def snapshot(self) -> Snapshot:
         """The newest committed version."""
-        version = Location(self.spark, f"{self.root}/_manifests").count_entries("*.json")
-        if version == 0:
+        newest = Location(self.spark, f"{self.root}/_manifests").last_entry("*.json")
+        if newest is None:
             return Snapshot(self.spark, self.root, {"version": 0, "batch": None, "outputs": {}})
-        return Snapshot(self.spark, self.root, json.loads(self._manifest(version).read_text()))
+        return Snapshot(self.spark, self.root, json.loads(self._manifest(newest).read_text()))
 
     def read(self, name: str) -> DataFrame:
         """One output of the newest version. Take a snapshot to read several consistently."""
@@ -154,11 +156,23 @@ class Store:
         """Draft the next version in a block, and publish it if the block ends without error."""
         draft = Draft(self.snapshot(), batch)
         yield draft
-        unfinished = Location(self.spark, f"{self.root}/_manifests/{uuid.uuid4().hex}.tmp")
+        unfinished = self._manifest(f"{uuid.uuid4().hex}.tmp")
         unfinished.write_text(json.dumps(draft.manifest))
-        unfinished.rename_to(self._manifest(draft.version))
+        unfinished.rename_to(self._manifest(f"{draft.version:08d}.json"))
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a single output, and return it as written."""
         with self.commit() as draft:
             return draft.replace(name, rows, file_format)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of earlier versions and failed attempts, which no new reader will open."""
+        snapshot = self.snapshot()
+        obsolete = []
+        for name in Location(self.spark, self.root).subfolders():
+            current = set(snapshot.folders(name))
+            for folder in Location(self.spark, f"{self.root}/{name}").subfolders():
+                path, attempt = f"{self.root}/{name}/{folder}", _ATTEMPT.fullmatch(folder)
+                if attempt and int(attempt["version"]) <= snapshot.version and path not in current:
+                    obsolete.append(path)
+        return obsolete

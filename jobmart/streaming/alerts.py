@@ -76,7 +76,8 @@ def search_alerts(
         totals = with_earlier(draft, _MATCHES, gains).groupBy("search")
         totals = draft.replace(_MATCHES, totals.agg(F.sum("postings").alias("postings"), last_seen))
 
-        asked = totals.join(searches, "search", "left_semi").select("search.*", "postings", "last_seen")
-        draft.replace(SEARCH_ALERTS, asked.dropna(how="all", subset=FILTERS))
+        asked = totals.join(searches, "search", "left_semi")
+        counts = asked.select("search.*", "postings", "last_seen")
+        draft.replace(SEARCH_ALERTS, counts.dropna(how="all", subset=FILTERS))
 
     return StreamJob(updates.select(CODE, filter_values().alias("labels"), "seen_at"), store, step)

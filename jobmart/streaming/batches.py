@@ -43,7 +43,7 @@ class StreamJob(NamedTuple):
             raise RuntimeError(f"{self.store.root} is at batch {done}, its checkpoint at {number}")
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume. It ends when it has caught up, unless told to poll ``every`` so often."""
+        """Start or resume. It ends once caught up, unless told to poll ``every`` so often."""
         spark = self.store.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (

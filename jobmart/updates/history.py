@@ -39,7 +39,9 @@ def posting_history(updates: DataFrame) -> DataFrame:
     contents = updates.select(CODE, update_id, fingerprint(*ATTRIBUTES).alias("content")).distinct()
     ordered = in_order(contents, CODE, update_id)
     cut = groups_at_cuts(ordered, [CODE])
-    neighbours = running(ordered, [CODE], cut, earlier=previous(content), next_id=following(update_id))
+    neighbours = running(
+        ordered, [CODE], cut, earlier=previous(content), next_id=following(update_id)
+    )
     starts = (~content.eqNullSafe(F.col("earlier"))).cast("int")
     marked = checkpoint(neighbours.withColumn("starts", starts).drop("content", "earlier"))
     spans = (

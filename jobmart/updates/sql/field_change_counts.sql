@@ -19,6 +19,7 @@ SELECT field,
        count(*) FILTER (earlier <> value) AS changed,
        count(*) FILTER (earlier IS NOT NULL AND value IS NULL) AS erased,
        count(*) FILTER (follows AND earlier IS NULL AND value IS NOT NULL) AS filled,
-       count(DISTINCT codigo_vacante) FILTER (follows AND earlier IS DISTINCT FROM value) AS postings
+       count(DISTINCT codigo_vacante) FILTER (follows AND earlier IS DISTINCT FROM value)
+           AS postings
 FROM overwrites
 GROUP BY field

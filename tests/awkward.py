@@ -36,8 +36,9 @@ CHOICES = {
     **dict.fromkeys(FLAGS, [0, 0, 1, 1, 2, -1]),
     **dict.fromkeys(DATES, DAYS),
 }
-JUNK = [None, "", " ", "0", 0, 0.0, 1.9, 12, 12.0, True, False, [], {}, [1], {"a": 1}, "[]", "false"]
-JUNK += ["SI", " -7 ", "1.0", 2**31, "2026-3-5", "2026-02-30", " EducaciÃ³n\t", "DiseÃ±o"]
+JUNK = [None, "", " ", "0", 0, 0.0, 1.9, 12, 12.0, True, False, [], {}, [1], {"a": 1}, 2**31]
+JUNK += ["[]", "false", "SI", " -7 ", "1.0"]
+JUNK += ["2026-3-5", "2026-02-30", " EducaciÃ³n\t", "DiseÃ±o"]
 BROKEN_BODIES = [None, "", " ", "<html>", "[]", "null", "{}", '{"resultados": [', "{} {}"]
 BROKEN_BODIES += ['{"resultados": null}', '{"resultados": {}}', '{"resultados": []}']
 

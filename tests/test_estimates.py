@@ -27,7 +27,9 @@ def test_sector_coverage(spark, data_dir):
     exact = """
         SELECT sector_economico, month, count(*) AS total,
                count(DISTINCT municipio) AS municipios, count(DISTINCT cargo) AS cargos
-        FROM (SELECT *, unnest([strftime(fecha_publicacion, '%Y-%m'), 'all']) AS month FROM vacantes)
+        FROM (
+            SELECT *, unnest([strftime(fecha_publicacion, '%Y-%m'), 'all']) AS month FROM vacantes
+        )
         WHERE sector_economico IS NOT NULL AND fecha_publicacion IS NOT NULL
         GROUP BY ALL
     """
@@ -100,7 +102,7 @@ def test_frequent_roles(spark, data_dir):
 
 
 def test_frequent_roles_in_a_tail_far_longer_than_the_sketch(spark):
-    role = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 260 = 1 THEN 'rare' ELSE string(id) END AS cargo"
-    postings = spark.range(400_000, numPartitions=2).selectExpr(role)
+    role = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 260 = 1 THEN 'rare' ELSE string(id) END"
+    postings = spark.range(400_000, numPartitions=2).select(F.expr(role).alias("cargo"))
     counts = dict(rows_of(postings.groupBy("cargo").count()))
     assert_frequent(sketches.frequent_roles(postings), counts)

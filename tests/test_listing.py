@@ -17,7 +17,7 @@ def test_impossible_paging_is_refused(arguments):
         Search(**arguments)
 
 
-def test_shallow_and_deep_pages_cover_the_listing_once(spark, awkward_dir, as_if_large, monkeypatch):
+def test_shallow_and_deep_pages_cover_the_listing(spark, awkward_dir, as_if_large, monkeypatch):
     monkeypatch.setattr(search, "MAX_TOP_ROWS", 50)
     postings = read_postings(spark, awkward_dir)
     pages = [search.page(postings, Search(number, limit=25)) for number in (1, 2, 3, 4)]
@@ -60,7 +60,8 @@ def score(one, other):
 def test_suggestions_equal_those_from_comparing_all_pairs(spark, data_dir):
     open_postings = f"""
         SELECT * FROM vacantes
-        WHERE DATE '2026-03-01' BETWEEN fecha_publicacion AND coalesce(fecha_vencimiento, 'infinity')
+        WHERE DATE '2026-03-01' BETWEEN fecha_publicacion
+                                    AND coalesce(fecha_vencimiento, 'infinity')
         {IN_ORDER}
     """
     rows = select(data_dir, open_postings).to_pylist()

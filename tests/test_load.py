@@ -46,7 +46,7 @@ COUNTERS = ("ultima_pagina", "insertados", "errores")
 
 
 def crawl_range(range_id, first_page, last_page, **saved):
-    return {"range_id": range_id, "run": 1, "first_page": first_page, "last_page": last_page} | saved
+    return dict(range_id=range_id, run=1, first_page=first_page, last_page=last_page, **saved)
 
 
 def contents(warehouse):
@@ -74,8 +74,8 @@ def loaded(spark, feed, ranges):
 
 def test_the_last_accepted_record_of_a_code_wins(loaded):
     postings, links = loaded.tables()
-    columns = ("departamento", "cargo", "cantidad_vacantes", "sector_economico", "fecha_publicacion")
-    assert sorted_rows(postings.select("codigo_vacante", *columns)) == [
+    columns = ("departamento", "cargo", "cantidad_vacantes", "sector_economico")
+    assert sorted_rows(postings.select("codigo_vacante", *columns, "fecha_publicacion")) == [
         ("A", "Norte", None, 3, "Producción", date(2026, 3, 5)),
         ("B", None, None, 2, "", None),
         ("C", None, None, None, None, None),

@@ -60,10 +60,18 @@ def test_predictions_depend_on_neither_row_order_nor_held_out_labels(spark, samp
     postings, predict = read_postings(spark, sample_dir), getattr(imputation, name)
     known = F.when(F.col("fecha_publicacion") < imputation.TRAINING_CUTOFF, F.col(column))
     hidden = postings.withColumn(column, known).repartition(5)
-    assert sorted_rows(predict(hidden).drop("actual")) == sorted_rows(predict(postings).drop("actual"))
-
-
-@pytest.mark.parametrize("name, answer", zip(LABELS, ["$5", "Obras", pytest.approx(6, rel=0.01)]))
+    blind, informed = (sorted_rows(predict(table).drop("actual")) for table in (hidden, postings))
+    assert blind == informed
+
+
+@pytest.mark.parametrize(
+    "name, answer",
+    [
+        ("predict_salary_band", "$5"),
+        ("predict_sector", "Obras"),
+        ("predict_experience", pytest.approx(6, rel=0.01)),
+    ],
+)
 def test_a_single_label_or_none_to_learn_from(spark, name, answer):
     labels = {"rango_salarial": " $5", "sector_economico": "Obras", "meses_experiencia_cargo": 6}
     for published, expected in [(EARLY, answer), (None, None)]:
@@ -85,13 +93,16 @@ def test_the_sector_model_reads_to_the_end_of_a_text_in_any_case(spark):
 
 FORECAST_ROWS = """
     WITH departments AS (
-        SELECT departamento, count(*) FILTER (fecha_publicacion > DATE '2026-01-18') / 28 AS baseline
+        SELECT departamento,
+               count(*) FILTER (fecha_publicacion > DATE '2026-01-18') / 28 AS baseline
         FROM vacantes
         WHERE departamento IS NOT NULL AND fecha_publicacion <= DATE '2026-02-15'
         GROUP BY ALL
     )
     SELECT departamento, fecha, baseline, count(codigo_vacante) AS actual
-    FROM (SELECT *, DATE '2026-02-16' + CAST(unnest(range(14)) AS INTEGER) AS fecha FROM departments)
+    FROM (
+        SELECT *, DATE '2026-02-16' + CAST(unnest(range(14)) AS INTEGER) AS fecha FROM departments
+    )
     LEFT JOIN (SELECT *, fecha_publicacion AS fecha FROM vacantes) USING (departamento, fecha)
     GROUP BY ALL
 """

@@ -11,15 +11,18 @@ from jobmart.operators.pagerank import pagerank
 from tests.support import folded, frame, groups_of, link, rows_of, select, sorted_rows
 
 
-def test_repost_clusters(spark, data_dir, as_if_large):
+def expected_reposts(data_dir):
     codes = {code for (code,) in rows_of(select(data_dir, "SELECT codigo_vacante FROM vacantes"))}
     sharers = defaultdict(list)
     for code, _, url in rows_of(select(data_dir, "SELECT * FROM prestadores")):
         if code in codes and url and not url.endswith("/"):
             sharers[url].append(code)
     groups = groups_of(codes, (edge for shared in sharers.values() for edge in pairwise(shared)))
-    expected = sorted((code, min(group), len(group)) for code, group in groups.items())
-    assert sorted_rows(queries.repost_clusters(spark, data_dir)) == expected
+    return sorted((code, min(group), len(group)) for code, group in groups.items())
+
+
+def test_repost_clusters(spark, data_dir, as_if_large):
+    assert sorted_rows(queries.repost_clusters(spark, data_dir)) == expected_reposts(data_dir)
 
 
 def within_one_edit(one: str, other: str) -> bool:
@@ -28,16 +31,31 @@ def within_one_edit(one: str, other: str) -> bool:
     return one[1:] == other[1:] or one[1:] == other or one == other[1:]
 
 
-def test_name_clusters(spark, data_dir):
+def expected_names(data_dir):
     counts = select(data_dir, "SELECT nombre_prestador, count(*) FROM prestadores GROUP BY 1")
     sizes = {name: n for name, n in rows_of(counts) if name and folded(name).strip(" ")}
     plain = {name: folded(name).strip(" ") for name in sizes}
     edges = ((a, b) for a, b in combinations(sizes, 2) if within_one_edit(plain[a], plain[b]))
-    expected = [
+    return [
         (name, sizes[name], min(group, key=lambda each: (-sizes[each], each)), len(group))
         for name, group in sorted(groups_of(sizes, edges).items())
     ]
-    assert sorted_rows(queries.provider_name_clusters(spark, data_dir)) == expected
+
+
+def test_name_clusters(spark, data_dir):
+    assert sorted_rows(queries.provider_name_clusters(spark, data_dir)) == expected_names(data_dir)
+
+
+def test_the_ranking_with_misspellings_and_reposts_merged(spark, data_dir):
+    jobs = {code: job for code, job, _ in expected_reposts(data_dir)}
+    providers = {name: (main, spellings) for name, _, main, spellings in expected_names(data_dir)}
+    listed = defaultdict(set)
+    for code, name, _ in rows_of(select(data_dir, "SELECT * FROM prestadores")):
+        if code in jobs and name in providers:
+            listed[providers[name]].add(code)
+    rows = [(*who, len(codes), len(set(map(jobs.get, codes)))) for who, codes in listed.items()]
+    expected = sorted(rows, key=lambda row: (-row[3], row[0]))[:15]
+    assert rows_of(queries.top_providers_merged(spark, data_dir)) == expected
 
 
 def test_one_edit_links_names_anywhere_but_a_swap_does_not(spark):

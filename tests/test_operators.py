@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, sorted_rows
 
 
 def test_a_winner_is_one_whole_row_with_its_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), ("b", 1, "y")], "key n value".split())
+    data = [("a", 1, "x"), ("a", 2, None), ("b", 1, "y")]
+    rows = spark.createDataFrame(data, ["key", "n", "value"])
     assert sorted_rows(latest(rows, ["key"], ["n"])) == [("a", 2, None), ("b", 1, "y")]
     assert sorted_rows(earliest(rows, ["key"], ["n"])) == [("a", 1, "x"), ("b", 1, "y")]
     known = rows.where("value = 'x'")
@@ -49,7 +50,8 @@ def test_sliced_windows_equal_plain_ones(spark, as_if_large):
         F.lag(value).over(window).alias("before"),
         F.lead(value).over(window).alias("after"),
     )
-    grouped, mixed = ordering.in_order(rows, "key", F.desc("n")), ordering.in_order(rows, F.desc("n"))
+    grouped = ordering.in_order(rows, "key", F.desc("n"))
+    mixed = ordering.in_order(rows, F.desc("n"))
     for ordered, cut in [(grouped, ordering.groups_at_cuts(grouped, ["key"])), (mixed, None)]:
         sliced = ordering.running(
             ordered,

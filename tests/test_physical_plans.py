@@ -63,7 +63,7 @@ def test_a_large_town_sends_only_its_top_roles_to_the_window(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_the_stored_postings_are_merged_without_a_shuffle(spark, awkward_dir, as_if_large, tmp_path):
+def test_stored_postings_are_merged_without_a_shuffle(spark, awkward_dir, as_if_large, tmp_path):
     updates, root = read_updates(spark, awkward_dir), str(tmp_path / "the team's warehouse")
     expected = run_sql(awkward_dir, catalog.equivalent_sql()["write_tables"])
     for asked, buckets in [(5, 5), (None, 5), (2, 2)]:

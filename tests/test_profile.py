@@ -17,16 +17,18 @@ PAGES = [page(1, ["not an object"]), page(2, [None, FIRST]), *[page(3, LATER + [
 def test_the_profile_of_a_small_feed(spark):
     store = Store(spark)
     fields = inspection.profile_feed(frame(spark, "feed_pages", PAGES), store)
+    compact = '[{"NOMBRE_PRESTADOR":"Compañía","SEDE":3}]'
     assert sorted_rows(fields) == [
         ("CARGO", 1, 0, 0.0, None, "string", '"' + "x" * 79),
-        ("DETALLES_PRESTADOR", 1, 0, 0.0, None, "array", '[{"NOMBRE_PRESTADOR":"Compañía","SEDE":3}]'),
+        ("DETALLES_PRESTADOR", 1, 0, 0.0, None, "array", compact),
         ("TELETRABAJO", 12, 5, 31.3, 4, "number", "1"),
     ]
     assert rows_of(store.read("records")) == [(16,)]
     assert rows_of(store.read("missing_values")) == [("TELETRABAJO", 5, 31.3)]
     assert json.loads(store.read("provider_example").first().document) == PROVIDERS
     listed = rows_of(store.read("categories"))
-    assert [value for field, value, _ in listed if field == "TELETRABAJO"] == [" ", "0", "1", "true"]
+    remote = [value for field, value, _ in listed if field == "TELETRABAJO"]
+    assert remote == [" ", "0", "1", "true"]
     assert ("DEPARTAMENTO", None, 0) in listed
 
 

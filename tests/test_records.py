@@ -49,7 +49,8 @@ def test_only_a_whole_json_object_with_a_list_of_results_is_readable(spark):
 
 
 def test_a_repeated_name_has_its_last_value(spark):
-    body = '{"resultados": [{"CODIGO_VACANTE": "", "CODIGO_VACANTE": "a", "CARGO": 1, "CARGO": null}]}'
+    record = '{"CODIGO_VACANTE": "", "CODIGO_VACANTE": "a", "CARGO": 1, "CARGO": null}'
+    body = f'{{"resultados": [{record}]}}'
     loaded = records.loadable(records.validate(feed_of(spark, body)))
     assert rows_of(loaded.select("codigo_vacante", "cargo")) == [("a", None)]
 
@@ -78,7 +79,8 @@ def test_sectors(spark):
 
 NUMBERS = [(" 1 ", 1), ("+07", 7), ("-2", -2), (1.9, 1), (-1.9, -1), (True, 1), (False, 0)]
 NUMBERS += [("0", 0), (0.0, 0), (2**31 - 0.5, 2**31 - 1), (str(-(2**31)), -(2**31))]
-NOT_NUMBERS = ["SI", "1.0", "true", " ", "1\n", "\t1", "[]", "１", [1], {"a": 1}, 2**31, "2147483648"]
+NOT_NUMBERS = ["SI", "1.0", "true", " ", "1\n", "\t1", "[]", "１", [1], {"a": 1}]
+NOT_NUMBERS += [2**31, str(2**31)]
 
 
 def test_flags(spark):
@@ -119,8 +121,8 @@ def test_the_first_matching_rule_gives_the_status(spark):
         *((coded(DETALLES_PRESTADOR=broken), "partial") for broken in (None, "", {}, [{}, 1])),
         *((coded(DETALLES_PRESTADOR=listed), "ok") for listed in ([], [{}])),
     ]
-    judged = records.validate(feed_of(spark, [record for record, _ in expected])).orderBy("pos")
-    results = rows_of(judged.select("status", "reason", "record"))
+    checked = records.validate(feed_of(spark, [record for record, _ in expected])).orderBy("pos")
+    results = rows_of(checked.select("status", "reason", "record"))
     for (record, status), (given, reason, kept) in zip(expected, results, strict=True):
         assert given == status, record
         if status != "ok":
@@ -166,7 +168,8 @@ def test_the_sample_is_the_first_three_pages_of_each_crawl(spark, data_dir):
 def test_the_quarantine_holds_every_record_that_is_not_ok(spark, data_dir):
     expected = """
         SELECT run, page, pos,
-               CASE WHEN code_type IN ('string', 'number') THEN codigo_vacante END AS codigo_vacante,
+               CASE WHEN code_type IN ('string', 'number') THEN codigo_vacante END
+                   AS codigo_vacante,
                status
         FROM converted_records WHERE status <> 'ok'
     """

@@ -35,6 +35,17 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert store.read("a").count() == 2
 
 
+def test_obsolete_folders_are_the_replaced_ones_but_not_a_draft_under_way(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.publish("kept", spark.range(1))
+    store.publish("a", spark.range(1))
+    replaced = store.snapshot().folders("a")
+    store.publish("a", spark.range(2))
+    with store.commit() as draft:
+        draft.replace("a", spark.range(3))
+        assert store.obsolete_folders() == replaced
+
+
 def test_an_appended_output_is_folded_now_and_then(spark, as_if_large):
     store = Store(spark)
     for size in (1, 2, 3, 4):
