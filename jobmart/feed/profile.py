@@ -14,6 +14,7 @@ from jobmart.functions.json_values import JsonValue, printed
 from jobmart.functions.measures import ratio_to_tenths
 from jobmart.operators.joins import lookup
 from jobmart.schemas import ARRIVAL, PAGE, POSTING_COLUMNS, PROVIDER_LIST
+from jobmart.sources.scratch import checkpoint
 
 # The feed's categorical fields, whose values are worth listing.
 CATEGORICAL_FIELDS = (
@@ -30,6 +31,8 @@ LOADED_FIELDS = tuple(column.upper() for column in (*POSTING_COLUMNS, PROVIDER_L
 SCALAR_TYPES = ("string", "number", "boolean")
 PREVIEW_LENGTH = 80
 
+_OPENING_PAGES = 16
+
 
 def field_values(records: DataFrame) -> DataFrame:
     """One row per ``field`` of each object, with its ``value`` and ``json_type``.
@@ -68,9 +71,7 @@ def tally_fields(pages: DataFrame, categorical: Sequence[str] = CATEGORICAL_FIEL
     words = values.groupBy(*PAGE, F.floor(F.col("pos") / 64), *kinds).agg(
         F.bit_or(bit).alias("bits")
     )
-    return words.groupBy("run", *kinds).agg(
-        F.sum(F.bit_count("bits")).alias("records"), F.min("page").alias("first_page")
-    )
+    return words.groupBy("run", *kinds).agg(F.sum(F.bit_count("bits")).alias("records"))
 
 
 def _objects_counted() -> Column:
@@ -127,17 +128,22 @@ def categories(values: DataFrame, fields: Sequence[str] = CATEGORICAL_FIELDS) ->
     return listed.orderBy("field", "value")
 
 
-def first_page_with_objects(pages: DataFrame, tally: DataFrame) -> DataFrame:
-    """The page that holds the first record, chosen with a filter that reaches the scan."""
-    first = tally.orderBy("run", "first_page").first()
-    if first is None:
-        return pages.limit(0)
-    return pages.where((F.col("run") == first.run) & (F.col("page") == first.first_page))
+def _earliest_object(pages: DataFrame) -> DataFrame:
+    return checkpoint(raw_objects(pages, []).drop("fields").orderBy(*ARRIVAL).limit(1))
 
 
 def first_record(pages: DataFrame) -> DataFrame:
-    """The earliest record that is an object, as a specimen of the feed."""
-    return raw_objects(pages, []).drop("fields").orderBy(*ARRIVAL).limit(1)
+    """The earliest record that is an object, as a specimen of the feed.
+
+    It is looked for on the feed's opening pages, and in the whole feed only if they have none.
+    """
+    first = pages.select(*PAGE).orderBy(*PAGE).first()
+    if first is not None:
+        opening = (F.col("run") == first.run) & (F.col("page") < first.page + _OPENING_PAGES)
+        specimen = _earliest_object(pages.where(opening))
+        if not specimen.isEmpty():
+            return specimen
+    return _earliest_object(pages)
 
 
 def preview(records: DataFrame) -> DataFrame:

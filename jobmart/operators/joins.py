@@ -18,6 +18,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed_to(table: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` whose keys occur in ``few``.
+
+    If ``few`` is indeed small, Spark broadcasts its keys and the table is scanned, not shuffled.
+    """
+    return table.join(few.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def absent_from(few: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``few`` whose keys a large ``table`` lacks.
+
+    An anti join can only broadcast its right side, so the table is narrowed first.
+    """
+    return lookup(few, narrowed_to(table, few, keys).select(*keys), keys, "left_anti")
+
+
 def shuffled(side: DataFrame) -> DataFrame:
     """Rule out a broadcast of either side in the join that ``side`` enters.
 

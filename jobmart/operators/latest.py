@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.operators.joins import narrowed_to
+
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
@@ -29,6 +31,7 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def newer_than(rows: DataFrame, known: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The ``rows`` that come later in ``order`` than every ``known`` row with their key."""
     place = F.struct(*order)
-    marks = known.select(F.col(key).alias("_known_key"), place.alias("_known_place"))
+    rivals = narrowed_to(known, rows, [key])
+    marks = rivals.select(F.col(key).alias("_known_key"), place.alias("_known_place"))
     overtaken = (F.col(key) == F.col("_known_key")) & (place <= F.col("_known_place"))
     return rows.join(marks, overtaken, "left_anti")

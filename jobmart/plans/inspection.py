@@ -14,8 +14,11 @@ FIELDS = "fields"
 
 def profile_feed(pages: DataFrame, store: Store) -> DataFrame:
     """Write the feed's profile as JSON reports from one pass, and return the one on its fields."""
-    tally = checkpoint(profile.tally_fields(pages))
-    specimen = checkpoint(profile.first_record(profile.first_page_with_objects(pages, tally)))
+    tally, specimen = in_parallel(
+        store.spark,
+        lambda: checkpoint(profile.tally_fields(pages)),
+        lambda: profile.first_record(pages),
+    )
     reports = {
         FIELDS: profile.field_profile(tally, specimen).orderBy("field"),
         "records": profile.record_count(tally),

@@ -34,16 +34,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark).path
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """A new, empty shared folder that lasts until the block ends."""
-    folder = _new_folder(spark)
-    try:
-        yield folder.path
-    finally:
-        folder.remove()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     context = rows.sparkSession.sparkContext
@@ -52,13 +42,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet to a new folder and read them back.
+def _through_parquet(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet to a scratch folder and read them back.
 
     Unlike a checkpoint, this lets each later reader prune columns, and gives Spark a measured
     size from which to choose between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
-    path = path or f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, but the table is removed when the block ends.
+
+    It is read back by ``spark``, so a stream's batch leaves the settings of its stream behind.
+    """
+    folder = _new_folder(spark)
+    try:
+        yield _through_parquet(spark, rows, folder.path)
+    finally:
+        folder.remove()

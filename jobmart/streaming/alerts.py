@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.listing.bulk import filter_values, with_searches
+from jobmart.operators.joins import absent_from, narrowed_to
 from jobmart.operators.latest import earliest
 from jobmart.schemas import CODE, FILTERS
+from jobmart.sources.scratch import staged
 from jobmart.sources.store import Draft, Store
 from jobmart.streaming.batches import StreamJob, with_earlier
 
@@ -38,7 +40,8 @@ def new_postings(updates: DataFrame, postings: DataFrame, store: Store) -> Strea
     )
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        draft.append(ANNOUNCEMENTS, batch.join(postings, CODE, "left_anti"), _first_per_code)
+        with staged(store.spark, batch) as arrived:
+            draft.append(ANNOUNCEMENTS, absent_from(arrived, postings, [CODE]), _first_per_code)
 
     return StreamJob(firsts, store, step)
 
@@ -48,6 +51,39 @@ def announcements(store: Store) -> DataFrame:
     return _first_per_code(store.read(ANNOUNCEMENTS))
 
 
+def _record_labels(draft: Draft, batch: DataFrame, postings: DataFrame) -> DataFrame:
+    """Save and return the distinct labels under which a batch shows each new posting."""
+    labelled = batch.groupBy(CODE, "labels").agg(F.max("seen_at").alias("last_seen"))
+    with staged(draft.spark, labelled) as arrived:
+        return draft.append(
+            _LABELLINGS,
+            absent_from(arrived, postings, [CODE]),
+            fold=lambda rows: rows.dropDuplicates([CODE, "labels"]),
+        )
+
+
+def _count_matches(draft: Draft, arrived: DataFrame) -> DataFrame:
+    """Add to each search's total the postings that match it now and did not in earlier batches."""
+    versions = arrived.withColumn("postings", F.lit(1))
+    if _LABELLINGS in draft.before:
+        counted = narrowed_to(draft.before.read(_LABELLINGS), arrived, [CODE])
+        versions = versions.unionByName(counted.withColumn("postings", F.lit(0)))
+
+    last_seen = F.max("last_seen").alias("last_seen")
+    gains = (
+        with_searches(versions)
+        .groupBy("search", CODE)
+        .agg(F.min("postings").alias("postings"), last_seen)
+        .drop(CODE)
+    )
+    totals = (
+        with_earlier(draft, _MATCHES, gains)
+        .groupBy("search")
+        .agg(F.sum("postings").alias("postings"), last_seen)
+    )
+    return draft.replace(_MATCHES, totals)
+
+
 def search_alerts(
     updates: DataFrame, requests: DataFrame, postings: DataFrame, store: Store
 ) -> StreamJob:
@@ -59,23 +95,7 @@ def search_alerts(
     searches = requests.select(filter_values().alias("search")).distinct()
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        labelled = batch.groupBy(CODE, "labels").agg(F.max("seen_at").alias("last_seen"))
-        arrived = draft.append(
-            _LABELLINGS,
-            labelled.join(postings, CODE, "left_anti"),
-            fold=lambda rows: rows.dropDuplicates([CODE, "labels"]),
-        )
-        versions = arrived.withColumn("postings", F.lit(1))
-        if _LABELLINGS in draft.before:
-            counted = draft.before.read(_LABELLINGS).join(arrived, CODE, "left_semi")
-            versions = versions.unionByName(counted.withColumn("postings", F.lit(0)))
-
-        last_seen = F.max("last_seen").alias("last_seen")
-        gains = with_searches(versions).groupBy("search", CODE)
-        gains = gains.agg(F.min("postings").alias("postings"), last_seen).drop(CODE)
-        totals = with_earlier(draft, _MATCHES, gains).groupBy("search")
-        totals = draft.replace(_MATCHES, totals.agg(F.sum("postings").alias("postings"), last_seen))
-
+        totals = _count_matches(draft, _record_labels(draft, batch, postings))
         asked = totals.join(searches, "search", "left_semi")
         counts = asked.select("search.*", "postings", "last_seen")
         draft.replace(SEARCH_ALERTS, counts.dropna(how="all", subset=FILTERS))

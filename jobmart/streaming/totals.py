@@ -1,19 +1,21 @@
 """Keeping reports current while updates overwrite the postings behind them.
 
 A batch does not rebuild the tables. For the codes that it changes, it takes the replaced versions
-out of the running totals and puts the new ones in, so it writes in proportion to its own size.
-The stored tables are the starting state and must stay as they are while a job follows them.
+out of the running totals and puts the new ones in, so it shuffles and writes in proportion to its
+own size. The stored tables are the starting state and must not change while a job follows them.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, narrowed_to
 from jobmart.operators.latest import newer_than
 from jobmart.reports.providers import ranking
 from jobmart.schemas import CODE, PROVIDER, PROVIDER_LIST, Tables
+from jobmart.sources.scratch import staged
 from jobmart.sources.store import Draft, Store
 from jobmart.streaming.batches import StreamJob, with_earlier
 from jobmart.updates.merge import last_updates, listed_providers
@@ -26,24 +28,34 @@ _APPLIED = "applied_updates"
 _FACTS = ("departamento", "cantidad_vacantes")
 
 
+class _Movements(NamedTuple):
+    """The versions that enter (``sign`` 1) or leave (-1) the totals in one batch."""
+
+    updates: DataFrame
+    stored: DataFrame
+    # The codes concerned; None in the first batch, which brings in all the stored postings.
+    codes: DataFrame | None
+
+
 def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.withColumn("sign", F.lit(sign))
 
 
-def _movements(draft: Draft, batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The updates and the ``stored`` rows that enter (``sign`` 1) or leave (-1) the totals."""
-    winners = last_updates(batch)
+def _movements(draft: Draft, batch: DataFrame, postings: DataFrame) -> _Movements:
+    stored = postings.select(CODE, *_FACTS)
     if _APPLIED not in draft.before:
-        fresh = draft.append(_APPLIED, winners)
-        untouched = lookup(stored, fresh.select(CODE), [CODE], "left_anti")
-        return _signed(fresh, 1), _signed(untouched, 1)
+        fresh = draft.append(_APPLIED, last_updates(batch))
+        untouched = stored.join(fresh, CODE, "left_anti")
+        return _Movements(_signed(fresh, 1), _signed(untouched, 1), codes=None)
 
     applied = draft.before.read(_APPLIED)
-    fresh = draft.append(_APPLIED, newer_than(winners, applied, CODE, ["update_id"]), last_updates)
-    codes = fresh.select(CODE)
-    overwritten = last_updates(applied.join(codes, CODE, "left_semi"))
-    first_touched = lookup(stored, codes.join(applied, CODE, "left_anti"), [CODE], "left_semi")
-    return _signed(fresh, 1).unionByName(_signed(overwritten, -1)), _signed(first_touched, -1)
+    with staged(draft.spark, last_updates(batch)) as winners:
+        newer = newer_than(winners, applied, CODE, ["update_id"])
+        fresh = draft.append(_APPLIED, newer, fold=last_updates)
+    overwritten = last_updates(narrowed_to(applied, fresh, [CODE]))
+    first_touched = narrowed_to(stored, fresh, [CODE]).join(overwritten, CODE, "left_anti")
+    updates = _signed(fresh, 1).unionByName(_signed(overwritten, -1))
+    return _Movements(updates, _signed(first_touched, -1), fresh.select(CODE))
 
 
 def _accumulate(draft: Draft, name: str, moved: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,7 +83,7 @@ def department_totals(updates: DataFrame, postings: DataFrame, store: Store) ->
     """Publish the postings and openings of each department after every batch of updates."""
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        updated, stored = _movements(draft, batch, postings.select(CODE, *_FACTS))
+        updated, stored, _ = _movements(draft, batch, postings)
         moved = stored.unionByName(updated.drop("update_id")).dropna(subset=["departamento"])
         _accumulate(draft, DEPARTMENT_TOTALS, moved, ["departamento"])
 
@@ -82,10 +94,12 @@ def top_providers(updates: DataFrame, tables: Tables, store: Store, top: int = 1
     """Publish the providers with the most postings after every batch of updates."""
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        updated, stored = _movements(draft, batch, tables.vacantes.select(CODE, *_FACTS))
-        links = tables.prestadores.join(stored, CODE).unionByName(
-            listed_providers(updated, *_FACTS, "sign")
-        )
+        updated, stored, codes = _movements(draft, batch, tables.vacantes)
+        links = tables.prestadores
+        if codes is not None:
+            links = lookup(links, codes, [CODE], "left_semi")
+        links = lookup(links, stored, [CODE])
+        links = links.unionByName(listed_providers(updated, *_FACTS, "sign"))
         moved = links.dropna(subset=[PROVIDER]).select(PROVIDER, CODE, *_FACTS, "sign").distinct()
         totals = _accumulate(draft, _PROVIDER_TOTALS, moved, [PROVIDER, "departamento"])
         draft.replace(TOP_PROVIDERS, ranking(totals.withColumnRenamed("total", "postings"), top))

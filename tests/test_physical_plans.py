@@ -4,10 +4,13 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmart import catalog
 from jobmart.clock import LOAD_TIME
 from jobmart.feed import profile, records
+from jobmart.operators.joins import absent_from
+from jobmart.operators.latest import newer_than
 from jobmart.plans.load import merge_updates
 from jobmart.plans.warehouse import Warehouse
 from jobmart.reports import providers
@@ -16,7 +19,16 @@ from jobmart.session import configured
 from jobmart.sources.scratch import materialize
 from jobmart.sources.tables import read_stored, read_table, read_updates
 from jobmart.updates import merge
-from tests.support import assert_same_rows, executed_plan, frame, link, posting, run_sql, update
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    frame,
+    link,
+    posting,
+    run_sql,
+    sorted_rows,
+    update,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -78,6 +90,14 @@ def test_stored_postings_are_merged_without_a_shuffle(spark, awkward_dir, as_if_
         assert "Exchange" not in plan[: plan.index(f"SelectedBucketsCount: {buckets}")]
 
 
+def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark):
+    batch = materialize(spark.range(-2, 2).withColumn("n", F.lit(0)))
+    table = spark.range(5_000_000).withColumn("n", F.col("id"))
+    for checked in (absent_from(batch, table, ["id"]), newer_than(batch, table, "id", ["n"])):
+        assert sorted_rows(checked) == [(-2, 0), (-1, 0)]
+        assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.* Range \(0", executed_plan(checked))
+
+
 @pytest.fixture
 def skewed_tables(spark, as_if_large):
     thresholds = {

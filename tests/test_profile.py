@@ -44,6 +44,11 @@ def test_the_specimen_is_the_first_object(spark, tmp_path):
     assert '\n  "NOMBRE_PRESTADOR" : "Compañía"' in document
 
 
+def test_the_specimen_is_found_beyond_a_crawl_that_failed(spark):
+    feed = frame(spark, "feed_pages", [page(1, "<html>"), page(500, [7, FIRST], run=2)])
+    assert rows_of(profile.first_record(feed).drop("record")) == [(2, 500, 1)]
+
+
 @pytest.mark.parametrize("value", [None, "text", [], [{"a": None}, 1, None], {"a": [1], "b": None}])
 def test_indenting_keeps_a_value_of_any_shape(spark, value):
     feed = frame(spark, "feed_pages", [page(1, [{"DETALLES_PRESTADOR": value}])])

@@ -1,5 +1,4 @@
 import os
-from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -60,8 +59,8 @@ def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spa
     (tmp_path / "other").write_text("kept")
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):
-            with scratch.temporary_folder(spark) as folder:
-                assert Path(folder).is_dir() and Path(folder).parent == tmp_path
+            with scratch.staged(spark, spark.range(3)) as rows:
+                assert rows.count() == 3 and len(os.listdir(tmp_path)) == 2
     assert os.listdir(tmp_path) == ["other"]
 
 
