@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.estimates import sketches
 from jobmart.sources.store import Store
-from jobmart.sources.tables import read_feed, read_postings, read_updates
+from jobmart.sources.tables import read_pages, read_postings, read_updates
 
 
 def approx_sector_coverage(
@@ -32,4 +32,4 @@ def approx_frequent_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the number of distinct values of every raw feed field."""
-    return sketches.field_cardinality(read_feed(spark, data_dir))
+    return sketches.field_cardinality(read_pages(spark, data_dir))

@@ -11,17 +11,17 @@ from jobmart.feed.pages import describe_pages, distinct_pages
 from jobmart.schemas import PROVIDER_LIST
 from jobmart.sources.scratch import checkpoint
 from jobmart.sources.store import Store
-from jobmart.sources.tables import read_feed, read_postings, read_table
+from jobmart.sources.tables import read_feed, read_pages, read_postings, read_table
 
 
 def unnest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record with its place in the feed, so that nothing sent is lost."""
-    return records.unnest(read_feed(spark, data_dir))
+    return records.unnest(read_pages(spark, data_dir))
 
 
 def sample_pages(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The raw records of the first pages of each crawl, for a quick look."""
-    return records.sample(read_feed(spark, data_dir), n)
+    return records.sample(read_pages(spark, data_dir), n)
 
 
 def require_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def coerce_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loadable record as a typed, cleaned posting."""
-    pages = distinct_pages(read_feed(spark, data_dir))
+    pages = distinct_pages(read_pages(spark, data_dir))
     return records.loadable(records.validate(pages)).drop(PROVIDER_LIST)
 
 
@@ -85,12 +85,12 @@ def load_metrics(
 
 def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the feed's first record, with their types and the start of their values."""
-    return profile.preview(profile.first_record(read_feed(spark, data_dir)))
+    return profile.preview(profile.first_record(read_pages(spark, data_dir)))
 
 
 def profile_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider list of the feed's first record, as indented JSON."""
-    return profile.indented_field(profile.first_record(read_feed(spark, data_dir)))
+    return profile.indented_field(profile.first_record(read_pages(spark, data_dir)))
 
 
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,13 @@ into an equi-join.
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.measures import quotient
-from jobmart.listing.search import DEFAULT_LIMIT, MAX_LIMIT, listing_order
-from jobmart.operators.joins import lookup, shuffled
-from jobmart.operators.ordering import in_order, numbered, row_number, running
+from jobmart.listing.search import DEFAULT_LIMIT, listing_order
+from jobmart.operators.ordering import in_order, row_number, running
 from jobmart.schemas import CODE, FILTERS
-from jobmart.sources.scratch import checkpoint
-
-_DAY = "fecha_publicacion"
-
-# Requests are matched to days by blocks of this many positions in a search's results.
-POSITIONS_PER_BLOCK = 1024
 
 
 def filter_values() -> Column:
@@ -28,13 +21,13 @@ def filter_values() -> Column:
     return F.struct(*(F.nullif(name, F.lit("")).alias(name) for name in FILTERS))
 
 
-def with_searches(rows: DataFrame, labels: str = "labels") -> DataFrame:
-    """One row for each ``search`` that a row's struct of :func:`filter_values` matches."""
+def with_searches(rows: DataFrame) -> DataFrame:
+    """One row for each ``search`` that a row's ``labels``, from :func:`filter_values`, match."""
     subsets = F.lit([list(subset) for subset in product((False, True), repeat=len(FILTERS))])
     chosen = rows.withColumn("_set", F.explode(subsets))
     values = []
     for index, name in enumerate(FILTERS):
-        is_set, label = F.col("_set")[index], F.col(labels)[name]
+        is_set, label = F.col("_set")[index], F.col("labels")[name]
         chosen = chosen.where(~is_set | label.isNotNull())
         values.append(F.when(is_set, label).alias(name))
     return chosen.withColumn("search", F.struct(*values)).drop("_set")
@@ -49,7 +42,7 @@ def facet_counts(postings: DataFrame) -> DataFrame:
 
 def page_index(postings: DataFrame, page_size: int = DEFAULT_LIMIT) -> DataFrame:
     """Each posting's position and page in the whole listing and in its department's."""
-    ordered = in_order(postings.select(CODE, "departamento", _DAY), *listing_order())
+    ordered = in_order(postings.select(CODE, "departamento", "fecha_publicacion"), *listing_order())
     overall = running(ordered, [], position=row_number())
     local = running(ordered, ["departamento"], local=row_number())
     selectable = local.where(F.col("departamento") != "").select(CODE, "local")
@@ -65,71 +58,3 @@ def page_index(postings: DataFrame, page_size: int = DEFAULT_LIMIT) -> DataFrame
         F.col("local").alias("department_position"),
         page_of("local").alias("department_page"),
     )
-
-
-def _parse_requests(requests: DataFrame) -> DataFrame:
-    page = F.coalesce("page", F.lit(1)).cast("bigint")
-    limit = F.coalesce("page_limit", F.lit(DEFAULT_LIMIT))
-    return requests.select(
-        "request_id",
-        filter_values().alias("search"),
-        ((page >= 1) & limit.between(0, MAX_LIMIT)).alias("valid"),
-        ((page - 1) * limit).alias("offset"),
-        limit.alias("limit"),
-    )
-
-
-def _blocks(first: Column, last: Column) -> Column:
-    ends = (quotient(position, POSITIONS_PER_BLOCK) for position in (first, last))
-    return F.explode(F.sequence(*ends)).alias("block")
-
-
-def answer_requests(requests: DataFrame, postings: DataFrame) -> DataFrame:
-    """Answer a table of listing requests, each with its own filters, page and page size.
-
-    Gives one row per request and posting on its page, or a single row with position 0 if the
-    request is invalid or its page is empty.
-
-    The postings are never sorted as a whole. Counting each search's matches per publication day
-    tells which days hold the requested positions, and only the postings of those days are ranked,
-    once per distinct search however many requests repeat it.
-    """
-    asked = _parse_requests(requests)
-    labelled = postings.select(CODE, _DAY, filter_values().alias("labels"))
-    cells = with_searches(labelled.groupBy("labels", _DAY).count())
-    cells = checkpoint(lookup(cells, asked.select("search").distinct(), ["search"], "left_semi"))
-
-    # One row per search and day, so the calendar bounds the window.
-    newest_first = Window.partitionBy("search").orderBy(F.desc_nulls_last(_DAY))
-    days = cells.groupBy("search", _DAY).agg(F.sum("count").alias("count"))
-    days = days.withColumn("newer", F.sum("count").over(newest_first) - F.col("count"))
-    totals = cells.groupBy("search").agg(F.sum("count").alias("total"))
-
-    total = F.when(F.col("valid"), F.zeroifnull("total"))
-    first, last = F.col("offset") + 1, F.least(F.col("offset") + F.col("limit"), F.col("total"))
-    has_rows = F.col("valid") & (first <= last)
-    counted = checkpoint(lookup(asked, totals, ["search"], "left").withColumn("total", total))
-
-    wanted_blocks = counted.where(has_rows).select("search", _blocks(first, last)).distinct()
-    wanted_days = (
-        days.select("*", _blocks(F.col("newer") + 1, F.col("newer") + F.col("count")))
-        .join(wanted_blocks, ["search", "block"], "left_semi")
-        .select("search", _DAY, "newer")
-        .distinct()
-    )
-    # At most 16 searches are collected per combination of labels.
-    wanted_cells = (
-        lookup(cells, shuffled(wanted_days), ["search", _DAY])
-        .groupBy("labels", _DAY)
-        .agg(F.collect_list(F.struct("search", "newer")).alias("searches"))
-    )
-    candidates = lookup(labelled, wanted_cells, ["labels", _DAY])
-    ranked = numbered(
-        candidates.select(CODE, F.inline("searches")), CODE, groups=["search", "newer"]
-    ).select("search", (F.col("newer") + F.col("position")).alias("rank"), CODE)
-
-    slots = counted.withColumn("rank", F.explode_outer(F.when(has_rows, F.sequence(first, last))))
-    position = F.zeroifnull(F.col("rank") - F.col("offset")).cast("int")
-    return lookup(slots, ranked, ["search", "rank"], "left").select(
-        "request_id", position.alias("position"), "valid", "total", CODE
-    )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.clock import AS_OF
-from jobmart.listing import bulk, similar
+from jobmart.listing import answers, bulk, similar
 from jobmart.listing.search import Search, count, flat_answer, matches, nested_answer, page
 from jobmart.sources.documents import as_documents
 from jobmart.sources.tables import read_postings, read_table
@@ -57,7 +57,7 @@ def listing_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a whole table of listing requests."""
     requests = read_table(spark, data_dir, "listing_requests")
-    return bulk.answer_requests(requests, read_postings(spark, data_dir))
+    return answers.answer_requests(requests, read_postings(spark, data_dir))
 
 
 def similar_postings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

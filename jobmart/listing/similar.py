@@ -16,8 +16,7 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import fold, shrink, words
-from jobmart.listing.search import listing_order
+from jobmart.functions.text import fingerprint, fold, shrink, words
 from jobmart.operators.joins import lookup, shuffled
 from jobmart.schemas import CODE, SECTOR
 from jobmart.sources.scratch import checkpoint
@@ -39,8 +38,11 @@ def open_on(postings: DataFrame, day: date) -> DataFrame:
     return postings.where((F.col("fecha_publicacion") <= day) & (expiry.isNull() | (expiry >= day)))
 
 
-def _with_traits(postings: DataFrame) -> DataFrame:
-    """Each posting's ``traits``, free of case, accents and punctuation; null where unknown."""
+def _describe(postings: DataFrame) -> DataFrame:
+    """Each posting's traits, free of case, accents and punctuation, and null where unknown.
+
+    ``profile`` stands for all of its traits, and ``listed`` sorts as the listing does.
+    """
     sources = {
         "role": F.coalesce(F.nullif(F.trim("cargo"), F.lit("")), "titulo_vacante"),
         "sector": F.col(SECTOR),
@@ -48,11 +50,14 @@ def _with_traits(postings: DataFrame) -> DataFrame:
         "town": F.col("municipio"),
         "education": F.col("nivel_estudios"),
     }
-    plain = postings.withColumns(
-        {trait: F.array_join(words(fold(text)), " ") for trait, text in sources.items()}
-    ).withColumn("occupation", F.substring_index("role", " ", 1))
-    traits = (shrink(F.nullif(trait, F.lit(""))).alias(trait) for trait in WEIGHTS)
-    return plain.select(CODE, "fecha_publicacion", F.struct(*traits).alias("traits"))
+    plain = {trait: F.array_join(words(fold(text)), " ") for trait, text in sources.items()}
+    listed = F.struct((-F.unix_date("fecha_publicacion")).alias("age"), CODE).alias("listed")
+    return (
+        postings.withColumns(plain)
+        .withColumn("occupation", F.substring_index("role", " ", 1))
+        .select(listed, *(shrink(F.nullif(trait, F.lit(""))).alias(trait) for trait in WEIGHTS))
+        .withColumn("profile", fingerprint(*WEIGHTS))
+    )
 
 
 def _agreements() -> list[list[str]]:
@@ -62,62 +67,65 @@ def _agreements() -> list[list[str]]:
 
 
 def _with_groups(rows: DataFrame) -> DataFrame:
-    """One row per agreement that the row's known traits allow, with its group and score."""
-    grouped = rows.withColumn("agreement", F.explode(F.lit(_agreements())))
+    """One row per agreement that the row's known traits allow, with its ``group`` and ``score``."""
+    masks = [[trait in agreement for trait in WEIGHTS] for agreement in _agreements()]
+    grouped = rows.withColumn("agreed", F.explode(F.lit(masks)))
     values, score = [], F.lit(0)
-    for trait, weight in WEIGHTS.items():
-        agreed, value = F.array_contains("agreement", trait), F.col("traits")[trait]
-        grouped = grouped.where(~agreed | value.isNotNull())
-        values.append(F.when(agreed, value).alias(trait))
+    for index, (trait, weight) in enumerate(WEIGHTS.items()):
+        agreed = F.col("agreed")[index]
+        grouped = grouped.where(~agreed | F.col(trait).isNotNull())
+        values.append(F.when(agreed, F.col(trait)).otherwise(""))
         score += agreed.cast("int") * weight
-    return grouped.withColumns({"group": F.struct(*values), "score": score}).drop("agreement")
+    # Traits are never empty and hold no punctuation, so this key is unambiguous.
+    return grouped.withColumns({"group": F.concat_ws("|", *values), "score": score})
 
 
 def _first_listed(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """The first rows per key. Spark applies the limit in each task before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*listing_order()))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+    """The first rows per key, with their ``place``. Each task applies the limit to its own rows."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("listed"))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _best_per_traits(described: DataFrame, count: int) -> DataFrame:
-    """The ``best`` postings, in order, for each distinct set of traits."""
-    contenders = _with_groups(_first_listed(described, "traits", count)).drop("traits", "score")
+def _best_per_profile(described: DataFrame, count: int) -> DataFrame:
+    """The ``best`` postings for each profile, in order and with their scores."""
+    contenders = checkpoint(_first_listed(described, "profile", count))
     leaders = (
-        _first_listed(contenders, "group", count)
+        _first_listed(_with_groups(contenders).select("group", "listed"), "group", count)
         .groupBy("group")
-        .agg(F.collect_list(F.struct(CODE, "fecha_publicacion")).alias("leaders"))
+        .agg(F.collect_list("listed").alias("leaders"))
         .where(F.size("leaders") > 1)
     )
-    scored = (
-        lookup(_with_groups(described.select("traits").distinct()), shuffled(leaders), ["group"])
-        .select("traits", "score", F.inline("leaders"))
-        .groupBy("traits", CODE, "fecha_publicacion")
-        .agg(F.max("score").alias("score"))
-    )
-    ranking = Window.partitionBy("traits").orderBy(F.desc("score"), *listing_order())
+    memberships = _with_groups(contenders.where(F.col("place") == 1))
+
+    def scored(leader: Column) -> Column:
+        return F.struct(-F.col("score"), leader["age"], leader[CODE].alias(CODE), "score")
+
+    def best_offer(code: Column) -> Column:
+        return F.element_at("offers", F.array_position(f"offers.{CODE}", code).cast("int"))
+
+    # A profile is offered at most ``count`` postings per agreement, some of them more than once.
+    offers = F.sort_array(F.flatten(F.collect_list(F.transform("leaders", scored))))
+    best = F.transform(F.slice(F.array_distinct(f"offers.{CODE}"), 1, count), best_offer)
     return (
-        scored.withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= count)
-        .groupBy("traits")
-        .agg(F.sort_array(F.collect_list(F.struct("place", CODE, "score"))).alias("best"))
+        lookup(memberships, shuffled(leaders), ["group"])
+        .groupBy("profile")
+        .agg(offers.alias("offers"))
+        .select("profile", best.alias("best"))
     )
 
 
 def similar_postings(postings: DataFrame, as_of: date, top: int = 5) -> DataFrame:
     """Up to ``top`` suggestions for each open posting, with a ``similarity`` up to 1."""
-    described = checkpoint(_with_traits(open_on(postings, as_of)))
-
-    def is_another(suggestion: Column) -> Column:
-        return suggestion[CODE] != F.col(CODE)
-
-    suggestions = F.posexplode(F.slice(F.filter("best", is_another), 1, top))
+    described = checkpoint(_describe(open_on(postings, as_of)))
+    own_code = F.col("listed")[CODE]
+    others = F.filter("best", lambda suggestion: suggestion[CODE] != own_code)
     return (
-        lookup(described, _best_per_traits(described, top + 1), ["traits"])
-        .select(CODE, suggestions.alias("index", "suggestion"))
+        lookup(described, _best_per_profile(described, top + 1), ["profile"])
+        .select(own_code.alias(CODE), F.posexplode(F.slice(others, 1, top)).alias("index", "other"))
         .select(
             CODE,
             (F.col("index") + 1).alias("position"),
-            F.col("suggestion")[CODE].alias("similar_code"),
-            (F.col("suggestion.score") / sum(WEIGHTS.values())).alias("similarity"),
+            F.col("other")[CODE].alias("similar_code"),
+            (F.col("other.score") / sum(WEIGHTS.values())).alias("similarity"),
         )
     )

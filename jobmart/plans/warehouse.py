@@ -22,7 +22,7 @@ class Warehouse(Store):
 
     ``initial`` is their content until the first commit. It is only read, never changed.
 
-    The postings are bucketed by code, so after the first load no merge or join shuffles them.
+    The postings are bucketed by code, so after the first load a merge does not shuffle them.
     ``buckets`` sets or changes the number. The links are not bucketed, since a code may be hot.
     """
 

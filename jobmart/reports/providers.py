@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.measures import openings
+from jobmart.operators.joins import lookup
 from jobmart.schemas import CODE, PROVIDER, Tables
 
 
@@ -15,8 +16,7 @@ def provider_pairs(links: DataFrame) -> DataFrame:
 def by_provider_and_department(tables: Tables) -> DataFrame:
     """Each provider's ``postings`` and ``plazas`` per department. Orphan links drop out."""
     return (
-        provider_pairs(tables.prestadores)
-        .join(tables.vacantes, CODE)
+        lookup(provider_pairs(tables.prestadores), tables.vacantes, [CODE])
         .groupBy(PROVIDER, "departamento")
         .agg(F.count("*").alias("postings"), openings().alias("plazas"))
     )

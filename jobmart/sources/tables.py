@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from jobmart.schemas import FILTERS, PAGE, PROVIDER, SCHEMAS, SECTOR, Tables
+from jobmart.schemas import FILTERS, PROVIDER, SCHEMAS, SECTOR, Tables
 
 _LABELS = (*FILTERS, "municipio", "cargo", SECTOR)
 
@@ -31,15 +31,19 @@ def read_stored(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(read_postings(spark, data_dir), read_links(spark, data_dir))
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_pages")
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed pages, repeats included.
+    """The raw feed pages, repeats included, for a job that parses them before any shuffle.
 
     Parsing costs far more than scanning, so a feed with too few splits to occupy half of the
     cores is spread over all of them. A larger one is parsed where it is read.
     """
-    pages = read_table(spark, data_dir, "feed_pages")
+    pages = read_pages(spark, data_dir)
     cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores, *PAGE) if 2 * pages.rdd.getNumPartitions() < cores else pages
+    return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() < cores else pages
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from jobmart.listing import bulk
+from jobmart.listing import answers
 from jobmart.operators import components, cooccurrence, ordering
 from jobmart.plans import warehouse
 from jobmart.session import build_session, configured
@@ -58,7 +58,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SLICE_BITS", 2)
     monkeypatch.setattr(cooccurrence, "BLOCK_SIZE", 3)
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 4)
-    monkeypatch.setattr(bulk, "POSITIONS_PER_BLOCK", 4)
+    monkeypatch.setattr(answers, "POSITIONS_PER_BLOCK", 4)
     monkeypatch.setattr(store, "MAX_FOLDERS", 2)
     monkeypatch.setattr(warehouse, "MAX_DEFERRED", 1)
     settings = {
