@@ -87,7 +87,7 @@ def _view(args: Arguments) -> export.View:
         search = Search(args.page, args.limit, **{name: getattr(args, name) for name in FILTERS})
     except ValueError as error:
         raise SystemExit(str(error)) from error
-    return export.View(args.as_of or date.today(), search, args.collation)
+    return export.View(args.as_of or clock.now().date(), search, args.collation)
 
 
 def _output_option(parser: Parser) -> None:

@@ -12,8 +12,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.session import configured
 from jobmart.sources.files import Location
 
+# Makes a rewrite read each bucket in one task, so that it merges the bucket's files.
+_READ_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 
 @contextmanager
 def _passing_entry(spark: SparkSession) -> Iterator[str]:
@@ -38,7 +42,7 @@ class Buckets(NamedTuple):
         """Write a new folder. Arrange the rows first, or every task writes a file per bucket."""
         spark = rows.sparkSession
         writer = rows.write.format("parquet").option("path", Location(spark, path).absolute())
-        with _passing_entry(spark) as name:
+        with _passing_entry(spark) as name, configured(spark, _READ_BY_BUCKET):
             writer.bucketBy(self.number, self.column).saveAsTable(name)
 
     def read(self, spark: SparkSession, columns: str, path: str) -> DataFrame:

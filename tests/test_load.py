@@ -121,7 +121,8 @@ def test_late_and_repeated_pages_give_the_result_of_one_load(spark, loaded, feed
 
 def test_a_failed_page_that_is_fetched_again_stops_being_an_error(spark):
     warehouse = Warehouse(spark)
-    for content, counters in [("<html>", (None, 0, 1)), ([record("A")], (1, 1, 0))]:
+    failed, fetched = ("<html>", (None, 0, 1)), ([record("A")], (1, 1, 0))
+    for content, counters in [failed, failed, fetched, fetched]:
         load.load_pages(warehouse, frame(spark, "feed_pages", [page(1, content)]), LOAD_TIME)
         assert rows_of(warehouse.read(load.METRICS).select(*COUNTERS)) == [counters]
 

@@ -90,6 +90,15 @@ def test_stored_postings_are_merged_without_a_shuffle(spark, awkward_dir, as_if_
         assert "Exchange" not in plan[: plan.index(f"SelectedBucketsCount: {buckets}")]
 
 
+def test_small_merges_do_not_pile_up_files(spark):
+    warehouse = Warehouse(spark, buckets=2)
+    for batch in range(4):
+        rows = [update(n, f"{batch}-{n}") for n in range(10)]
+        merge_updates(warehouse, frame(spark, "posting_updates", rows), LOAD_TIME)
+    postings = warehouse.tables().vacantes
+    assert postings.count() == 40 and len(postings.inputFiles()) <= 4
+
+
 def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark):
     batch = materialize(spark.range(-2, 2).withColumn("n", F.lit(0)))
     table = spark.range(5_000_000).withColumn("n", F.col("id"))

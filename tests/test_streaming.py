@@ -11,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from jobmart import catalog
 from jobmart.clock import LOAD_TIME
+from jobmart.feed import coverage
+from jobmart.feed.records import page_outcomes, validate
 from jobmart.plans import load
 from jobmart.plans.warehouse import DEFERRED, Warehouse
 from jobmart.reports.providers import with_link_counts
 from jobmart.sources.landing import stream_landed_pages
 from jobmart.sources.store import Store
-from jobmart.sources.tables import read_stored, read_table, stream_table
+from jobmart.sources.tables import read_pages, read_stored, read_table, stream_table
 from jobmart.streaming import alerts, feed, queries
 from tests import awkward
 from tests.support import (
@@ -80,13 +82,14 @@ def test_each_batch_publishes_the_result_for_all_rows_so_far(spark, tmp_path, as
         assert_same_rows(published, run_sql(str(tmp_path), SQL[name]))
 
 
-def test_the_incremental_load_equals_a_single_load(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("with_ranges", [True, False])
+def test_the_incremental_load_equals_a_single_load(spark, tmp_path, as_if_large, with_ranges):
     data_dir = str(tmp_path)
 
     def run():
         warehouse = Warehouse(spark, f"{data_dir}/warehouse", read_stored(spark, data_dir))
         pages = stream_table(spark, data_dir, "feed_pages")
-        ranges = read_table(spark, data_dir, "crawl_ranges")
+        ranges = read_table(spark, data_dir, "crawl_ranges") if with_ranges else None
         return feed.incremental_load(pages, warehouse, lambda: LOAD_TIME, ranges).catch_up()
 
     deferrals = []
@@ -98,7 +101,8 @@ def test_the_incremental_load_equals_a_single_load(spark, tmp_path, as_if_large)
     links = select(data_dir, "SELECT * FROM loaded_links", uses="loaded_links")
     assert_same_rows(warehouse.tables().prestadores, links)
     metrics = warehouse.read(load.METRICS).drop("actualizado")
-    assert_same_rows(metrics, run_sql(data_dir, SQL["load_metrics"]))
+    landed = coverage.load_metrics(page_outcomes(validate(read_pages(spark, data_dir))))
+    assert_same_rows(metrics, run_sql(data_dir, SQL["load_metrics"]) if with_ranges else landed)
     quarantine = warehouse.read(load.QUARANTINE).drop("record")
     assert_same_rows(quarantine, catalog.run("quarantine_records", spark, data_dir))
 
