@@ -7,10 +7,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart import catalog, clock
+from jobmart.feed.pages import page_inventory
 from jobmart.listing.search import DEFAULT_LIMIT, Search
 from jobmart.plans import export, inspection, load
 from jobmart.plans.warehouse import Warehouse
-from jobmart.schemas import FILTERS, Tables
+from jobmart.schemas import FILTERS, PAGE, Tables
 from jobmart.session import build_session
 from jobmart.sources import database, landing, tables
 from jobmart.sources.documents import as_documents
@@ -20,6 +21,8 @@ from jobmart.streaming.feed import incremental_load
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+_LANDING_HELP = "folder of run=<n>/page=<n>.json files"
+
 
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -28,7 +31,7 @@ def _moment(text: str) -> datetime:
 
 def _feed_options(parser: Parser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--landing", help="folder of run=<n>/page=<n>.json files")
+    source.add_argument("--landing", help=_LANDING_HELP)
     source.add_argument("--feed", help="folder that holds feed_pages.parquet")
 
 
@@ -156,6 +159,12 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     _print(export.refresh_dashboard(warehouse, pages, reports, _load_time(args), view))
 
 
+def _inventory(spark: SparkSession, args: Arguments) -> None:
+    """Print the size, readability and number of records of each landed page file."""
+    pages = landing.read_landed_pages(spark, args.landing, args.first_page, args.last_page)
+    _print(page_inventory(pages).orderBy(*PAGE))
+
+
 def _profile(spark: SparkSession, args: Arguments) -> None:
     """Publish a profile of a raw feed and print the part on its fields."""
     _print(inspection.profile_feed(_pages(spark, args), Store(spark, args.output)))
@@ -222,6 +231,11 @@ def _parser() -> Parser:
     command("publish", _publish, _table_options)
     command("obsolete", _obsolete).add_argument("location")
 
+    inventory = command("pages", _inventory)
+    inventory.add_argument("--landing", required=True, help=_LANDING_HELP)
+    inventory.add_argument("--first-page", type=int)
+    inventory.add_argument("--last-page", type=int)
+
     query = command("query", _query)
     query.add_argument("name", choices=list(catalog.named_queries()), metavar="name")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet")

@@ -101,8 +101,9 @@ def _stage(rows: DataFrame, database: Database, table: str) -> None:
 def publish(tables: Tables, database: Database) -> None:
     """Replace the database's ``vacantes`` and ``prestadores``.
 
-    Both are filled under staging names and renamed only once both are complete, so a failure
-    leaves the dashboard on the earlier pair. The tables are made anew, without indexes.
+    Both are filled under staging names and renamed only once both are complete, so a failed
+    write leaves the dashboard on the earlier pair. The swap is one transaction where the database
+    allows it; MySQL commits each of its four statements. The tables are made anew, without indexes.
     """
     spark = tables.vacantes.sparkSession
     staging = {name: f"{name}_staging" for name in Tables._fields}

@@ -47,9 +47,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def add_file(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add a file to a table, under a hidden name until it is whole."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    number = len(list(table.iterdir()))
+    pq.write_table(arrow_table(name, rows), table / ".unfinished")
+    (table / ".unfinished").rename(table / f"{number}.parquet")
 
 
 def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:

@@ -64,6 +64,12 @@ def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spa
     assert os.listdir(tmp_path) == ["other"]
 
 
+def test_a_checkpoint_lives_in_files_rather_than_on_executors(spark):
+    rows = scratch.checkpoint(spark.range(3))
+    saved_at = rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    assert saved_at.startswith(spark.sparkContext.getCheckpointDir())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_fallback(master):
     cluster = MagicMock()

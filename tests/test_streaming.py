@@ -19,7 +19,7 @@ from jobmart.reports.providers import with_link_counts
 from jobmart.sources.landing import stream_landed_pages
 from jobmart.sources.store import Store
 from jobmart.sources.tables import read_pages, read_stored, read_table, stream_table
-from jobmart.streaming import alerts, feed, queries
+from jobmart.streaming import activity, alerts, feed, queries
 from tests import awkward
 from tests.support import (
     START,
@@ -147,6 +147,20 @@ def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
     assert figures.first().updates == 2
 
 
+def test_a_polling_job_takes_files_as_they_come(spark, tmp_path):
+    store, updates = Store(spark), stream_table(spark, write_tables(tmp_path), "posting_updates")
+    query = activity.daily_activity(updates, store).start(every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            add_file(tmp_path, "posting_updates", [update(count, "a")])
+            # The first call may be answered by a poll that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert store.read(activity.DAILY_ACTIVITY).first().updates == count
+    finally:
+        query.stop()
+
+
 def test_a_store_without_its_checkpoint_is_refused(spark, tmp_path):
     for update_id in (1, 2):
         add_file(tmp_path, "posting_updates", [update(update_id, "a")])
