@@ -79,13 +79,11 @@ def experience_quantiles(postings: DataFrame) -> DataFrame:
     group, months = [SECTOR, "nivel_estudios"], "meses_experiencia_cargo"
     levels = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
     quantiles = F.percentile_approx(months, list(levels.values()), QUANTILE_ACCURACY)
-    return (
-        postings.dropna(subset=[*group, months])
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("total"),
-            *(quantiles[index].alias(name) for index, name in enumerate(levels)),
-        )
+    for name in (*group, months):
+        postings = postings.where(F.col(name).isNotNull())
+    return postings.groupBy(*group).agg(
+        F.count("*").alias("total"),
+        *(quantiles[index].alias(name) for index, name in enumerate(levels)),
     )
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from jobmart.feed.records import loadable, validate
 from jobmart.functions.text import fingerprint
+from jobmart.operators.joins import broadcast_if_small
 from jobmart.operators.latest import latest
 from jobmart.schemas import ARRIVAL, ATTRIBUTES, CODE
-from jobmart.sources.scratch import materialize
 from jobmart.updates.history import comparable_attributes
 
 
@@ -38,7 +38,7 @@ def crawl_diff(pages: DataFrame) -> DataFrame:
     own_run = F.when(~F.col("is_first"), F.col("run"))
     roles = F.stack(F.lit(2), own_run, F.lit("now"), "next_run", F.lit("then"))
     compared = (
-        versions.join(materialize(_crawl_sequence(pages)), "run")
+        versions.join(broadcast_if_small(_crawl_sequence(pages)), "run")
         .select(roles.alias("run", "role"), "page", "pos", CODE, "v")
         .dropna(subset=["run"])
     )

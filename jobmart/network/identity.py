@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.text import fold, shrink
 from jobmart.operators.components import linked_components
-from jobmart.operators.joins import lookup
-from jobmart.reports.providers import provider_pairs
+from jobmart.operators.joins import lookup, salted_lookup
 from jobmart.schemas import CODE, PROVIDER, Tables
 from jobmart.sources.scratch import checkpoint
 
@@ -19,13 +18,13 @@ def repost_clusters(tables: Tables) -> DataFrame:
     url = F.col("url_detalle_vacante")
     codes = tables.vacantes.select(CODE)
     names_one_job = (url != "") & ~url.endswith("/")
-    pages = tables.prestadores.where(names_one_job).join(codes, CODE, "left_semi")
-    reposts = linked_components(pages.select(F.col(CODE).alias("node"), shrink(url).alias("key")))
-    reposts = reposts.toDF(CODE, "cluster_code")
+    pages = tables.prestadores.where(names_one_job).select(CODE, shrink(url).alias("key"))
+    memberships = checkpoint(salted_lookup(pages, codes, [CODE], "left_semi").toDF("node", "key"))
+    reposts = linked_components(memberships).toDF(CODE, "cluster_code")
 
     sizes = reposts.groupBy("cluster_code").agg((F.count("*") + 1).alias("cluster_size"))
     originals = sizes.withColumn(CODE, F.col("cluster_code"))
-    clustered = lookup(reposts, sizes, ["cluster_code"]).unionByName(originals)
+    clustered = salted_lookup(reposts, sizes, ["cluster_code"]).unionByName(originals)
     return codes.join(clustered, CODE, "left").select(
         CODE,
         F.coalesce("cluster_code", CODE).alias("cluster_code"),
@@ -62,7 +61,7 @@ def name_clusters(links: DataFrame) -> DataFrame:
         F.min_by(PROVIDER, F.struct(-F.col("n_rows"), PROVIDER)).alias("canonical_name"),
         F.count("*").alias("group_names"),
     )
-    return lookup(grouped, groups, ["root"]).drop("node", "root")
+    return salted_lookup(grouped, groups, ["root"]).drop("node", "root")
 
 
 def merged_ranking(tables: Tables, top: int = 15) -> DataFrame:
@@ -71,7 +70,8 @@ def merged_ranking(tables: Tables, top: int = 15) -> DataFrame:
     The gap between a provider's ``total_vacantes`` and its ``jobs`` is how much it reposts.
     """
     names = name_clusters(tables.prestadores).select(PROVIDER, "canonical_name", "group_names")
-    links = lookup(provider_pairs(tables.prestadores), names, [PROVIDER]).drop(PROVIDER).distinct()
+    renamed = salted_lookup(tables.prestadores.select(CODE, PROVIDER), names, [PROVIDER])
+    links = renamed.drop(PROVIDER).distinct()
     return (
         lookup(links, repost_clusters(tables), [CODE])
         .groupBy(F.col("canonical_name").alias(PROVIDER), F.col("group_names").alias("spellings"))

@@ -9,7 +9,7 @@ An edge always points from a ``node`` to a lesser ``root``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.joins import lookup, shuffled
+from jobmart.operators.joins import lookup, salted_lookup, shuffled
 from jobmart.sources.scratch import checkpoint
 
 # A task collapses its edges in chunks of about this many, which bounds its memory.
@@ -59,7 +59,7 @@ def _collapse_partitions(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the least node that its root is linked to."""
     onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
-    moved = lookup(edges, onward, ["root"], "left")
+    moved = salted_lookup(edges, onward, ["root"], "left")
     return moved.select("node", F.coalesce("onward", "root").alias("root"))
 
 
@@ -84,6 +84,7 @@ def linked_components(memberships: DataFrame) -> DataFrame:
 
     Returns ``(node, root)``, where ``root`` is the least node of the component. Roots and
     unlinked nodes have no row. Each key links its nodes to the least of them, never in pairs.
+    ``memberships`` is read three times, so it should be cheap to compute.
     """
     shared = (
         memberships.groupBy("key")
@@ -91,8 +92,8 @@ def linked_components(memberships: DataFrame) -> DataFrame:
         .where(F.col("root") != F.col("last"))
         .drop("last")
     )
-    edges = lookup(memberships, shuffled(shared), ["key"]).where(F.col("node") != F.col("root"))
-    edges = _collapse_partitions(edges.select("node", "root"))
+    edges = salted_lookup(memberships, shuffled(shared), ["key"]).select("node", "root")
+    edges = _collapse_partitions(edges.where(F.col("node") != F.col("root")))
     for _ in range(MAX_PASSES):
         if _are_stars(edges):
             return edges

@@ -1,10 +1,17 @@
-"""Joins that tolerate hot keys. None forces a broadcast: Spark picks one by size."""
+"""Joins that tolerate hot keys and sides of unknown size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.session import fixed_partitions
+from jobmart.sources.scratch import checkpoint
+
+# A key is hot if it has one row in this many, so no more keys than this can be.
+MAX_HOT_KEYS = 50
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` that has each key once.
@@ -18,6 +25,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, from one pass with a sketch of fixed size."""
+    sketch = F.expr(f"approx_top_k(hash, {MAX_HOT_KEYS}, {8 * MAX_HOT_KEYS})")
+    leaders, total = rows.select(F.xxhash64(*keys).alias("hash")).agg(sketch, F.count("*")).first()
+    return [item for item, count in leaders if count * MAX_HOT_KEYS >= total]
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that finds the hot keys first and spreads each over all tasks.
+
+    It costs a pass over the keys of ``rows``, at once. That pays for narrow rows such as links,
+    whose repeats compress so well that adaptive execution, which measures bytes, sees no skew.
+    """
+    hot = _hot_hashes(rows, keys)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    is_hot, salts = F.xxhash64(*keys).isin(hot), fixed_partitions(rows.sparkSession)
+    # The salt depends only on the row and its partition, so a retried task deals the same way.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def narrowed_to(table: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large ``table`` whose keys occur in ``few``.
 
@@ -34,6 +68,13 @@ def absent_from(few: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(few, narrowed_to(table, few, keys).select(*keys), keys, "left_anti")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute ``table``, and mark it for a broadcast only if it measures small."""
+    table = checkpoint(table)
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+
+
 def shuffled(side: DataFrame) -> DataFrame:
     """Rule out a broadcast of either side in the join that ``side`` enters.
 

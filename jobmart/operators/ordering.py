@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobmart.operators.joins import lookup
-from jobmart.sources.scratch import checkpoint, materialize
+from jobmart.operators.joins import broadcast_if_small, lookup
+from jobmart.sources.scratch import checkpoint
 
 # A slice holds at most 2 ** SLICE_BITS rows.
 SLICE_BITS = 14
@@ -90,7 +90,7 @@ def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
 def groups_at_cuts(ordered: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The groups that open a slice. If the order starts with their keys, no others span a cut."""
     openers = ordered.where(F.col(_SEQUENCE) % 2**SLICE_BITS == 0)
-    return materialize(openers.select(*groups).distinct())
+    return broadcast_if_small(openers.select(*groups).distinct())
 
 
 def running(

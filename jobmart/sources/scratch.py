@@ -42,28 +42,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _through_parquet(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet to a scratch folder and read them back.
-
-    Unlike a checkpoint, this lets each later reader prune columns, and gives Spark a measured
-    size from which to choose between a broadcast and a shuffle.
-    """
-    return _through_parquet(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
-
-
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """As :func:`materialize`, but the table is removed when the block ends.
+    """``rows`` as a Parquet table that lasts until the block ends.
 
-    It is read back by ``spark``, so a stream's batch leaves the settings of its stream behind.
+    Unlike a checkpoint, this lets each reader prune columns, and gives Spark a real size from
+    which to choose a join. The table is read by ``spark``, so a stream's batch leaves the settings
+    of its stream behind.
     """
     folder = _new_folder(spark)
     try:
-        yield _through_parquet(spark, rows, folder.path)
+        rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     finally:
         folder.remove()

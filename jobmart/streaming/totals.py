@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.joins import lookup, narrowed_to
+from jobmart.operators.joins import lookup, narrowed_to, salted_lookup
 from jobmart.operators.latest import newer_than
-from jobmart.reports.providers import ranking
+from jobmart.reports.providers import provider_pairs, ranking
 from jobmart.schemas import CODE, PROVIDER, PROVIDER_LIST, Tables
 from jobmart.sources.scratch import staged
 from jobmart.sources.store import Draft, Store
@@ -95,12 +95,12 @@ def top_providers(updates: DataFrame, tables: Tables, store: Store, top: int = 1
 
     def step(batch: DataFrame, draft: Draft) -> None:
         updated, stored, codes = _movements(draft, batch, tables.vacantes)
-        links = tables.prestadores
+        links = tables.prestadores.select(CODE, PROVIDER)
         if codes is not None:
-            links = lookup(links, codes, [CODE], "left_semi")
-        links = lookup(links, stored, [CODE])
-        links = links.unionByName(listed_providers(updated, *_FACTS, "sign"))
-        moved = links.dropna(subset=[PROVIDER]).select(PROVIDER, CODE, *_FACTS, "sign").distinct()
+            links = salted_lookup(links, codes, [CODE], "left_semi")
+        stored_pairs = lookup(provider_pairs(links), stored, [CODE])
+        listed = listed_providers(updated, *_FACTS, "sign").dropna(subset=[PROVIDER])
+        moved = stored_pairs.unionByName(listed.select(*stored_pairs.columns).distinct())
         totals = _accumulate(draft, _PROVIDER_TOTALS, moved, [PROVIDER, "departamento"])
         draft.replace(TOP_PROVIDERS, ranking(totals.withColumnRenamed("total", "postings"), top))
 

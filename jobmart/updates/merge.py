@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.cleaning import until_null
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, salted_lookup
 from jobmart.operators.latest import latest
 from jobmart.schemas import ATTRIBUTES, CODE, PROVIDER, PROVIDER_LIST, Tables
 
@@ -54,26 +54,29 @@ def upsert_with_actions(postings: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(written.fillna("inserted", subset=["action"]))
 
 
-def replace_links(links: DataFrame, changes: DataFrame) -> DataFrame:
+def replace_links(links: DataFrame, changes: DataFrame, salted: bool = True) -> DataFrame:
     """The provider links after the changes. A null or empty list clears a posting's links."""
-    untouched = lookup(links, changes.select(CODE), [CODE], "left_anti")
+    join = salted_lookup if salted else lookup
+    untouched = join(links, changes.select(CODE), [CODE], "left_anti")
     return untouched.unionByName(listed_providers(changes))
 
 
 def apply_changes(tables: Tables, changes: DataFrame) -> Tables:
-    """Both tables after the changes."""
-    return Tables(upsert(tables.vacantes, changes), replace_links(tables.prestadores, changes))
+    """A view of both tables after the changes, which costs nothing until one is read."""
+    links = replace_links(tables.prestadores, changes, salted=False)
+    return Tables(upsert(tables.vacantes, changes), links)
 
 
 def link_changes(links: DataFrame, updates: DataFrame) -> DataFrame:
     """Per provider, the updated postings that it would gain, lose and keep in a merge."""
     changes = last_updates(updates.select(CODE, "update_id", PROVIDER_LIST))
-    old = lookup(links, changes.select(CODE), [CODE], "left_semi").withColumn("stored", F.lit(True))
-    new = listed_providers(changes).withColumn("stored", F.lit(False))
+    old = salted_lookup(links.select(CODE, PROVIDER), changes.select(CODE), [CODE], "left_semi")
+    new = listed_providers(changes).select(CODE, PROVIDER)
     was, will_be = F.col("was"), F.col("will_be")
     return (
-        old.unionByName(new)
-        .dropna(subset=[PROVIDER])
+        old.withColumn("stored", F.lit(True))
+        .unionByName(new.withColumn("stored", F.lit(False)))
+        .where(F.col(PROVIDER).isNotNull())
         .groupBy(PROVIDER, CODE)
         .agg(F.bool_or("stored").alias("was"), F.bool_or(~F.col("stored")).alias("will_be"))
         .groupBy(PROVIDER)

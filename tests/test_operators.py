@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.operators import ordering
 from jobmart.operators.components import linked_components
 from jobmart.operators.cooccurrence import cooccurrence
-from jobmart.operators.joins import grid, lookup
+from jobmart.operators.joins import grid, lookup, salted_lookup
 from jobmart.operators.latest import earliest, latest, newer_than
 from jobmart.session import configured
 from tests.support import assert_same_rows, sorted_rows
@@ -29,6 +29,17 @@ def test_a_lookup_matches_null_keys(spark):
     assert sorted_rows(lookup(rows, table, ["key"], "left")) == [(None, 1), ("", None), ("a", 2)]
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(9_000).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS key")
+    table = rows.where("id % 3 = 0").groupBy("key").count()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for how in ("inner", "left_anti", "left"):
+            joined = salted_lookup(rows, table, ["key"], how)
+            assert_same_rows(joined, lookup(rows, table, ["key"], how))
+        per_task = Counter(sorted_rows(joined.select(F.spark_partition_id(), "count")))
+    assert max(per_task.values()) < 4_500 / 2
+
+
 def test_a_grid_has_each_cell_once(spark):
     cells = grid(spark.range(5).toDF("row"), spark.range(7).toDF("column"), lanes=3)
     assert sorted_rows(cells) == list(product(range(5), range(7)))

@@ -1,6 +1,7 @@
 """The properties of the plans on which large runs depend."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 from jobmart import catalog
 from jobmart.clock import LOAD_TIME
 from jobmart.feed import profile, records
-from jobmart.operators.joins import absent_from
+from jobmart.operators import joins
+from jobmart.operators.joins import absent_from, broadcast_if_small
 from jobmart.operators.latest import newer_than
 from jobmart.plans.load import merge_updates
 from jobmart.plans.warehouse import Warehouse
 from jobmart.reports import providers
 from jobmart.schemas import Tables
 from jobmart.session import configured
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import staged
 from jobmart.sources.tables import read_stored, read_table, read_updates
 from jobmart.updates import merge
 from tests.support import (
@@ -100,11 +102,19 @@ def test_small_merges_do_not_pile_up_files(spark):
 
 
 def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark):
-    batch = materialize(spark.range(-2, 2).withColumn("n", F.lit(0)))
     table = spark.range(5_000_000).withColumn("n", F.col("id"))
-    for checked in (absent_from(batch, table, ["id"]), newer_than(batch, table, "id", ["n"])):
-        assert sorted_rows(checked) == [(-2, 0), (-1, 0)]
-        assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.* Range \(0", executed_plan(checked))
+    filtered_in_place = re.compile(r"BroadcastHashJoin .*LeftSemi.*\n.* Range \(0")
+    with staged(spark, spark.range(-2, 2).withColumn("n", F.lit(0))) as batch:
+        for checked in (absent_from(batch, table, ["id"]), newer_than(batch, table, "id", ["n"])):
+            assert sorted_rows(checked) == [(-2, 0), (-1, 0)]
+            assert filtered_in_place.search(executed_plan(checked))
+
+
+def test_a_table_is_broadcast_only_within_its_measured_limit(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    for rows, is_broadcast in [(10, True), (1_000, False)]:
+        plan = executed_plan(spark.range(5).join(broadcast_if_small(spark.range(rows)), "id"))
+        assert ("BroadcastExchange" in plan) == is_broadcast
 
 
 @pytest.fixture
@@ -131,10 +141,19 @@ def test_a_hot_code_is_split_when_links_are_replaced(spark, skewed_tables):
     changes = merge.loaded_at(merge.last_updates(updates), LOAD_TIME)
     merged = merge.apply_changes(skewed_tables, changes)
     assert "skew=true" in executed_plan(merged.prestadores)
-    assert "skew=true" in executed_plan(merge.link_changes(skewed_tables.prestadores, updates))
+    assert "_salt" in executed_plan(merge.link_changes(skewed_tables.prestadores, updates))
 
     # Counting shuffles bare codes. Repeats of one compress so well that it takes many to show.
     repeats = spark.range(3_000_000).selectExpr("string(id * 0) AS codigo_vacante")
     links = skewed_tables.prestadores.unionByName(repeats, allowMissingColumns=True)
-    merged = merge.apply_changes(skewed_tables._replace(prestadores=materialize(links)), changes)
-    assert "skew=true" in executed_plan(providers.with_link_counts(merged))
+    with staged(spark, links) as written:
+        merged = merge.apply_changes(skewed_tables._replace(prestadores=written), changes)
+        assert "skew=true" in executed_plan(providers.with_link_counts(merged))
+
+
+def test_a_hot_code_is_salted_when_links_are_rewritten(spark, skewed_tables):
+    changes = frame(spark, "posting_updates", [update(1, "1")])
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rewritten = merge.replace_links(skewed_tables.prestadores, changes)
+        per_task = Counter(rewritten.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 20_000 and max(per_task.values()) < 20_000 / 5
