@@ -33,16 +33,16 @@ def repost_clusters(tables: Tables) -> DataFrame:
 
 
 def _edit_keys(spellings: DataFrame) -> DataFrame:
-    """``(node, key)`` such that two nodes share a key exactly if they are one edit apart.
+    """``(node, key)`` such that two spellings share a key exactly if they are one edit apart.
 
     A key is a position and the text around a gap there. A spelling fits it if it has one
     character, or none, in the gap. So no candidates need comparing afterwards.
     """
-    node, gap, width = F.col("node"), F.col("gap"), F.col("width")
+    text, gap, width = F.col("spelling"), F.col("gap"), F.col("width")
     widths = spellings.withColumn("width", F.explode(F.lit([0, 1])))
-    gaps = widths.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(node) - width)))
-    around = F.concat(F.left(node, gap), F.substr(node, gap + width + 1))
-    return gaps.select(node, F.struct(gap, shrink(around).alias("around")).alias("key"))
+    gaps = widths.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
+    around = F.concat(F.left(text, gap), F.substr(text, gap + width + 1))
+    return gaps.select("node", F.struct(gap, shrink(around).alias("around")).alias("key"))
 
 
 def name_clusters(links: DataFrame) -> DataFrame:
@@ -52,16 +52,17 @@ def name_clusters(links: DataFrame) -> DataFrame:
     """
     counts = links.where(F.col(PROVIDER).isNotNull()).groupBy(PROVIDER)
     counts = counts.agg(F.count("*").alias("n_rows"))
-    folded = counts.withColumn("node", F.trim(fold(F.col(PROVIDER))))
-    names = checkpoint(folded.where(F.col("node") != ""))
+    folded = counts.withColumn("spelling", F.trim(fold(F.col(PROVIDER))))
+    spelling = F.col("spelling")
+    names = checkpoint(folded.where(spelling != "").withColumn("node", shrink(spelling)))
 
-    roots = linked_components(_edit_keys(names.select("node").distinct()))
+    roots = linked_components(_edit_keys(names.select("node", spelling).distinct()))
     grouped = lookup(names, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
     groups = grouped.groupBy("root").agg(
         F.min_by(PROVIDER, F.struct(-F.col("n_rows"), PROVIDER)).alias("canonical_name"),
         F.count("*").alias("group_names"),
     )
-    return salted_lookup(grouped, groups, ["root"]).drop("node", "root")
+    return salted_lookup(grouped, groups, ["root"]).drop("spelling", "node", "root")
 
 
 def merged_ranking(tables: Tables, top: int = 15) -> DataFrame:
