@@ -15,6 +15,7 @@ from jobmart.sources.scratch import scratch_folder
 
 URL_SETTING = "spark.jobmart.database.url"
 PROPERTY_PREFIX = "spark.jobmart.database.property."
+CONNECTIONS_SETTING = "spark.jobmart.database.connections"
 
 # An extra column of the published tables, which splits them evenly for a parallel read.
 SHARD = "lote"
@@ -37,7 +38,8 @@ class Database:
         if not url:
             return None
         keys = (key for key in spark.conf.getAll if key.startswith(PROPERTY_PREFIX))
-        return cls(url, {key.removeprefix(PROPERTY_PREFIX): spark.conf.get(key) for key in keys})
+        properties = {key.removeprefix(PROPERTY_PREFIX): spark.conf.get(key) for key in keys}
+        return cls(url, properties, int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))))
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":

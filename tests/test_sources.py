@@ -141,9 +141,11 @@ def test_the_connection_comes_from_the_settings_and_is_not_printed(spark):
     settings = {
         database.URL_SETTING: "jdbc:mysql://db.example/jobs",
         f"{database.PROPERTY_PREFIX}password": "not-a-real-password",
+        database.CONNECTIONS_SETTING: "16",
     }
     assert Database.from_settings(spark) is None
     with configured(spark, settings):
         target = Database.from_settings(spark)
-    assert target == Database("jdbc:mysql://db.example/jobs", {"password": "not-a-real-password"})
+    assert (target.url, target.connections) == ("jdbc:mysql://db.example/jobs", 16)
+    assert target.properties == {"password": "not-a-real-password"}
     assert "password" not in repr(target)
