@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.cleaning import until_null
-from jobmart.operators.joins import lookup, salted_lookup
+from jobmart.operators.joins import salted_lookup
 from jobmart.operators.latest import latest
 from jobmart.schemas import ATTRIBUTES, CODE, PROVIDER, PROVIDER_LIST, Tables
 
@@ -54,17 +54,15 @@ def upsert_with_actions(postings: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(written.fillna("inserted", subset=["action"]))
 
 
-def replace_links(links: DataFrame, changes: DataFrame, salted: bool = True) -> DataFrame:
+def replace_links(links: DataFrame, changes: DataFrame) -> DataFrame:
     """The provider links after the changes. A null or empty list clears a posting's links."""
-    join = salted_lookup if salted else lookup
-    untouched = join(links, changes.select(CODE), [CODE], "left_anti")
+    untouched = salted_lookup(links, changes.select(CODE), [CODE], "left_anti")
     return untouched.unionByName(listed_providers(changes))
 
 
 def apply_changes(tables: Tables, changes: DataFrame) -> Tables:
-    """A view of both tables after the changes, which costs nothing until one is read."""
-    links = replace_links(tables.prestadores, changes, salted=False)
-    return Tables(upsert(tables.vacantes, changes), links)
+    """Both tables after the changes."""
+    return Tables(upsert(tables.vacantes, changes), replace_links(tables.prestadores, changes))
 
 
 def link_changes(links: DataFrame, updates: DataFrame) -> DataFrame:

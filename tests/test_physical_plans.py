@@ -136,24 +136,17 @@ def test_a_hot_code_is_split_when_providers_are_ranked(skewed_tables):
     assert "skew=true" in executed_plan(providers.top_providers(skewed_tables))
 
 
-def test_a_hot_code_is_split_when_links_are_replaced(spark, skewed_tables):
-    updates = frame(spark, "posting_updates", [update(n, str(n)) for n in range(1, 100)])
-    changes = merge.loaded_at(merge.last_updates(updates), LOAD_TIME)
-    merged = merge.apply_changes(skewed_tables, changes)
-    assert "skew=true" in executed_plan(merged.prestadores)
-    assert "_salt" in executed_plan(merge.link_changes(skewed_tables.prestadores, updates))
-
-    # Counting shuffles bare codes. Repeats of one compress so well that it takes many to show.
-    repeats = spark.range(3_000_000).selectExpr("string(id * 0) AS codigo_vacante")
-    links = skewed_tables.prestadores.unionByName(repeats, allowMissingColumns=True)
-    with staged(spark, links) as written:
-        merged = merge.apply_changes(skewed_tables._replace(prestadores=written), changes)
-        assert "skew=true" in executed_plan(providers.with_link_counts(merged))
+def test_a_hot_code_is_split_in_a_lookup_of_a_fresh_aggregate(skewed_tables):
+    links = skewed_tables.prestadores
+    counts = links.groupBy("codigo_vacante").count()
+    assert "skew=true" in executed_plan(joins.lookup(links, counts, ["codigo_vacante"]))
+    assert "skew=true" not in executed_plan(links.join(counts, "codigo_vacante"))
 
 
-def test_a_hot_code_is_salted_when_links_are_rewritten(spark, skewed_tables):
-    changes = frame(spark, "posting_updates", [update(1, "1")])
+def test_a_hot_code_is_salted_when_links_are_replaced(spark, skewed_tables):
+    updates = frame(spark, "posting_updates", [update(1, "2")])
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        rewritten = merge.replace_links(skewed_tables.prestadores, changes)
-        per_task = Counter(rewritten.select(F.spark_partition_id()).collect())
-    assert per_task.total() == 20_000 and max(per_task.values()) < 20_000 / 5
+        merged = merge.apply_changes(skewed_tables, merge.loaded_at(updates, LOAD_TIME))
+        per_task = Counter(merged.prestadores.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 20_000 - 1 and max(per_task.values()) < 20_000 / 5
+    assert "_salt" in executed_plan(merge.link_changes(skewed_tables.prestadores, updates))
