@@ -1,5 +1,6 @@
 """Joins that tolerate hot keys and sides of unknown size."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from jobmart.session import fixed_partitions
 from jobmart.sources.scratch import checkpoint
 
-# A key is hot if it has one row in this many, so no more keys than this can be.
-MAX_HOT_KEYS = 50
+# The most that Spark's sketch of frequent values reports.
+MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -25,30 +26,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, from one pass with a sketch of fixed size."""
-    sketch = F.expr(f"approx_top_k(hash, {MAX_HOT_KEYS}, {8 * MAX_HOT_KEYS})")
+def _hot_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, list[int]]:
+    """The hashes of the keys with over half a task's share of the rows, by the salts they need.
+
+    It takes one pass with a sketch whose size follows the number of tasks, not of rows.
+    """
+    most = min(2 * tasks, MAX_HOT_KEYS)
+    sketch = F.expr(f"approx_top_k(hash, {most}, {max(8 * most, 256)})")
     leaders, total = rows.select(F.xxhash64(*keys).alias("hash")).agg(sketch, F.count("*")).first()
-    return [item for item, count in leaders if count * MAX_HOT_KEYS >= total]
+    hot = defaultdict(list)
+    for item, count in leaders:
+        half_shares = 2 * tasks * (count - 1) // total
+        if half_shares:
+            hot[2 << half_shares.bit_length()].append(item)
+    return hot
 
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A :func:`lookup` that finds the hot keys first and spreads each over all tasks.
+    """A :func:`lookup` that finds the hot keys first and spreads each as far as it needs.
 
     It costs a pass over the keys of ``rows``, at once. That pays for narrow rows such as links,
     whose repeats compress so well that adaptive execution, which measures bytes, sees no skew.
     """
-    hot = _hot_hashes(rows, keys)
+    hot = _hot_hashes(rows, keys, fixed_partitions(rows.sparkSession))
     if not hot:
         return lookup(rows, table, keys, how)
-    is_hot, salts = F.xxhash64(*keys).isin(hot), fixed_partitions(rows.sparkSession)
+    cases = (F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hot.items())
+    salts = F.coalesce(*cases, F.lit(1))
     # The salt depends only on the row and its partition, so a retried task deals the same way.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
