@@ -43,16 +43,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """``rows`` as a Parquet table that lasts until the block ends.
 
     Unlike a checkpoint, this lets each reader prune columns, and gives Spark a real size from
     which to choose a join. The table is read by ``spark``, so a stream's batch leaves the settings
-    of its stream behind.
+    of its stream behind. ``options`` go to the Parquet writer.
     """
     folder = _new_folder(spark)
     try:
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.options(**options).parquet(f"{folder.path}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     finally:
         folder.remove()
