@@ -1,54 +1,27 @@
-"""Turning postings into the sparse vectors that the models learn from."""
+"""The evidence that the models draw from a posting, as arrays of distinct terms."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NO_TERM = ""
 
+def _words(*columns: str) -> Column:
+    text = F.lower(F.concat_ws(" ", *columns))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
-def _with_words(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    tokenizer = RegexTokenizer(
-        inputCol="_text", outputCol=name, pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False
-    )
-    return tokenizer.transform(rows.withColumn("_text", text)).drop("_text")
 
+def _role_terms() -> Column:
+    words = _words("cargo", "titulo_vacante")
+    return F.transform(words, lambda word: F.concat(F.lit("role="), word))
 
-def _with_role_words(postings: DataFrame) -> DataFrame:
-    return _with_words(postings, F.concat_ws(" ", "cargo", "titulo_vacante"), "_role")
 
+def category_terms(columns: Sequence[str]) -> Column:
+    """The value of each of ``columns``, and every word of the role and the title."""
+    values = (F.concat_ws("=", F.lit(name), name) for name in columns)
+    return F.concat(F.array(*values), _role_terms())
 
-def with_category_terms(postings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``terms``: the value of each of ``columns``, and the role's first word.
 
-    That word names the occupation, such as operator or manager, and so the seniority.
-    """
-    values = {name: F.col(name) for name in columns} | {"occupation": F.get("_role", 0)}
-    terms = (F.concat_ws("=", F.lit(name), value) for name, value in values.items())
-    return _with_role_words(postings).withColumn("terms", F.array(*terms)).drop("_role")
-
-
-def with_word_terms(postings: DataFrame) -> DataFrame:
-    """Add ``terms``: all words, in lower case, of the role and title and of the description."""
-    description = F.coalesce("descripcion_vacante", F.lit(""))
-    worded = _with_words(_with_role_words(postings), description, "_body")
-    headline = F.transform("_role", lambda word: F.concat(F.lit("role="), word))
-    return worded.withColumn("terms", F.concat(headline, "_body")).drop("_role", "_body")
-
-
-def commonest(rows: DataFrame, value: Column, limit: int) -> list:
-    """At most ``limit`` values, the most frequent first and ties in sorted order."""
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
-
-
-def fit_vectorizer(training: DataFrame, size: int) -> CountVectorizerModel:
-    """Counts the ``size`` commonest training terms into ``features``, and ignores the others.
-
-    The vocabulary is chosen here because ``CountVectorizer.fit`` breaks ties by chance.
-    """
-    vocabulary = commonest(training, F.explode_outer("terms"), size + 1)
-    known = [term for term in vocabulary if term is not None][:size] or [_NO_TERM]
-    return CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features")
+def word_terms() -> Column:
+    """Every word, in lower case, of the role and title and of the description."""
+    return F.concat(_role_terms(), _words("descripcion_vacante"))

@@ -4,23 +4,20 @@ Each model learns from the labelled postings published before a cutoff and answe
 others, so the later labelled ones measure it on data that it has not seen. A result has the code,
 the ``actual`` label if there is one, and the ``predicted`` one, null if nothing could be learnt.
 
-The models have a fixed greatest size and are fitted from sums of whole numbers in a single pass,
-so scoring needs no shuffle and the same postings always give the same predictions.
+All three are naive Bayes, kept as a table with a row for each term and label seen together. Every
+term and label takes part, and the table is joined, never collected. Scores are sums of whole
+numbers, so the same postings always give the same predictions.
 """
 
-from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.measures import pay
-from jobmart.models.features import commonest, fit_vectorizer, with_category_terms, with_word_terms
+from jobmart.models.features import category_terms, word_terms
+from jobmart.operators.joins import lookup, salted_lookup, shuffled
 from jobmart.schemas import CODE, SECTOR
+from jobmart.sources.scratch import checkpoint
 
 TRAINING_CUTOFF = date(2026, 1, 1)
 
@@ -33,16 +30,9 @@ SALARY_EVIDENCE = (
 )
 EXPERIENCE_EVIDENCE = ("nivel_estudios", "rango_salarial", "plaza_practica")
 
-# A regression has this many terms at most; each is shrunk as by this many neutral postings.
-REGRESSION_TERMS = 256
-RIDGE_POSTINGS = 3
-# Amounts are modelled as their logarithm, in whole steps of about 1%.
-STEPS_PER_LOG_UNIT = 100
-
-# The sector model tells apart this many sectors at most, with this many words at most.
-SECTOR_CLASSES = 512
-SECTOR_WORDS = 16_384
-WORD_SMOOTHING = 0.1
+# Each term is smoothed as if this many more postings, with the overall mix of labels, had it.
+SMOOTHING_POSTINGS = 2
+STEPS_PER_LOG_UNIT = 1_000_000
 
 
 def _split(postings: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -51,90 +41,78 @@ def _split(postings: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame,
     return labelled.where(trains), labelled.where(~trains.eqNullSafe(True))
 
 
-def _answers(rest: DataFrame, predicted: Column) -> DataFrame:
-    return rest.select(CODE, "actual", predicted.alias("predicted"))
+def _steps(logarithm: Column) -> Column:
+    return F.rint(logarithm * STEPS_PER_LOG_UNIT).cast("bigint")
+
+
+def _label_scores(training: DataFrame, rest: DataFrame, terms: Column) -> DataFrame:
+    """The log ``score`` of each ``label`` that shares a term with a posting of ``rest``.
+
+    Smoothing towards the overall mix makes a term add nothing to the labels that it was never seen
+    with, which is what lets the model stay sparse.
+    """
+    label, term = F.col("actual").alias("label"), F.explode(terms).alias("term")
+    total = training.agg(F.count("*")).scalar()
+    shares = training.groupBy(label).count().select("label", (F.col("count") / total).alias("p"))
+    counts = training.select(label, term).groupBy("term", "label").count()
+    gain = _steps(F.log1p(F.col("count") / (SMOOTHING_POSTINGS * F.col("p")))).alias("gain")
+    entry = F.struct("label", _steps(F.log("p")).alias("prior"), gain)
+    model = checkpoint(
+        lookup(counts, shares, ["label"]).groupBy("term").agg(F.collect_list(entry).alias("labels"))
+    )
+    return (
+        salted_lookup(checkpoint(rest.select(CODE, term)), shuffled(model), ["term"])
+        .select(CODE, F.inline("labels"))
+        .groupBy(CODE, "label")
+        .agg((F.max("prior") + F.sum("gain")).alias("score"))
+    )
+
+
+def _answers(rest: DataFrame, predictions: DataFrame, fallback: Column) -> DataFrame:
+    predicted = F.coalesce("predicted", fallback).alias("predicted")
+    return rest.join(predictions, CODE, "left").select(CODE, "actual", predicted)
 
 
-def _log_step(amount: Column) -> Column:
-    return F.rint(F.log1p(F.least(amount, F.lit(1e18))) * STEPS_PER_LOG_UNIT)
+def _classify(postings: DataFrame, label: Column, terms: Column, cutoff: date) -> DataFrame:
+    """The likeliest label, which without any known term is the commonest. Ties go by spelling."""
 
+    def likeliest(score: str) -> Column:
+        return F.min_by("label", F.struct(-F.col(score), "label")).alias("predicted")
 
-def _regress(
-    training: DataFrame, rest: DataFrame, evidence: Sequence[str], amount: Column, size: int
-) -> DataFrame:
-    """``rest`` with a ``prediction`` of the amount's log step, learnt from ``size`` postings."""
-    examples = with_category_terms(training, evidence).withColumn("label", _log_step(amount))
-    vectorizer = fit_vectorizer(examples, REGRESSION_TERMS)
-    ridge = LinearRegression(solver="normal", standardization=False, regParam=RIDGE_POSTINGS / size)
-    model = ridge.fit(vectorizer.transform(examples).select("label", "features"))
-    return model.transform(vectorizer.transform(with_category_terms(rest, evidence)))
+    training, rest = _split(postings, label, cutoff)
+    best = _label_scores(training, rest, terms).groupBy(CODE).agg(likeliest("score"))
+    commonest = training.groupBy(F.col("actual").alias("label")).count().agg(likeliest("count"))
+    return _answers(rest, best, commonest.scalar())
 
 
 def predict_salary_band(postings: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Estimate salary bands from the occupation, education, sector, place and terms.
+    """Estimate the salary label from the role, title, education, sector, place and terms."""
+    label = F.col("rango_salarial")
+    stated = F.when(label.contains("$"), F.trim(label))
+    return _classify(postings, stated, category_terms(SALARY_EVIDENCE), cutoff)
 
-    Bands are ordered, so the pay is regressed and the band nearest to it is the answer. Labels
-    with the same pay are one band, shown in its commonest spelling.
-    """
-    label, actual = F.col("rango_salarial"), F.col("actual")
-    training, rest = _split(postings, F.when(label.contains("$"), F.trim(label)), cutoff)
-
-    # One row per log step, of which there are a few thousand at most. The null step comes first.
-    bands = (
-        training.groupBy(actual)
-        .agg(F.count("*").alias("size"))
-        .withColumn("pay", pay(actual))
-        .groupBy(F.when(F.col("pay").isNotNull(), _log_step(F.col("pay"))).alias("step"))
-        .agg(
-            F.min_by(actual, F.struct(-F.col("size"), actual)).alias("label"),
-            F.sum("size").alias("size"),
-        )
-        .collect()
-    )
-    priced = sorted(band for band in bands if band.step is not None)
-    if len(priced) < 2:
-        only = max(bands, key=lambda band: (band.size, band.label)).label if bands else None
-        return _answers(rest, F.lit(only).cast("string"))
-
-    size = sum(band.size for band in priced)
-    examples = training.where(pay(actual).isNotNull())
-    estimated = _regress(examples, rest, SALARY_EVIDENCE, pay(actual), size)
-    borders = [(low.step + high.step) / 2 for low, high in pairwise(priced)]
-    nearest = Bucketizer(
-        splits=[float("-inf"), *borders, float("inf")], inputCol="prediction", outputCol="band"
-    )
-    labels = F.lit([band.label for band in priced])
-    return _answers(nearest.transform(estimated), labels[F.col("band").cast("int")])
+
+def predict_sector(postings: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """Estimate the sector from the whole title, role and description."""
+    return _classify(postings, F.nullif(SECTOR, F.lit("")), word_terms(), cutoff)
 
 
 def predict_experience(postings: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Estimate the months of experience asked for, from the occupation, education and pay.
+    """Estimate the months of experience asked for, from the role, title, education and pay.
 
-    Negative months are no label. Regressing the logarithm aims at the typical value rather than
-    at a mean that a few very long requirements would pull up.
+    Negative months are no label. The answer is the median of the months by their likelihood, which
+    keeps the absolute error least.
     """
     months = F.col("meses_experiencia_cargo")
     training, rest = _split(postings, F.when(months >= 0, months), cutoff)
-    size = training.count()
-    if size == 0:
-        return _answers(rest, F.lit(None).cast("double"))
-    estimated = _regress(training, rest, EXPERIENCE_EVIDENCE, F.col("actual"), size)
-    step = F.greatest("prediction", F.lit(0.0))
-    return _answers(estimated, F.expm1(step / STEPS_PER_LOG_UNIT))
-
-
-def predict_sector(postings: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Estimate the sector from the whole title, role and description, with naive Bayes."""
-    training, rest = _split(postings, F.nullif(SECTOR, F.lit("")), cutoff)
-    sectors = commonest(training, F.col("actual"), SECTOR_CLASSES)
-    if len(sectors) < 2:
-        return _answers(rest, F.lit(sectors[0] if sectors else None).cast("string"))
-
-    labels = F.lit(sectors)
-    indexed = training.withColumn("label", F.array_position(labels, F.col("actual")) - 1)
-    examples = with_word_terms(indexed.where(F.col("label") >= 0))
-    vectorizer = fit_vectorizer(examples, SECTOR_WORDS)
-    bayes = NaiveBayes(smoothing=WORD_SMOOTHING, probabilityCol="", rawPredictionCol="")
-    model = bayes.fit(vectorizer.transform(examples).select("label", "features"))
-    scored = model.transform(vectorizer.transform(with_word_terms(rest)))
-    return _answers(scored, labels[F.col("prediction").cast("int")])
+    scores = _label_scores(training, rest, category_terms(EXPERIENCE_EVIDENCE))
+    posting = Window.partitionBy(CODE)
+    weight = _steps(F.exp((F.col("score") - F.max("score").over(posting)) / STEPS_PER_LOG_UNIT))
+    so_far, total = (F.sum("weight").over(rows) for rows in (posting.orderBy("label"), posting))
+    medians = (
+        scores.withColumn("weight", weight)
+        .select(CODE, F.when(2 * so_far >= total, F.col("label")).alias("upper_half"))
+        .groupBy(CODE)
+        .agg(F.min("upper_half").cast("double").alias("predicted"))
+    )
+    return _answers(rest, medians, training.agg(F.median("actual")).scalar())

@@ -1,18 +1,17 @@
 """Grouping towns into kinds of labour market by their mix of sectors."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jobmart.models.features import commonest
 from jobmart.operators.joins import lookup
+from jobmart.operators.ordering import numbered
 from jobmart.reports.geography import TOWN
 from jobmart.schemas import SECTOR
 from jobmart.sources.scratch import checkpoint
 
-# K-means sees the shares of this many sectors at most. Distances are then measured over all.
-MAX_DIMENSIONS = 1024
 MAX_ITERATIONS = 100
 SEED = 7
 
@@ -26,18 +25,21 @@ def _sector_shares(postings: DataFrame, min_postings: int) -> DataFrame:
     return sized.withColumn("share", F.col("count") / F.col("postings")).drop("count")
 
 
-def _assign(shares: DataFrame, sectors: list[str], clusters: int) -> DataFrame:
-    mixes = (
-        shares.groupBy(*TOWN)
-        .agg(F.collect_list(F.when(F.col(SECTOR).isin(sectors), F.struct(SECTOR, "share"))))
-        .toDF(*TOWN, "mix")
-        .withColumn("mix", F.map_from_entries("mix"))
-    )
-    vector = F.transform(F.lit(sectors), lambda name: F.zeroifnull(F.try_element_at("mix", name)))
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """A vector from ordered ``(index, share)`` entries. JSON builds one without leaving the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": entries["index"]}
+    fields = [part.alias(name) for name, part in (parts | {"values": entries["share"]}).items()]
+    text = F.to_json(F.struct(F.struct(*fields).alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _assign(shares: DataFrame, clusters: int) -> DataFrame:
+    sectors = checkpoint(numbered(shares.select(SECTOR).distinct(), SECTOR))
+    entry = F.struct((F.col("position") - 1).alias("index"), "share")
+    vector = _sparse_vector(sectors.count(), F.sort_array(F.collect_list(entry)))
+    mixes = lookup(shares, sectors, [SECTOR]).groupBy(*TOWN).agg(vector.alias("features"))
     # A fixed row order makes the seeded start, and so the clusters, repeatable.
-    profiles = checkpoint(
-        mixes.select(*TOWN, array_to_vector(vector).alias("features")).sortWithinPartitions(*TOWN)
-    )
+    profiles = checkpoint(mixes.sortWithinPartitions(*TOWN))
     # The block solver fails when there are fewer distinct profiles than clusters.
     kmeans = KMeans(
         k=clusters, maxIter=MAX_ITERATIONS, seed=SEED, solver="row", predictionCol="cluster"
@@ -51,11 +53,10 @@ def cluster_towns(postings: DataFrame, clusters: int = 6, min_postings: int = 10
     Towns with fewer than ``min_postings`` are left out, since their mix is mostly chance.
     """
     shares = checkpoint(_sector_shares(postings, min_postings))
-    sectors = commonest(shares, F.col(SECTOR), MAX_DIMENSIONS)
-    if sectors:
-        towns = _assign(shares, sectors, clusters)
-    else:
+    if shares.isEmpty():
         towns = shares.select(*TOWN, F.lit(0).alias("cluster"))
+    else:
+        towns = _assign(shares, clusters)
 
     members = lookup(shares, towns, TOWN)
     centre, share = F.col("centre"), F.col("share")

@@ -91,6 +91,55 @@ def test_the_sector_model_reads_to_the_end_of_a_text_in_any_case(spark):
     assert rows_of(predicted) == [("new", None, "Minería")]
 
 
+def held_out_pairs(spark, name, examples, copies=3):
+    """``(actual, predicted)`` for each example, after training on earlier copies of all."""
+    days = [EARLY] * copies + [imputation.TRAINING_CUTOFF]
+    rows = [
+        posting(f"{n}-{copy}", fecha_publicacion=day, **values)
+        for n, values in enumerate(examples)
+        for copy, day in enumerate(days)
+    ]
+    predicted = getattr(imputation, name)(frame(spark, "vacantes", rows))
+    return rows_of(predicted.select("actual", "predicted"))
+
+
+@pytest.mark.parametrize(
+    "name, examples",
+    [
+        (
+            "predict_sector",
+            [{"sector_economico": f"s{n}", "descripcion_vacante": f"w{n}"} for n in range(2_500)],
+        ),
+        (
+            "predict_salary_band",
+            [
+                {"rango_salarial": label, "nivel_estudios": label[::-1]}
+                for label in ("Menos de $1.200.000", "Más de $1.200.000", "$ 5.000.000", "$")
+            ],
+        ),
+        (
+            "predict_experience",
+            [{"meses_experiencia_cargo": n % 60, "cargo": f"jefe de o{n}"} for n in range(3_000)],
+        ),
+    ],
+    ids=["many sectors", "labels of equal or no pay", "many occupations"],
+)
+def test_every_label_and_every_word_is_learnt(spark, name, examples):
+    pairs = held_out_pairs(spark, name, examples)
+    assert len(pairs) == len(examples) and all(actual == guess for actual, guess in pairs)
+
+
+def test_towns_are_told_apart_by_their_rarest_sectors(spark):
+    rows = [
+        posting("", departamento="d", municipio=str(town), sector_economico=sector)
+        for town in range(12)
+        for sector in [*map(str, range(1_100)), *[f"own {town % 6}"] * 200]
+    ]
+    towns = markets.cluster_towns(frame(spark, "vacantes", rows)).collect()
+    assert len({town.cluster for town in towns}) == 6
+    assert sum(town.distance for town in towns) == pytest.approx(0, abs=1e-9)
+
+
 FORECAST_ROWS = """
     WITH departments AS (
         SELECT departamento,
