@@ -9,6 +9,9 @@ from jobmart.operators.joins import lookup, salted_lookup
 from jobmart.schemas import CODE, PROVIDER, Tables
 from jobmart.sources.scratch import checkpoint
 
+# From this length on, edit keys come from running digests instead of copies of the name.
+LONG_NAME = 128
+
 
 def repost_clusters(tables: Tables) -> DataFrame:
     """Group the postings that point to the same provider page, directly or through others.
@@ -32,6 +35,33 @@ def repost_clusters(tables: Tables) -> DataFrame:
     )
 
 
+def _long_edit_keys(spellings: DataFrame) -> DataFrame:
+    """``(node, gap, around)`` in time linear in a name, from digests of all its starts and ends."""
+
+    def keys(batches):
+        import hashlib
+
+        import pyarrow as pa
+
+        def running_digests(text: str) -> list[str]:
+            digest = hashlib.blake2b(digest_size=16)
+            digests = [digest.hexdigest()]
+            for letter in text:
+                digest.update(letter.encode())
+                digests.append(digest.hexdigest())
+            return digests
+
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            starts = running_digests(row["spelling"])
+            ends = running_digests(row["spelling"][::-1])[::-1]
+            for width in (0, 1):
+                around = [start + end for start, end in zip(starts, ends[width:])]
+                nodes, gaps = [row["node"]] * len(around), pa.array(range(len(around)), pa.int32())
+                yield pa.record_batch({"node": nodes, "gap": gaps, "around": around})
+
+    return spellings.mapInArrow(keys, "node string, gap int, around string")
+
+
 def _edit_keys(spellings: DataFrame) -> DataFrame:
     """``(node, key)`` such that two spellings share a key exactly if they are one edit apart.
 
@@ -39,10 +69,14 @@ def _edit_keys(spellings: DataFrame) -> DataFrame:
     character, or none, in the gap. So no candidates need comparing afterwards.
     """
     text, gap, width = F.col("spelling"), F.col("gap"), F.col("width")
-    widths = spellings.withColumn("width", F.explode(F.lit([0, 1])))
+    # A name of exactly the limit gets both kinds of key, since it has neighbours on both sides.
+    short = spellings.where(F.length(text) <= LONG_NAME)
+    long = spellings.where(F.length(text) >= LONG_NAME)
+    widths = short.withColumn("width", F.explode(F.lit([0, 1])))
     gaps = widths.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
     around = F.concat(F.left(text, gap), F.substr(text, gap + width + 1))
-    return gaps.select("node", F.struct(gap, shrink(around).alias("around")).alias("key"))
+    keys = gaps.select("node", gap, shrink(around).alias("around")).union(_long_edit_keys(long))
+    return keys.select("node", F.struct(gap, "around").alias("key"))
 
 
 def name_clusters(links: DataFrame) -> DataFrame:
