@@ -9,7 +9,7 @@ from jobmart.listing.bulk import filter_values, with_searches
 from jobmart.operators.joins import absent_from, narrowed_to
 from jobmart.operators.latest import earliest
 from jobmart.schemas import CODE, FILTERS
-from jobmart.sources.scratch import staged
+from jobmart.sources.scratch import checkpoint, staged
 from jobmart.sources.store import Draft, Store
 from jobmart.streaming.batches import StreamJob, with_earlier
 
@@ -92,7 +92,7 @@ def search_alerts(
     Counts are kept for every search that the postings match, asked for or not, and only these
     totals are joined to the requests. A popular search is therefore never a hot join key.
     """
-    searches = requests.select(filter_values().alias("search")).distinct()
+    searches = checkpoint(requests.select(filter_values().alias("search")).distinct())
 
     def step(batch: DataFrame, draft: Draft) -> None:
         totals = _count_matches(draft, _record_labels(draft, batch, postings))
