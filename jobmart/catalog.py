@@ -13,6 +13,8 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.schemas import Tables
+
 AREAS = (
     "plans",
     "feed",
@@ -39,8 +41,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run(name: str, spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run a named query. If it writes tables of its own, it keeps them in ``output``."""
+def run(
+    name: str, spark: SparkSession, data_dir: str | Tables, output: str | None = None
+) -> DataFrame:
+    """Run a named query on a folder or on stored tables. It keeps what it writes in ``output``."""
     query = named_queries()[name]
     if "output" in inspect.signature(query).parameters:
         return query(spark, data_dir, output=output)

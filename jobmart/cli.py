@@ -1,15 +1,15 @@
 """Load a job-postings feed into a warehouse, and report on it."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart import catalog, clock
-from jobmart.feed.pages import page_inventory
 from jobmart.listing.search import DEFAULT_LIMIT, Search
-from jobmart.plans import export, inspection, load
+from jobmart.plans import archive, database_jobs, export, inspection, load
 from jobmart.plans.warehouse import Warehouse
 from jobmart.schemas import FILTERS, PAGE, Tables
 from jobmart.session import build_session
@@ -37,8 +37,8 @@ def _feed_options(parser: Parser) -> None:
 
 def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.landing:
-        return landing.read_landed_pages(spark, args.landing)
-    return tables.read_feed(spark, args.feed)
+        return landing.pages_to_load(spark, args.landing)
+    return tables.read_pages(spark, args.feed)
 
 
 def _warehouse_options(parser: Parser) -> None:
@@ -65,11 +65,21 @@ def _table_options(parser: Parser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--warehouse", help="a warehouse that a load has filled")
     source.add_argument("--tables", help="folder with vacantes.parquet and prestadores.parquet")
+    source.add_argument("--database", action="store_true", help="the one in the Spark settings")
+
+
+def _database(spark: SparkSession) -> database.Database:
+    named = database.Database.from_settings(spark)
+    if named is None:
+        raise SystemExit(f"set {database.URL_SETTING} to the database's JDBC URL")
+    return named
 
 
 def _tables(spark: SparkSession, args: Arguments) -> Tables:
     if args.tables:
         return tables.read_stored(spark, args.tables)
+    if args.database:
+        return database.read_tables(spark, _database(spark))
     warehouse = Warehouse(spark, args.warehouse)
     if "vacantes" not in warehouse.snapshot():
         raise SystemExit(f"nothing has been loaded into {args.warehouse}")
@@ -109,6 +119,16 @@ def _print_folders(store: Store, names: Sequence[str]) -> None:
         print(name, *snapshot.folders(name))
 
 
+def _deliver(name: str, result: DataFrame, output: str | None) -> None:
+    """Print a result, or with ``output`` have the executors write it and print where."""
+    if output is None:
+        _print(result)
+        return
+    results = Store(result.sparkSession, f"{output}/results")
+    results.publish(name, result)
+    _print_folders(results, [name])
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Validate a feed, merge it into the warehouse and print each crawl's counters."""
     warehouse = _warehouse(spark, args)
@@ -161,8 +181,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _inventory(spark: SparkSession, args: Arguments) -> None:
     """Print the size, readability and number of records of each landed page file."""
-    pages = landing.read_landed_pages(spark, args.landing, args.first_page, args.last_page)
-    _print(page_inventory(pages).orderBy(*PAGE))
+    files = landing.inventory(spark, args.landing, args.first_page, args.last_page)
+    _deliver("pages", files.orderBy(*PAGE), args.output)
 
 
 def _profile(spark: SparkSession, args: Arguments) -> None:
@@ -171,22 +191,36 @@ def _profile(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Copy both tables to the database that the Spark settings name."""
-    target = database.Database.from_settings(spark)
-    if target is None:
-        raise SystemExit(f"set {database.URL_SETTING} to the database's JDBC URL")
-    database.publish(_tables(spark, args), target)
+    """Bring the database that the Spark settings name up to date with both tables."""
+    database.publish(_tables(spark, args), _database(spark))
+
+
+def _load_database(spark: SparkSession, args: Arguments) -> None:
+    """Merge a feed into the database that the Spark settings name, and print the counters."""
+    store = Store(spark, args.output)
+    database_jobs.load_pages(_database(spark), _pages(spark, args), store, _load_time(args))
+    _print(store.read(load.METRICS).orderBy("run"))
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Recover rejected records by correcting their flags, and print how many of them load."""
+    fates = load.replay_quarantine(_warehouse(spark, args), args.corrections, _load_time(args))
+    _print(fates.groupBy("status", "applied").count().orderBy("status", "applied"))
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Move expired postings and their links from the warehouse to an archive."""
+    as_of = args.as_of or clock.now().date()
+    archive.archive_expired(_warehouse(spark, args), Warehouse(spark, args.archive), as_of)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a folder of tables, and print or publish its result."""
-    result = catalog.run(args.name, spark, args.tables, args.output)
-    if args.output is None:
-        _print(result)
-        return
-    results = Store(spark, f"{args.output}/results")
-    results.publish(args.name, result)
-    _print_folders(results, [args.name])
+    """Run a named query on a folder, warehouse or database, and print or publish its result."""
+    try:
+        result = catalog.run(args.name, spark, args.tables or _tables(spark, args), args.output)
+    except LookupError as error:
+        raise SystemExit(str(error)) from error
+    _deliver(args.name, result, args.output)
 
 
 def _obsolete(spark: SparkSession, args: Arguments) -> None:
@@ -235,10 +269,20 @@ def _parser() -> Parser:
     inventory.add_argument("--landing", required=True, help=_LANDING_HELP)
     inventory.add_argument("--first-page", type=int)
     inventory.add_argument("--last-page", type=int)
+    inventory.add_argument("--output", help="write the result here instead of printing it")
+
+    into = command("load-database", _load_database, _feed_options, _output_option)
+    into.add_argument("--load-time", type=_moment, help="ISO time, taken as UTC; default now")
+
+    replay = command("replay", _replay, _warehouse_options)
+    replay.add_argument("--corrections", required=True, type=json.loads, help='such as {"SI": 1}')
+
+    archiving = command("archive", _archive, _warehouse_options)
+    archiving.add_argument("--archive", required=True, help="where the expired rows are kept")
+    archiving.add_argument("--as-of", type=date.fromisoformat, help="first live day; default today")
 
-    query = command("query", _query)
+    query = command("query", _query, _table_options)
     query.add_argument("name", choices=list(catalog.named_queries()), metavar="name")
-    query.add_argument("--tables", required=True, help="folder of <table>.parquet")
     query.add_argument("--output", help="where the query keeps its tables and its result")
     return parser
 

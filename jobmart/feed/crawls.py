@@ -10,7 +10,7 @@ from jobmart.feed.records import loadable, validate
 from jobmart.functions.text import fingerprint
 from jobmart.operators.joins import broadcast_if_small
 from jobmart.operators.latest import latest
-from jobmart.schemas import ARRIVAL, ATTRIBUTES, CODE
+from jobmart.schemas import ARRIVAL, ATTRIBUTES, CODE, SECTOR
 from jobmart.updates.history import comparable_attributes
 
 
@@ -24,6 +24,7 @@ def _crawl_sequence(pages: DataFrame) -> DataFrame:
             "run",
             F.lead("run").over(crawls).alias("next_run"),
             F.lag("run").over(crawls).isNull().alias("is_first"),
+            F.row_number().over(crawls).alias("crawl"),
         )
     )
 
@@ -78,3 +79,32 @@ def reconcile(pages: DataFrame, postings: DataFrame) -> DataFrame:
         .dropna(how="all", subset=["offered", "stored"])
         .select(CODE, state.alias("state"), F.col("run").alias("last_run"))
     )
+
+
+def lifetimes(pages: DataFrame) -> DataFrame:
+    """Per sector, the Kaplan-Meier share of postings that stay on offer beyond each lifetime.
+
+    A lifetime counts crawls from the first sighting to the last. A posting in the newest crawl has
+    not ended, and one in the first is left out, since its start is unknown.
+    """
+    lives = (
+        loadable(validate(pages))
+        .join(broadcast_if_small(_crawl_sequence(pages)), "run")
+        .groupBy(CODE)
+        .agg(
+            F.max_by(SECTOR, F.struct(*ARRIVAL)).alias(SECTOR),
+            (F.max("crawl") - F.min("crawl") + 1).alias("lifetime"),
+            F.bool_and(F.col("next_run").isNotNull()).alias("has_ended"),
+            F.bool_or("is_first").alias("is_older"),
+        )
+    )
+    counts = lives.where(~F.col("is_older")).groupBy(SECTOR, "lifetime")
+    timeline = Window.partitionBy(SECTOR).orderBy("lifetime")
+    longer = F.sum("codes").over(timeline.rowsBetween(1, Window.unboundedFollowing))
+    ended = F.col("ended")
+    return (
+        counts.agg(F.count("*").alias("codes"), F.count_if("has_ended").alias("ended"))
+        .select(SECTOR, "lifetime", (ended + F.zeroifnull(longer)).alias("at_risk"), ended)
+        .where(ended > 0)
+        .withColumn("survival", F.product(1 - ended / F.col("at_risk")).over(timeline))
+    )

@@ -16,15 +16,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.json_values import JsonValue
+from jobmart.operators.joins import broadcast_if_small, lookup
 from jobmart.schemas import ARRIVAL, PAGE
 
-_END_MARK = "end of page"
 _RESULTS = "$[0].resultados"
 
+# A number of 39 digits or more, or with an exponent from 300 on, which a variant would round.
+_HUGE_NUMBER = (
+    r"-?[1-9](?:[0-9]{38,}+(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+    r"|[0-9]*+(?:\.[0-9]++)?+[eE]\+?(?:[1-9][0-9]{3,}+|[3-9][0-9]{2}))(?=\s*+[,\]}])"
+)
+_HINT_OF_HUGE_NUMBER = r"[0-9](?:[0-9]{38}|[eE]\+?[0-9]{3})"
+_OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_HUGE_NUMBER})[-0-9][-+.eE0-9]*+'
+
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page. Each task drops its own repeats before the shuffle."""
-    return pages.dropDuplicates(list(PAGE))
+    """One row per page. The key columns show which pages repeat, and only those are shuffled."""
+    copies = pages.groupBy(*PAGE).count()
+    repeated = broadcast_if_small(copies.where(F.col("count") > 1).select(*PAGE))
+    single = lookup(pages, repeated, PAGE, "left_anti")
+    return single.unionByName(lookup(pages, repeated, PAGE, "left_semi").dropDuplicates(list(PAGE)))
+
+
+def _with_huge_numbers_quoted(body: Column) -> Column:
+    """``body`` with such numbers as strings, so that they keep every digit."""
+    quoted = F.regexp_replace(body, rf"\G((?:{_OTHER_TOKEN})*+)({_HUGE_NUMBER})", '$1"$2"')
+    return F.when(body.rlike(_HINT_OF_HUGE_NUMBER), quoted).otherwise(body)
 
 
 def _with_elements(pages: DataFrame, element_type: str) -> DataFrame:
@@ -33,9 +50,11 @@ def _with_elements(pages: DataFrame, element_type: str) -> DataFrame:
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     # The parser stops after the first value. Only a body that is one value and nothing more
-    # leaves the mark in second place.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK
+    # leaves the mark in second place, and no body can spell out its own hash to forge that.
+    mark = F.xxhash64("body")
+    body = _with_huge_numbers_quoted(F.col("body"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")))
+    is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == mark
     is_object = F.try_variant_get("_parsed", "$[0]", "struct<>").isNotNull()
     has_no_results = is_object & F.try_variant_get("_parsed", _RESULTS, "variant").isNull()
     elements = F.coalesce(

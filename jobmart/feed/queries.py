@@ -11,7 +11,7 @@ from jobmart.feed.pages import describe_pages, distinct_pages
 from jobmart.schemas import PROVIDER_LIST
 from jobmart.sources.scratch import checkpoint
 from jobmart.sources.store import Store
-from jobmart.sources.tables import read_feed, read_pages, read_postings, read_table
+from jobmart.sources.tables import read_pages, read_postings, read_table
 
 
 def unnest_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,22 +26,22 @@ def sample_pages(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 def require_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that carry a code, which are the only ones that the load considers."""
-    return records.keyed(read_feed(spark, data_dir))
+    return records.keyed(read_pages(spark, data_dir))
 
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publication and expiry date of every record; null for whatever is not a date."""
-    return records.dates(read_feed(spark, data_dir))
+    return records.dates(read_pages(spark, data_dir))
 
 
 def repair_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector of every record, as sent and with its broken encoding repaired."""
-    return records.sectors(read_feed(spark, data_dir))
+    return records.sectors(read_pages(spark, data_dir))
 
 
 def coerce_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags and measures of every record as integers, and whether all of them converted."""
-    return records.integers(read_feed(spark, data_dir))
+    return records.integers(read_pages(spark, data_dir))
 
 
 def project_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,32 +52,32 @@ def project_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider that a loadable record names."""
-    return records.provider_entries(records.validate(read_feed(spark, data_dir)))
+    return records.provider_entries(records.validate(read_pages(spark, data_dir)))
 
 
 def quarantine_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the skipped, rejected and partial records to a table, and list them with reasons."""
-    faulty = records.quarantine(records.validate(read_feed(spark, data_dir)))
+    faulty = records.quarantine(records.validate(read_pages(spark, data_dir)))
     return Store(spark, output).publish("quarantine", faulty).drop("record")
 
 
 def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested pages that never landed or cannot be read, to be fetched again."""
     ranges = read_table(spark, data_dir, "crawl_ranges")
-    return coverage.failed_pages(ranges, describe_pages(read_feed(spark, data_dir)))
+    return coverage.failed_pages(ranges, describe_pages(read_pages(spark, data_dir)))
 
 
 def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed pages as the fewest ranges, ready to hand back to the crawler."""
     ranges = read_table(spark, data_dir, "crawl_ranges")
-    return coverage.refetch_ranges(ranges, describe_pages(read_feed(spark, data_dir)))
+    return coverage.refetch_ranges(ranges, describe_pages(read_pages(spark, data_dir)))
 
 
 def load_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Write and return each crawl's counters: pages read and failed, records by outcome."""
-    outcomes = checkpoint(records.page_outcomes(records.validate(read_feed(spark, data_dir))))
+    outcomes = checkpoint(records.page_outcomes(records.validate(read_pages(spark, data_dir))))
     metrics = coverage.load_metrics(outcomes, read_table(spark, data_dir, "crawl_ranges"))
     stamped = metrics.withColumn("actualizado", F.lit(load_time))
     return Store(spark, output).publish("load_metrics", stamped).drop("actualizado")
@@ -95,26 +95,31 @@ def profile_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each raw field is null, empty, zero or false, most often first."""
-    tally = checkpoint(profile.tally_fields(read_feed(spark, data_dir), categorical=()))
+    tally = checkpoint(profile.tally_fields(read_pages(spark, data_dir), categorical=()))
     return profile.missing_values(tally)
 
 
 def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw values of the feed's categorical fields."""
-    return profile.categories(checkpoint(profile.category_values(read_feed(spark, data_dir))))
+    return profile.categories(checkpoint(profile.category_values(read_pages(spark, data_dir))))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that each crawl sent, marking the new ones and the ignored ones."""
-    tally = checkpoint(profile.tally_fields(read_feed(spark, data_dir), categorical=()))
+    tally = checkpoint(profile.tally_fields(read_pages(spark, data_dir), categorical=()))
     return profile.schema_drift(tally)
 
 
 def crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that appeared, disappeared or changed from each crawl to the next."""
-    return crawls.crawl_diff(read_feed(spark, data_dir))
+    return crawls.crawl_diff(read_pages(spark, data_dir))
 
 
 def reconcile_latest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored postings the newest crawl confirms, changes, adds to or no longer offers."""
-    return crawls.reconcile(read_feed(spark, data_dir), read_postings(spark, data_dir))
+    return crawls.reconcile(read_pages(spark, data_dir), read_postings(spark, data_dir))
+
+
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many crawls the postings of each sector stay on offer, as survival curves."""
+    return crawls.lifetimes(read_pages(spark, data_dir))

@@ -7,12 +7,13 @@ status    when                                                effect on the tabl
 ========  ==================================================  ==================================
 skipped   it has no code                                      none
 rejected  it is no object, or a value cannot be stored        none
-partial   its provider list is not an array of objects        loaded, with the leading providers
+partial   its providers are not a list of objects, nor empty  loaded, with the leading providers
 ok        otherwise; a bad date only becomes null             loaded
 ========  ==================================================  ==================================
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,8 +93,8 @@ def _integer_fault(converted: Callable[[str], Column]) -> Column:
 
 def _list_is_broken() -> Column:
     holds_non_object = F.exists("_providers", lambda provider: provider.isNull())
-    was_sent = F.try_variant_get("record", _PROVIDER_PATH, "variant").isNotNull()
-    return F.coalesce(holds_non_object, was_sent)
+    sent = F.to_json(F.try_variant_get("record", _PROVIDER_PATH, "variant"))
+    return F.coalesce(holds_non_object, ~sent.isin('""', "{}"), F.lit(False))
 
 
 @cache
@@ -136,9 +137,29 @@ def validate(pages: DataFrame) -> DataFrame:
     records keeps one row with a null ``pos``, so that pages can be counted from the result too.
     Repeated pages give repeated rows.
     """
+    return _validated(page_entries(pages))
+
+
+def revalidate(faulty: DataFrame, corrections: Mapping[str, int]) -> DataFrame:
+    """As :func:`validate` for quarantined records, once flags that are such strings are mended."""
+    mended = F.from_json(F.lit(json.dumps(dict(corrections))), "map<string,int>")
+
+    def corrected(name: Column, value: Column) -> Column:
+        is_flag = name.isin([flag.upper() for flag in FLAGS])
+        replacement = F.when(is_flag, F.try_element_at(mended, JsonValue(value).string))
+        return F.coalesce(replacement.cast("variant"), value, F.parse_json(F.lit("null")))
+
+    raw = F.parse_json("record")
+    fields = F.transform_values(F.try_variant_get(raw, "$", "map<string,variant>"), corrected)
+    record = F.coalesce(F.to_variant_object(fields), raw).alias("record")
+    entries = faulty.select(*ARRIVAL, F.inline(F.array(F.struct(record))))
+    return _validated(entries.withColumns({"landed": F.lit(True), "readable": F.lit(True)}))
+
+
+def _validated(entries: DataFrame) -> DataFrame:
     layout = ",".join(f"{name.upper()}:string" for name in PROVIDER_COLUMNS)
     providers = F.try_variant_get("record", _PROVIDER_PATH, f"array<struct<{layout}>>")
-    records = with_fields(page_entries(pages), [column.upper() for column in POSTING_COLUMNS])
+    records = with_fields(entries, [column.upper() for column in POSTING_COLUMNS])
     # The lambdas in this step make Spark compile it on its own, in small methods. Fused with the
     # scan, it would be one method too long for the JVM to optimise.
     converted = computed_once(records, providers.alias("_providers")).select(

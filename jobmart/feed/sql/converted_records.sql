@@ -12,6 +12,17 @@ WITH conversions AS (
                WHEN json_type = 'boolean' THEN CAST(text = 'true' AS INTEGER)
                WHEN json_type = 'number' THEN TRY_CAST(trunc(TRY_CAST(text AS DOUBLE)) AS INTEGER)
                WHEN regexp_full_match(text, ' *[+-]?[0-9]+ *') THEN TRY_CAST(text AS INTEGER)
+               -- Each run of decimal digits in Unicode starts at a code point ending in 0 or 6,
+               -- but for the five mathematical ones, which follow each other from 120782.
+               WHEN is_flag AND regexp_full_match(
+                   text, '[\pZ\t-\r\x85]*[+-]?\p{Nd}+(_\p{Nd}+)*[\pZ\t-\r\x85]*'
+               ) THEN TRY_CAST(regexp_extract(text, '-') || array_to_string([
+                   CASE WHEN unicode(d) BETWEEN 120782 AND 120831 THEN (unicode(d) - 120782) % 10
+                        WHEN regexp_matches(chr(unicode(d) // 16 * 16), '\p{Nd}')
+                            THEN unicode(d) % 16
+                        ELSE unicode(d) % 16 - 6 END
+                   FOR d IN regexp_extract_all(text, '\p{Nd}')
+               ], '') AS INTEGER)
            END AS number,
            CASE WHEN regexp_full_match(left(text, 10), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
                      AND left(text, 4) <> '0000'
@@ -64,6 +75,7 @@ SELECT * REPLACE (coalesce(teletrabajo, [0])[1] AS teletrabajo,
            WHEN NOT is_object THEN 'rejected'
            WHEN codigo_vacante IS NULL THEN 'skipped'
            WHEN bad_number OR bad_text THEN 'rejected'
+           WHEN CAST(provider_list AS VARCHAR) IN ('""', '{}') THEN 'ok'
            WHEN json_type(provider_list) <> 'ARRAY' OR first_broken IS NOT NULL THEN 'partial'
            ELSE 'ok'
        END AS status

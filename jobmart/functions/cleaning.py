@@ -1,5 +1,6 @@
 """The rules that turn raw feed values into stored ones."""
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -22,6 +23,11 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SP
 _DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _DATE_LENGTH = len("yyyy-mm-dd")
 
+# The decimal digits of every script, all of which lie in Unicode's first two planes.
+_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x20000))))
+_DIGIT_VALUES = "".join(str(unicodedata.decimal(digit)) for digit in _DIGITS)
+_LOOSE_INTEGER_PATTERN = r"(?U)^\s*+([+-]?[0-9]++(?:_[0-9]++)*+)\s*+\z"
+
 
 def clean_date(text: Column) -> Column:
     """The calendar day that opens ``text``, or null. A time or offset after it is ignored."""
@@ -38,8 +44,15 @@ def repair_sector(text: Column, repairs: Sequence[tuple[str, str]] = SECTOR_REPA
 
 
 def clean_flag(value: JsonValue) -> Column:
-    """A flag as an integer: 0 if the feed left it empty, null if it cannot be converted."""
-    return F.coalesce(value.integer, F.when(value.is_falsy, 0))
+    """A flag as an integer: 0 if the feed left it empty, null if it cannot be converted.
+
+    Unlike a measure, it may have digits of any script, underscores between them and any padding.
+    """
+    digits = F.regexp_extract(
+        F.translate(value.string, _DIGITS, _DIGIT_VALUES), _LOOSE_INTEGER_PATTERN, 1
+    )
+    loose = F.replace(digits, F.lit("_")).try_cast("int")
+    return F.coalesce(value.integer, F.when(value.is_falsy, 0), loose)
 
 
 def until_null(elements: Column) -> Column:

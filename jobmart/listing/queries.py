@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.clock import AS_OF
-from jobmart.listing import answers, bulk, similar
+from jobmart.listing import answers, bulk, demand, similar
 from jobmart.listing.search import Search, count, flat_answer, matches, nested_answer, page
 from jobmart.sources.documents import as_documents
-from jobmart.sources.tables import read_postings, read_table
+from jobmart.sources.tables import read_postings, read_table, read_updates
 
 # The searches that these queries run unless the caller passes another.
 FEATURED_PAGE = Search(page=2, departamento="Altamirá", nivel_estudios="")
@@ -63,3 +63,10 @@ def answer_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_postings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The five open postings most like each open one in role, sector, place and education."""
     return similar.similar_postings(read_postings(spark, data_dir), as_of)
+
+
+def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each search was made on a day when no open posting matched it."""
+    requests = read_table(spark, data_dir, "listing_requests")
+    postings = read_postings(spark, data_dir)
+    return demand.unmet_demand(requests, postings, read_updates(spark, data_dir))

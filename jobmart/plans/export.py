@@ -6,6 +6,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.listing.search import Search, nested_answer
 from jobmart.plans.load import load_pages
@@ -13,6 +14,7 @@ from jobmart.plans.warehouse import Warehouse
 from jobmart.reports import dashboard, inclusion, providers
 from jobmart.schemas import Tables
 from jobmart.session import in_parallel
+from jobmart.sources.documents import read_documents
 from jobmart.sources.store import Store
 from jobmart.sources.tables import collated
 
@@ -65,6 +67,19 @@ def export_reports(
         in_parallel(store.spark, *(partial(export, name) for name in names or REPORTS))
 
 
+def written_documents(store: Store) -> DataFrame:
+    """Each exported ``document`` by report and position, with its ``label`` and its ``total``."""
+    layout = "total bigint, total_vacantes bigint, totales struct<total: bigint>"
+    total = F.coalesce("figures.total", "figures.total_vacantes", "figures.totales.total")
+    first_value = F.get(F.map_values(F.from_json("document", "map<string,string>")), 0)
+    label = F.when(~F.col("report").isin("summary", "inclusion_report", "listing"), first_value)
+    return (
+        read_documents(store.snapshot(), list(REPORTS))
+        .withColumn("figures", F.from_json("document", layout))
+        .select("report", "position", label.alias("label"), total.alias("total"), "document")
+    )
+
+
 def refresh_dashboard(
     warehouse: Warehouse, pages: DataFrame, reports: Store, load_time: datetime, view: View
 ) -> DataFrame:

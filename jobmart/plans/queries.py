@@ -3,25 +3,28 @@
 Without ``output``, a job writes to a scratch folder that lasts until the application ends.
 """
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart import catalog
 from jobmart.clock import AS_OF, LOAD_TIME
 from jobmart.listing.queries import FEATURED_PAGE
 from jobmart.listing.search import Search, matches
-from jobmart.plans import export, inspection, load
+from jobmart.plans import archive, export, inspection, load
 from jobmart.plans.warehouse import Warehouse
 from jobmart.reports.providers import with_link_counts
 from jobmart.schemas import CODE, PROVIDER_COLUMNS, SECTOR
 from jobmart.sources import database
 from jobmart.sources.database import Database
-from jobmart.sources.documents import read_documents
 from jobmart.sources.store import Store
-from jobmart.sources.tables import read_feed, read_postings, read_stored, read_table, read_updates
+from jobmart.sources.tables import read_pages, read_postings, read_stored, read_table, read_updates
 
 FEATURED_VIEW = export.View(AS_OF, FEATURED_PAGE)
+# Words that the feed has sent in place of flags, and what they mean.
+FLAG_CORRECTIONS = {"SI": 1, "true": 1, "1.0": 1, "No": 0}
 
 
 def initial_load(
@@ -29,7 +32,7 @@ def initial_load(
 ) -> DataFrame:
     """Create both tables from the feed alone; return each posting with each of its providers."""
     warehouse = Warehouse(spark, output)
-    load.load_pages(warehouse, read_feed(spark, data_dir), load_time)
+    load.load_pages(warehouse, read_pages(spark, data_dir), load_time)
     postings, links = warehouse.tables()
     return postings.join(links.withColumn("linked", F.lit(True)), CODE, "left").select(
         CODE,
@@ -47,7 +50,7 @@ def load_feed(
 ) -> DataFrame:
     """Merge the feed into the stored tables; return the postings with their provider counts."""
     warehouse = Warehouse(spark, output, read_stored(spark, data_dir))
-    load.load_pages(warehouse, read_feed(spark, data_dir), load_time)
+    load.load_pages(warehouse, read_pages(spark, data_dir), load_time)
     return with_link_counts(warehouse.tables())
 
 
@@ -57,7 +60,7 @@ def resume_load(
     """Finish the interrupted loads from their saved progress; return the new progress."""
     warehouse = Warehouse(spark, output, read_stored(spark, data_dir))
     saved = read_table(spark, data_dir, "crawl_ranges")
-    progress = load.resume_load(warehouse, read_feed(spark, data_dir), saved, load_time)
+    progress = load.resume_load(warehouse, read_pages(spark, data_dir), saved, load_time)
     return progress.select(
         "range_id", "run", "desde", "pending", "ultima_pagina", "insertados", "errores"
     )
@@ -74,7 +77,7 @@ def write_tables(
 
 def profile_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the whole raw feed; return each field's type, gaps and number of categories."""
-    return inspection.profile_feed(read_feed(spark, data_dir), Store(spark, output))
+    return inspection.profile_feed(read_pages(spark, data_dir), Store(spark, output))
 
 
 def export_reports(
@@ -83,13 +86,7 @@ def export_reports(
     """Publish all dashboard reports as JSON; return each written document with its total."""
     store = Store(spark, output)
     export.export_reports(read_stored(spark, data_dir), store, view)
-    layout = "total bigint, total_vacantes bigint, totales struct<total: bigint>"
-    total = F.coalesce("figures.total", "figures.total_vacantes", "figures.totales.total")
-    return (
-        read_documents(store.snapshot(), list(export.REPORTS))
-        .withColumn("figures", F.from_json("document", layout))
-        .select("report", "position", total.alias("total"), "document")
-    )
+    return export.written_documents(store).drop("label")
 
 
 def export_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,7 +105,7 @@ def refresh_dashboard(
     """Load the feed and rebuild every report; return how the top providers moved."""
     warehouse = Warehouse(spark, output, read_stored(spark, data_dir))
     reports = Store(spark, f"{warehouse.root}/reports")
-    return export.refresh_dashboard(warehouse, read_feed(spark, data_dir), reports, load_time, view)
+    return export.refresh_dashboard(warehouse, read_pages(spark, data_dir), reports, load_time, view)
 
 
 def publish_to_database(
@@ -121,3 +118,46 @@ def publish_to_database(
     target = target or Database.from_settings(spark) or Database.embedded(spark)
     database.publish(read_stored(spark, data_dir), target)
     return with_link_counts(database.read_tables(spark, target))
+
+
+def query_loaded_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    query: str = "audit_stored_tables",
+) -> DataFrame:
+    """Run a named query on the warehouse before and after the newest crawl is loaded into it."""
+    warehouse = Warehouse(spark, output, read_stored(spark, data_dir))
+    pages = read_pages(spark, data_dir)
+    is_newest = F.col("run") == pages.agg(F.max("run")).first()[0]
+
+    def after_loading(part: DataFrame, number: int) -> DataFrame:
+        load.load_pages(warehouse, part, load_time)
+        result = catalog.run(query, spark, Warehouse(spark, warehouse.root).tables())
+        return result.select(F.lit(number).alias("load_number"), "*")
+
+    return after_loading(pages.where(~is_newest), 1).union(after_loading(pages.where(is_newest), 2))
+
+
+def replay_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    corrections: Mapping[str, int] = FLAG_CORRECTIONS,
+) -> DataFrame:
+    """Load the feed, then recover rejected records by correcting their flags; list their fates."""
+    warehouse = Warehouse(spark, output, read_stored(spark, data_dir))
+    load.load_pages(warehouse, read_pages(spark, data_dir), load_time)
+    return load.replay_quarantine(warehouse, corrections, load_time)
+
+
+def archive_expired_postings(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Move expired postings and their links to an archive; return what each place then holds."""
+    live = Warehouse(spark, output, read_stored(spark, data_dir))
+    kept = Warehouse(spark, f"{live.root}/archive")
+    archive.archive_expired(live, kept, as_of)
+    return archive.holdings(live.tables(), "live").union(archive.holdings(kept.tables(), "archive"))

@@ -38,9 +38,8 @@ class Warehouse(Store):
         self.layout = Buckets(CODE, buckets) if buckets else None
 
     def _written(self, snapshot: Snapshot) -> Tables:
-        if all(name in snapshot for name in Tables._fields):
-            return Tables(*map(snapshot.read, Tables._fields))
-        return self.initial or empty_tables(self.spark)
+        initial = (self.initial or empty_tables(self.spark))._asdict()
+        return Tables(*(snapshot.read(t) if t in snapshot else initial[t] for t in Tables._fields))
 
     def tables(self) -> Tables:
         """The newest committed state, deferred changes included."""
@@ -59,7 +58,8 @@ class Warehouse(Store):
         changes = changes.select(
             *SCHEMAS["vacantes"].names, PROVIDER_LIST, F.lit(draft.version).alias("version")
         )
-        if "vacantes" not in draft:
+        present = draft.buckets("vacantes")
+        if present is None or self.layout not in (None, present):
             self._rewrite(draft, changes)
         elif changes.isEmpty():
             return
@@ -68,18 +68,31 @@ class Warehouse(Store):
         else:
             self._rewrite(draft, changes)
 
+    def overwrite(self, tables: Tables) -> None:
+        """Commit ``tables`` as the whole of both tables."""
+        with self.commit() as draft:
+            layout = self._layout_for(draft)
+            draft.forget(DEFERRED)
+            self._write(draft, layout.arrange(tables.vacantes), tables.prestadores, layout)
+
+    def _layout_for(self, draft: Draft) -> Buckets:
+        default = Buckets(CODE, fixed_partitions(self.spark))
+        return self.layout or draft.buckets("vacantes") or default
+
+    def _write(self, draft: Draft, postings: DataFrame, links: DataFrame, layout: Buckets) -> None:
+        in_parallel(
+            self.spark,
+            lambda: draft.replace("vacantes", postings, buckets=layout),
+            lambda: draft.replace("prestadores", links),
+        )
+
     def _rewrite(self, draft: Draft, changes: DataFrame) -> None:
         if DEFERRED in draft:
             changes = latest(draft.read(DEFERRED).unionByName(changes), [CODE], ["version"])
             draft.forget(DEFERRED)
         postings, links = self._written(draft)
-        present = draft.buckets("vacantes")
-        layout = self.layout or present or Buckets(CODE, fixed_partitions(self.spark))
-        if layout != present:
+        layout = self._layout_for(draft)
+        if layout != draft.buckets("vacantes"):
             postings = layout.arrange(postings)
-        postings = upsert(postings, layout.arrange(changes))
-        in_parallel(
-            self.spark,
-            lambda: draft.replace("vacantes", postings, buckets=layout),
-            lambda: draft.replace("prestadores", replace_links(links, changes)),
-        )
+        merged = upsert(postings, layout.arrange(changes))
+        self._write(draft, merged, replace_links(links, changes), layout)

@@ -1,24 +1,28 @@
-"""Publishing the tables to the relational database behind the dashboard, and reading them back."""
+"""The tables in the relational database behind the dashboard: publishing, merging and reading."""
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.schemas import SCHEMAS, Tables
+from jobmart.functions.text import fingerprint
+from jobmart.operators.joins import salted_lookup
+from jobmart.schemas import CODE, SCHEMAS, Tables
 from jobmart.session import in_parallel, is_single_process
-from jobmart.sources.scratch import scratch_folder
+from jobmart.sources.scratch import checkpoint, scratch_folder
 
 URL_SETTING = "spark.jobmart.database.url"
 PROPERTY_PREFIX = "spark.jobmart.database.property."
 CONNECTIONS_SETTING = "spark.jobmart.database.connections"
 
-# An extra column of the published tables, which splits them evenly for a parallel read.
-SHARD = "lote"
+# A new table has room for codes this long, or for the longest that it starts with.
+CODE_WIDTH = 255
 ROWS_PER_INSERT = 5_000
 WRITE_ATTEMPTS = 3
 
@@ -51,12 +55,42 @@ class Database:
         defaults.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/database;create=true")
 
+    @property
+    def _is_mysql(self) -> bool:
+        return self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+
+    def quoted(self, name: str) -> str:
+        return f"`{name}`" if self._is_mysql else f'"{name}"'
+
+    def same_text(self, one: str, other: str) -> str:
+        """SQL for exact equality. Plain ``=`` may ignore case and trailing spaces."""
+        exact = "CAST({} AS BINARY)" if self._is_mysql else "LENGTH({})"
+        return f"{one} = {other} AND {exact.format(one)} = {exact.format(other)}"
+
+    def row_at(self, offset: int) -> str:
+        """The clause that picks one row of an ordered result."""
+        if self._is_mysql:
+            return f"LIMIT 1 OFFSET {offset}"
+        return f"OFFSET {offset} ROWS FETCH FIRST 1 ROWS ONLY"
+
+    def renames(self, pairs: Sequence[tuple[str, str]]) -> list[str]:
+        """Statements that rename tables together. MySQL commits each, so it gets a single one."""
+        if self._is_mysql:
+            return ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in pairs)]
+        if self.url.startswith("jdbc:derby:"):
+            return [f"RENAME TABLE {old} TO {new}" for old, new in pairs]
+        return [f"ALTER TABLE {old} RENAME TO {new}" for old, new in pairs]
+
 
 def _read(spark: SparkSession, database: Database, table: str, **partitioning) -> DataFrame:
     properties = dict(database.properties)
     return spark.read.jdbc(database.url, table, properties=properties, **partitioning)
 
 
+def _count(spark: SparkSession, database: Database, table: str) -> int:
+    return _read(spark, database, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
+
+
 @contextmanager
 def _transaction(spark: SparkSession, database: Database) -> Iterator:
     properties = spark._jvm.java.util.Properties()
@@ -73,70 +107,154 @@ def _transaction(spark: SparkSession, database: Database) -> Iterator:
         connection.close()
 
 
-def _exists(connection, table: str) -> bool:
-    catalogue = connection.getMetaData()
-    stored_name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
-    found = catalogue.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
-    try:
+def execute(spark: SparkSession, database: Database, *statements: str) -> None:
+    """Run SQL statements in one transaction."""
+    with _transaction(spark, database) as connection:
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+
+
+def _exists(spark: SparkSession, database: Database, table: str) -> bool:
+    with _transaction(spark, database) as connection:
+        catalogue = connection.getMetaData()
+        name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
+        found = catalogue.getTables(connection.getCatalog(), connection.getSchema(), name, None)
         return found.next()
-    finally:
-        found.close()
 
 
-def _stage(rows: DataFrame, database: Database, table: str) -> None:
-    """Fill a staging table with exactly ``rows``.
+def _quoted_columns(spark: SparkSession, database: Database, table: str) -> dict[str, str]:
+    """How a table spells each of its columns in SQL, by the name in lower case."""
+    return {name.lower(): database.quoted(name) for name in _read(spark, database, table).columns}
+
+
+def _fill(rows: DataFrame, database: Database, table: str) -> None:
+    """Create a table that holds exactly ``rows``, with an index on the code.
 
     A task that is lost just after it commits is run again and inserts its rows twice. Links have
     no key that would refuse them, so the rows are counted and the table is refilled if need be.
     """
-    sharded = rows.repartition(database.connections).withColumn(SHARD, F.spark_partition_id())
-    writer = sharded.write.option("batchsize", ROWS_PER_INSERT)
-    expected = rows.count()
+    spark = rows.sparkSession
+    expected, longest = rows.agg(F.count("*"), F.max(F.octet_length(CODE))).first()
+    writer = rows.write.options(
+        batchsize=ROWS_PER_INSERT,
+        numPartitions=database.connections,
+        createTableColumnTypes=f"{CODE} VARCHAR({max(CODE_WIDTH, longest or 0)})",
+    )
     for _ in range(WRITE_ATTEMPTS):
         writer.jdbc(database.url, table, mode="overwrite", properties=dict(database.properties))
-        counted = _read(rows.sparkSession, database, f"(SELECT COUNT(*) AS n FROM {table}) counted")
-        if counted.first()[0] == expected:
-            return
+        if _count(spark, database, table) == expected:
+            index = f"CREATE INDEX {table}_code ON {table} ({database.quoted(CODE)})"
+            return execute(spark, database, index)
     raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
 
 
+@contextmanager
+def _staging(database: Database, *frames: DataFrame) -> Iterator[list[str]]:
+    """The names of new tables that hold ``frames``. They are dropped unless they get renamed."""
+    spark = frames[0].sparkSession
+    names = [f"staging_{uuid.uuid4().hex}" for _ in frames]
+    try:
+        fills = (partial(_fill, rows, database, name) for rows, name in zip(frames, names))
+        in_parallel(spark, *fills)
+        yield names
+    finally:
+        left = [name for name in names if _exists(spark, database, name)]
+        execute(spark, database, *(f"DROP TABLE {name}" for name in left))
+
+
+def replace_codes(database: Database, codes: DataFrame, rows: Tables) -> None:
+    """Give ``codes`` the posting and the links that ``rows`` has for them, in one transaction.
+
+    Known postings are updated in place, so the tables keep their keys, indexes and further
+    columns. A code without a posting in ``rows`` loses its own. No other row is touched.
+    """
+    spark, code = codes.sparkSession, database.quoted(CODE)
+    spelt = {table: _quoted_columns(spark, database, table) for table in Tables._fields}
+
+    def matches(table: str) -> str:
+        return database.same_text(f"s.{code}", f"{table}.{spelt[table][CODE]}")
+
+    def is_in(staged: str, table: str) -> str:
+        return f"EXISTS (SELECT 1 FROM {staged} s WHERE {matches(table)})"
+
+    def insert(table: str, staged: str) -> str:
+        names = SCHEMAS[table].names
+        targets = ", ".join(spelt[table][name] for name in names)
+        sources = ", ".join(map(database.quoted, names))
+        return f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staged} s"
+
+    with _staging(database, codes, *rows) as (listed, postings, links):
+        values = ", ".join(
+            f"{spelt['vacantes'][name]} ="
+            f" (SELECT s.{database.quoted(name)} FROM {postings} s WHERE {matches('vacantes')})"
+            for name in SCHEMAS["vacantes"].names
+            if name != CODE
+        )
+        is_sent = is_in(postings, "vacantes")
+        is_new = f"NOT EXISTS (SELECT 1 FROM vacantes WHERE {matches('vacantes')})"
+        execute(
+            spark,
+            database,
+            f"DELETE FROM prestadores WHERE {is_in(listed, 'prestadores')}",
+            f"DELETE FROM vacantes WHERE {is_in(listed, 'vacantes')} AND NOT {is_sent}",
+            f"UPDATE vacantes SET {values} WHERE {is_sent}",
+            f"{insert('vacantes', postings)} WHERE {is_new}",
+            insert("prestadores", links),
+        )
+
+
+def _differing_codes(one: Tables, other: Tables) -> DataFrame:
+    """The codes whose rows are not the same in both. Only digests of the rows are shuffled."""
+    entries = (
+        rows.select(CODE, fingerprint(*SCHEMAS[name].names).alias("row"), F.lit(sign).alias("n"))
+        for sign, tables in ((1, one), (-1, other))
+        for name, rows in tables._asdict().items()
+    )
+    balances = reduce(DataFrame.union, entries).groupBy(CODE, "row").agg(F.sum("n").alias("n"))
+    return balances.where(F.col("n") != 0).select(CODE).distinct()
+
+
 def publish(tables: Tables, database: Database) -> None:
-    """Replace the database's ``vacantes`` and ``prestadores``.
+    """Make the database's ``vacantes`` and ``prestadores`` equal to ``tables``.
 
-    Both are filled under staging names and renamed only once both are complete, so a failed
-    write leaves the dashboard on the earlier pair. The swap is one transaction where the database
-    allows it; MySQL commits each of its four statements. The tables are made anew, without indexes.
+    A missing table is filled under a staging name and renamed when it is complete. Existing ones
+    are never dropped: only the codes that differ are sent, through :func:`replace_codes`.
     """
     spark = tables.vacantes.sparkSession
-    staging = {name: f"{name}_staging" for name in Tables._fields}
-    fills = zip(tables, staging.values())
-    in_parallel(spark, *(partial(_stage, rows, database, table) for rows, table in fills))
-    is_derby = database.url.startswith("jdbc:derby:")
-    rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
-    with _transaction(spark, database) as connection:
-        statement = connection.createStatement()
-        for name, table in staging.items():
-            if _exists(connection, name):
-                statement.executeUpdate(f"DROP TABLE {name}")
-            statement.executeUpdate(rename.format(table, name))
+    missing = [name for name in Tables._fields if not _exists(spark, database, name)]
+    if missing:
+        with _staging(database, *(getattr(tables, name) for name in missing)) as staged:
+            execute(spark, database, *database.renames(list(zip(staged, missing))))
+    if len(missing) < len(tables):
+        codes = checkpoint(_differing_codes(tables, read_tables(spark, database)))
+        changed = (checkpoint(salted_lookup(rows, codes, [CODE], "left_semi")) for rows in tables)
+        replace_codes(database, codes, Tables(*changed))
+
+
+def _code_ranges(spark: SparkSession, database: Database, table: str) -> list[str]:
+    """Conditions that part a table about evenly, at codes that the database itself picks."""
+    code, size = _quoted_columns(spark, database, table)[CODE], _count(spark, database, table)
+    if size < database.connections or database.connections == 1:
+        return ["1 = 1"]
+    places = (size * part // database.connections for part in range(1, database.connections))
+    cuts = [f"(SELECT {code} FROM {table} ORDER BY {code} {database.row_at(n)})" for n in places]
+    inner = [f"{code} >= {low} AND {code} < {high}" for low, high in pairwise(cuts)]
+    return [f"{code} < {cuts[0]}", *inner, f"{code} >= {cuts[-1]}"]
 
 
 def read_tables(
     spark: SparkSession, database: Database, predicates: Sequence[str] | None = None
 ) -> Tables:
-    """Both tables, read in parallel and with their declared column types.
+    """Both tables, read in parallel by ranges of codes and with their declared column types.
 
-    Tables that were not published from here lack the shard column. For those, give
-    ``predicates``: SQL conditions on ``codigo_vacante`` of which each row meets exactly one.
+    ``predicates`` may name other parts: SQL conditions of which each row meets exactly one. Spark
+    keeps its own filters to itself, so text compares exactly whatever the database's collation.
     """
-    if predicates:
-        partitioning = dict(predicates=list(predicates))
-    else:
-        shards = database.connections
-        partitioning = dict(column=SHARD, lowerBound=0, upperBound=shards, numPartitions=shards)
+    exact = replace(database, properties={**database.properties, "pushDownPredicate": "false"})
 
     def read(name: str) -> DataFrame:
+        parts = list(predicates or _code_ranges(spark, database, name))
         typed = (F.col(each.name).cast(each.dataType).alias(each.name) for each in SCHEMAS[name])
-        return _read(spark, database, name, **partitioning).select(*typed)
+        return _read(spark, exact, name, predicates=parts).select(*typed)
 
     return Tables(*map(read, Tables._fields))

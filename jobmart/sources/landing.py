@@ -2,25 +2,25 @@
 
 A page lies at ``run=<crawl>/page=<number>.json`` or ``run=<crawl>/page=<number>/<any>.json``.
 Both readers give the columns of ``feed_pages``, with the file's modification time as
-``fetched_at``. A file that vanishes or cannot be opened is passed over, and so shows as missing.
+``fetched_at``. No file is lost in silence: a batch reports one that it cannot open and goes on,
+while a stream, which never returns to a file, stops with its name and tries again on restart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.feed.pages import page_inventory
+from jobmart.schemas import PAGE
+from jobmart.sources.scratch import checkpoint
 from jobmart.sources.tables import file_stream
 
 _PAGE_PATH = r"/run=(-?[0-9]+)/page=(-?[0-9]+)(?:/[^/]+)?\.json$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.json",
-    "ignoreCorruptFiles": "true",
-    "ignoreMissingFiles": "true",
-}
+_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_SKIP_OPTIONS = ("ignoreCorruptFiles", "ignoreMissingFiles")
 
 
-def _as_pages(files: DataFrame) -> DataFrame:
+def _named(files: DataFrame) -> DataFrame:
     run, page = (
         F.regexp_extract("_metadata.file_path", _PAGE_PATH, group).try_cast("bigint")
         for group in (1, 2)
@@ -30,19 +30,45 @@ def _as_pages(files: DataFrame) -> DataFrame:
         page.alias("page"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
+        F.col("length").alias("n_bytes"),
     ).dropna(subset=["run", "page"])
 
 
-def read_landed_pages(
-    spark: SparkSession, folder: str, first_page: int | None = None, last_page: int | None = None
+def _files(
+    spark: SparkSession, folder: str, first_page: int | None, last_page: int | None
 ) -> DataFrame:
-    """The landed pages. Files outside the page range, ends included, are never opened."""
-    pages = _as_pages(spark.read.format("binaryFile").options(**_OPTIONS).load(folder))
+    """The files in a page range. They are only listed, not opened, unless ``body`` is used."""
+    reader = spark.read.format("binaryFile").options(**dict.fromkeys(_SKIP_OPTIONS, "true"))
+    files = _named(reader.options(**_OPTIONS).load(folder))
     if first_page is not None:
-        pages = pages.where(F.col("page") >= first_page)
+        files = files.where(F.col("page") >= first_page)
     if last_page is not None:
-        pages = pages.where(F.col("page") <= last_page)
-    return pages
+        files = files.where(F.col("page") <= last_page)
+    return files
+
+
+def read_landed_pages(
+    spark: SparkSession, folder: str, first_page: int | None = None, last_page: int | None = None
+) -> DataFrame:
+    """The landed pages that can be opened, within a page range whose ends are included."""
+    return _files(spark, folder, first_page, last_page).drop("n_bytes")
+
+
+def pages_to_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed pages, each also without its body, so that a load counts one it cannot open."""
+    pages = read_landed_pages(spark, folder)
+    return pages.unionByName(pages.drop("body"), allowMissingColumns=True)
+
+
+def inventory(
+    spark: SparkSession, folder: str, first_page: int | None = None, last_page: int | None = None
+) -> DataFrame:
+    """What each file with any content holds. One that cannot be opened is not readable."""
+    files = _files(spark, folder, first_page, last_page)
+    opened = checkpoint(page_inventory(files.drop("n_bytes")))
+    listed = files.where(F.col("n_bytes") > 0).select(*PAGE, "n_bytes")
+    unopened = listed.join(opened, list(PAGE), "left_anti").withColumn("readable", F.lit(False))
+    return opened.unionByName(unopened, allowMissingColumns=True)
 
 
 def stream_landed_pages(
@@ -50,4 +76,5 @@ def stream_landed_pages(
 ) -> DataFrame:
     """The landed pages as a stream, oldest first."""
     reader = file_stream(spark, pages_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_pages(reader.options(**_OPTIONS).load(folder))
+    strict = reader.options(**_OPTIONS, **dict.fromkeys(_SKIP_OPTIONS, "false"))
+    return _named(strict.load(folder)).drop("n_bytes")

@@ -9,8 +9,15 @@ from jobmart.schemas import FILTERS, PROVIDER, SCHEMAS, SECTOR, Tables
 _LABELS = (*FILTERS, "municipio", "cargo", SECTOR)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, read with its declared schema so that no file is opened to infer it."""
+def read_table(spark: SparkSession, data_dir: str | Tables, name: str) -> DataFrame:
+    """One table, read with its declared schema so that no file is opened to infer it.
+
+    The tables of a warehouse or a database may stand in for the folder.
+    """
+    if isinstance(data_dir, Tables):
+        if name not in Tables._fields:
+            raise LookupError(f"this query needs {name}, which is not among the stored tables")
+        return getattr(data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -35,17 +42,6 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_pages")
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed pages, repeats included, for a job that parses them before any shuffle.
-
-    Parsing costs far more than scanning, so a feed with too few splits to occupy half of the
-    cores is spread over all of them. A larger one is parsed where it is read.
-    """
-    pages = read_pages(spark, data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() < cores else pages
-
-
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every new file. Spark's own skips those a week older than the newest."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

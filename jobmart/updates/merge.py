@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.cleaning import until_null
 from jobmart.operators.joins import salted_lookup
-from jobmart.operators.latest import latest
+from jobmart.operators.latest import latest, newer_than
 from jobmart.schemas import ATTRIBUTES, CODE, PROVIDER, PROVIDER_LIST, Tables
+from jobmart.sources.store import Draft
 
 
 def last_updates(updates: DataFrame) -> DataFrame:
@@ -46,12 +47,24 @@ def upsert(postings: DataFrame, changes: DataFrame) -> DataFrame:
     return _untouched(postings, changes).unionByName(changes.select(*postings.columns))
 
 
-def upsert_with_actions(postings: DataFrame, changes: DataFrame) -> DataFrame:
-    """As :func:`upsert`, with the ``action`` on each posting: kept, updated or inserted."""
-    known = postings.select(CODE, F.lit("updated").alias("action"))
-    written = changes.select(*postings.columns).join(known, CODE, "left")
-    kept = _untouched(postings, changes).withColumn("action", F.lit("kept"))
-    return kept.unionByName(written.fillna("inserted", subset=["action"]))
+def with_actions(merged: DataFrame, before: DataFrame, changed: DataFrame) -> DataFrame:
+    """``merged`` with the ``action`` on each posting: kept, updated or inserted."""
+    known = before.select(CODE, F.lit("updated").alias("action"))
+    actions = changed.select(CODE).distinct().join(known, CODE, "left")
+    written = actions.fillna("inserted", subset=["action"])
+    return merged.join(written, CODE, "left").fillna("kept", subset=["action"])
+
+
+def unapplied(draft: Draft, ledger: str, updates: DataFrame) -> DataFrame:
+    """The last update of each code, unless the output ``ledger`` names it or a later one.
+
+    Their ids are added to the ledger, so batches add up in any order and a repeat changes nothing.
+    """
+    winners, ids = last_updates(updates), last_updates(updates.select(CODE, "update_id"))
+    draft.append(ledger, ids, fold=last_updates)
+    if ledger not in draft.before:
+        return winners
+    return newer_than(winners, draft.before.read(ledger), CODE, ["update_id"])
 
 
 def replace_links(links: DataFrame, changes: DataFrame) -> DataFrame:

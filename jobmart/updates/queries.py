@@ -10,6 +10,9 @@ from jobmart.sources.store import Store
 from jobmart.sources.tables import read_links, read_postings, read_updates
 from jobmart.updates import history, merge
 
+_POSTING_LEDGER = "updates_in_vacantes"
+_LINK_LEDGER = "updates_in_prestadores"
+
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last version of each updated posting, with its number of updates."""
@@ -21,16 +24,21 @@ def upsert_postings(
 ) -> DataFrame:
     """Write and return the postings after the updates, each marked kept, updated or inserted."""
     updates = read_updates(spark, data_dir).select("update_id", *POSTING_COLUMNS)
-    changes = merge.loaded_at(merge.last_updates(updates), load_time)
-    merged = merge.upsert_with_actions(read_postings(spark, data_dir), changes)
-    return Store(spark, output).publish("vacantes", merged)
+    given = read_postings(spark, data_dir)
+    with Store(spark, output).commit() as draft:
+        changes = merge.loaded_at(merge.unapplied(draft, _POSTING_LEDGER, updates), load_time)
+        current = draft.read("vacantes") if "vacantes" in draft else given
+        merged = draft.replace("vacantes", merge.upsert(current, changes))
+    return merge.with_actions(merged, given, draft.read(_POSTING_LEDGER))
 
 
 def replace_providers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the provider links after each updated posting's list is replaced."""
     updates = read_updates(spark, data_dir).select(CODE, "update_id", PROVIDER_LIST)
-    merged = merge.replace_links(read_links(spark, data_dir), merge.last_updates(updates))
-    return Store(spark, output).publish("prestadores", merged)
+    with Store(spark, output).commit() as draft:
+        changes = merge.unapplied(draft, _LINK_LEDGER, updates)
+        links = draft.read("prestadores") if "prestadores" in draft else read_links(spark, data_dir)
+        return draft.replace("prestadores", merge.replace_links(links, changes))
 
 
 def provider_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ CHOICES = {
     **dict.fromkeys(DATES, DAYS),
 }
 JUNK = [None, "", " ", "0", 0, 0.0, 1.9, 12, 12.0, True, False, [], {}, [1], {"a": 1}, 2**31]
-JUNK += ["[]", "false", "SI", " -7 ", "1.0"]
+JUNK += ["[]", "false", "SI", " -7 ", "1.0", "\t1_0", "-٤२"]
 JUNK += ["2026-3-5", "2026-02-30", " EducaciÃ³n\t", "DiseÃ±o"]
 BROKEN_BODIES = [None, "", " ", "<html>", "[]", "null", "{}", '{"resultados": [', "{} {}"]
 BROKEN_BODIES += ['{"resultados": null}', '{"resultados": {}}', '{"resultados": []}']

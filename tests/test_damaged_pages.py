@@ -74,13 +74,29 @@ def test_every_record_gets_a_status_and_none_stops_the_load(feed, bodies):
 
 
 @pytest.mark.parametrize(
-    "value",
-    ["[" * 900 + "]" * 900, "[" * 5_000 + "]" * 5_000, "1e99999999999", "9" * 5_000],
-    ids=["deep", "too deep", "too large", "too long"],
+    "value, is_readable",
+    [
+        ("[" * 900 + "]" * 900, True),
+        ("[" * 5_000 + "]" * 5_000, False),
+        ("1e99999999999", True),
+        ("9" * 5_000, True),
+    ],
+    ids=["deep", "beyond the parser's depth", "very large", "very long"],
 )
-def test_extreme_values_do_not_stop_the_load(spark, value):
+def test_extreme_values_do_not_stop_the_load(spark, value, is_readable):
     body = f'{{"resultados": [{{"CODIGO_VACANTE": "a", "TELETRABAJO": {value}}}]}}'
     feed = frame(spark, "feed_pages", [page(1, body), page(2, [{"CODIGO_VACANTE": "b"}])])
     validated = records.validate(feed)
-    assert len(rows_of(records.quarantine(validated))) <= 1
+    assert rows_of(records.quarantine(validated).select("status")) == [("rejected",)] * is_readable
+    outcomes = records.page_outcomes(validated).orderBy("page")
+    assert rows_of(outcomes.select("readable")) == [(is_readable,), (True,)]
     assert rows_of(records.loadable(validated).select("codigo_vacante")) == [("b",)]
+
+
+def test_huge_numbers_keep_their_text(spark):
+    codes = [str(10**39 + 1), str(10**39 + 2), f"-{10**38}.5", "1e999", str(10**38 - 1)]
+    role = json.dumps(f'a "{10**50}", 1e999]')
+    listed = ", ".join(f'{{"CARGO": {role}, "CODIGO_VACANTE": {code} }}' for code in codes)
+    feed = frame(spark, "feed_pages", [page(1, f'{{"resultados": [{listed}]}}')])
+    loaded = records.loadable(records.validate(feed)).orderBy("pos")
+    assert rows_of(loaded.select("codigo_vacante", "cargo")) == [(c, json.loads(role)) for c in codes]

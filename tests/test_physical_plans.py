@@ -13,7 +13,7 @@ from jobmart.feed import profile, records
 from jobmart.operators import joins
 from jobmart.operators.joins import absent_from, broadcast_if_small
 from jobmart.operators.latest import newer_than
-from jobmart.plans.load import merge_updates
+from jobmart.plans.load import merge_updates, only_pages
 from jobmart.plans.warehouse import Warehouse
 from jobmart.reports import providers
 from jobmart.schemas import Tables
@@ -150,3 +150,24 @@ def test_a_hot_code_is_salted_when_links_are_replaced(spark, skewed_tables):
         per_task = Counter(merged.prestadores.select(F.spark_partition_id()).collect())
     assert per_task.total() == 20_000 - 1 and max(per_task.values()) < 20_000 / 5
     assert "_salt" in executed_plan(merge.link_changes(skewed_tables.prestadores, updates))
+
+
+def test_a_key_with_one_row_in_a_hundred_is_spread_at_a_thousand_partitions(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") % 100 > 0, F.col("id")).alias("key"))
+    ((salts, hashes),) = joins._hot_hashes(rows, ["key"], tasks=1_000).items()
+    assert salts >= 20 and len(hashes) == 1
+
+
+@pytest.mark.parametrize("name", ["project_postings", "unnest_records", "approx_field_cardinality"])
+def test_only_the_bodies_of_repeated_pages_are_shuffled(spark, sample_dir, as_if_large, name):
+    plan = executed_plan(catalog.run(name, spark, sample_dir))
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan) and "SortMergeJoin" not in plan
+
+
+def test_pending_pages_are_picked_without_shuffling_a_body(spark, sample_dir, as_if_large):
+    pages = read_table(spark, sample_dir, "feed_pages")
+    wanted = pages.where("page BETWEEN 4 AND 9 AND (run + page) % 2 = 0")
+    picked = only_pages(pages, wanted.select("run", "page"))
+    assert_same_rows(picked, wanted)
+    plan = executed_plan(picked)
+    assert "LessThanOrEqual(page,9)" in plan and "Exchange hashpartitioning" not in plan

@@ -33,6 +33,8 @@ def test_only_a_whole_json_object_with_a_list_of_results_is_readable(spark):
         '{"resultados": {}}': None,
         '{"resultados": [1]} trailing': None,
         '{"resultados": [1]}]': None,
+        '{"resultados": [1]},"end of page"] <html>': None,
+        '{"resultados": [1]},0] <html>': None,
         '{"resultados": [1]}, {}': None,
         '{"resultados": [1,]}': None,
         '{"resultados": [NaN]}': None,
@@ -79,12 +81,13 @@ def test_sectors(spark):
 
 NUMBERS = [(" 1 ", 1), ("+07", 7), ("-2", -2), (1.9, 1), (-1.9, -1), (True, 1), (False, 0)]
 NUMBERS += [("0", 0), (0.0, 0), (2**31 - 0.5, 2**31 - 1), (str(-(2**31)), -(2**31))]
-NOT_NUMBERS = ["SI", "1.0", "true", " ", "1\n", "\t1", "[]", "１", [1], {"a": 1}]
+NOT_NUMBERS = ["SI", "1.0", "true", " ", "[]", [1], {"a": 1}, "1__0", "_1", "1_", "\x1f1", "²"]
 NOT_NUMBERS += [2**31, str(2**31)]
+LOOSE_NUMBERS = [("1\n", 1), ("\t1", 1), ("１", 1), ("\x85-1_0\N{NO-BREAK SPACE}", -10), ("٤२𝟗", 429)]
 
 
 def test_flags(spark):
-    cases = NUMBERS + [(raw, 0) for raw in (ABSENT, None, "", [], {})]
+    cases = NUMBERS + LOOSE_NUMBERS + [(raw, 0) for raw in (ABSENT, None, "", [], {})]
     cases += [(raw, None) for raw in NOT_NUMBERS]
     assert converted(spark, records.integers, "TELETRABAJO", cases) == cases
 
@@ -92,6 +95,7 @@ def test_flags(spark):
 def test_a_measure_may_be_null_but_not_empty(spark):
     assert converted(spark, records.integers, "CANTIDAD_VACANTES", NUMBERS) == NUMBERS
     cases = [(ABSENT, True), (None, True), *((raw, False) for raw in ["", [], {}, *NOT_NUMBERS])]
+    cases += [(raw, False) for raw, _ in LOOSE_NUMBERS]
     assert converted(spark, records.integers, "CANTIDAD_VACANTES", cases, "valid") == cases
 
 
@@ -118,8 +122,9 @@ def test_the_first_matching_rule_gives_the_status(spark):
         (coded(SECTOR_ECONOMICO=12), "rejected"),
         (coded(SECTOR_ECONOMICO=[]), "ok"),
         (coded(FECHA_PUBLICACION={"day": 1}), "ok"),
-        *((coded(DETALLES_PRESTADOR=broken), "partial") for broken in (None, "", {}, [{}, 1])),
-        *((coded(DETALLES_PRESTADOR=listed), "ok") for listed in ([], [{}])),
+        *((coded(DETALLES_PRESTADOR=broken), "partial") for broken in (None, 0, False, [{}, 1])),
+        *((coded(DETALLES_PRESTADOR=broken), "partial") for broken in (" ", "{}", {"a": 1})),
+        *((coded(DETALLES_PRESTADOR=listed), "ok") for listed in ("", {}, [], [{}])),
     ]
     checked = records.validate(feed_of(spark, [record for record, _ in expected])).orderBy("pos")
     results = rows_of(checked.select("status", "reason", "record"))

@@ -132,7 +132,7 @@ def test_rows_inserted_twice_never_go_live(spark, awkward_dir, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice)
     with pytest.raises(RuntimeError, match="does not hold"):
-        database.publish(tables, target)
+        database.publish(tables._replace(prestadores=tables.prestadores.distinct()), target)
     assert_same_rows(database.read_tables(spark, target).prestadores, tables.prestadores)
 
 
