@@ -1,5 +1,6 @@
 """Moving between Arrow columns and flat NumPy arrays, in slices of bounded size."""
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,9 +31,21 @@ def bounded_slices(values: pa.Array, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker outlives its tasks, and Arrow and NumPy would each keep their greatest need.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts of ``batches`` in :func:`bounded_slices`, with nulls as empty texts."""
+    # The caches of the worker's last task hang in reference cycles.
+    gc.collect()
     for batch in batches:
+        release_memory()
         texts = batch.fill_null("") if batch.null_count else batch
         for rows in bounded_slices(texts, limit):
             yield texts[rows]

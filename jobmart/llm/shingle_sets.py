@@ -17,11 +17,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.arrays import cut_bytes, flat_bytes, offsets_of, scrambled
+from jobmart.llm.arrays import cut_bytes, flat_bytes, release_memory, scrambled
 from jobmart.llm.corpus import text_digest, whole_text
 from jobmart.session import fixed_partitions
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 _BASE = 0x9E3779B97F4A7C15
 _REPORTS = "bucket int, slice int, keys binary, counts binary"
@@ -62,7 +62,9 @@ def _keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
 
 def _sets_of(texts: pa.Table, digests: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     chosen = texts["text"].take(pc.index_in(digests, texts["digest"].combine_chunks()))
-    return list(hashed_shingles(chosen.combine_chunks(), width))
+    sets = list(hashed_shingles(chosen.combine_chunks(), width))
+    release_memory()
+    return sets
 
 
 def _packed(groups: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
