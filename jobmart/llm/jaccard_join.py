@@ -6,8 +6,14 @@
 3. Two cells form a tile if a list holds both, with sizes and positions that allow a match.
 4. A task answers each tile with a :class:`SkippingIndex`. Every pair lies in just one tile, which
    returns link counts and a spanning forest instead of pairs.
+
+Counting links takes every tile, and a family of different but similar texts has a tile for every
+two of its cells. Components alone do not: a tree of tiles joins such a family first, and only the
+tiles between what is then still apart follow.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,49 +23,62 @@ from jobmart.llm.corpus import keep_once, stored, text_digest, whole_text
 from jobmart.llm.shingle_sets import ordered_sets, row_key
 from jobmart.llm.skipping import SkippingIndex, TokenSet
 from jobmart.operators.components import linked_components
-from jobmart.operators.joins import salted_lookup, shuffled
+from jobmart.operators.joins import lookup, salted_lookup, shuffled
+from jobmart.session import fixed_partitions
 from jobmart.sources.scratch import checkpoint
 
 # A cell is planned for this many shingles, with each set counted as at least ``SET_LOAD``.
 CELL_LOAD, SET_LOAD = 2**18, 2**9
+# A crowd is also split to give every task some tiles, but not into cells of fewer sets than this.
+LEAST_CELL_SETS = 32
 
 
 def _cells(sets: DataFrame) -> DataFrame:
-    """The sets that may have a match, each with its ``cell``."""
+    """The sets that may have a match, with their ``cell``.
+
+    The cells of one list form a binary tree by ``parent``, whose root is its own parent.
+    """
     sets = sets.where(F.size("prefix") > 0)
     entries = sets.select("digest", "size", F.explode("prefix").alias("token"))
-    lists = (
-        entries.groupBy("token")
-        .agg(F.count("*").alias("sets"), F.sum(F.greatest("size", F.lit(SET_LOAD))).alias("load"))
-        .where(F.col("sets") > 1)
-    )
-    homes = (
+    lists = entries.groupBy("token").count().where(F.col("count") > 1)
+    homes = checkpoint(
         salted_lookup(entries, shuffled(lists), ["token"])
-        .groupBy("digest")
-        .agg(F.max(F.struct("sets", "token", "load")).alias("home"))
+        .groupBy("digest", "size")
+        .agg(F.max(F.struct("count", "token"))["token"].alias("home"))
+    )
+    for_memory = F.ceil(F.sum(F.greatest("size", F.lit(SET_LOAD))) / CELL_LOAD)
+    enough = 2 * isqrt(fixed_partitions(sets.sparkSession))
+    for_tasks = F.least(F.floor(F.count("*") / LEAST_CELL_SETS), F.lit(enough))
+    crowds = homes.groupBy("home").agg(F.greatest(for_memory, for_tasks).alias("parts"))
+    part = F.pmod(F.xxhash64("digest"), "parts")
+    cells = salted_lookup(homes, crowds, ["home"]).select(
+        "digest",
+        F.xxhash64("home", part).alias("cell"),
+        F.xxhash64("home", F.shiftright(part, 1)).alias("parent"),
     )
-    part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("home.load") / CELL_LOAD))
-    cells = homes.select("digest", F.xxhash64("home.token", part).alias("cell"))
     return checkpoint(sets.join(cells, "digest"))
 
 
-def _tiles(cells: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(host, guest)`` of different cells between which a match is possible."""
-    entries = cells.select(
-        "cell", "size", (F.length("shared") / 8).alias("length"), F.posexplode("prefix")
-    )
-    blocks = entries.groupBy(F.col("col").alias("token"), "cell").agg(
-        F.min("size").alias("size"), F.max(F.col("length") - F.col("pos")).alias("remaining")
+def _tiles(cells: DataFrame, percent: int, side: str = "cell") -> DataFrame:
+    """The pairs ``(host, guest)`` of cells that differ in ``side`` and may hold a match."""
+    entries = cells.select("*", F.posexplode("prefix").alias("position", "token"))
+    remaining = F.length("shared") / 8 - F.col("position")
+    blocks = checkpoint(
+        entries.groupBy("token", F.col(side).alias("side"), "cell")
+        .agg(F.min("size").alias("size"), F.max(remaining).alias("remaining"))
+        .select("token", "side", F.struct("cell", "size", "remaining"))
     )
-    hosts, guests = blocks.alias("host"), blocks.alias("guest")
+    sides = blocks.select("token", "side").distinct()
     most_common = F.least("host.remaining", "guest.remaining")
     sizes = F.col("host.size") + F.col("guest.size")
     return (
-        hosts.join(shuffled(guests), "token")
-        .where(F.col("host.cell") < F.col("guest.cell"))
+        sides.toDF("token", "one")
+        .join(shuffled(sides.toDF("token", "other")), "token")
+        .where(F.col("one") < F.col("other"))
+        .join(shuffled(blocks.toDF("token", "one", "host")), ["token", "one"])
+        .join(shuffled(blocks.toDF("token", "other", "guest")), ["token", "other"])
         .where(most_common * (100 + percent) >= sizes * percent)
         .select(F.col("host.cell").alias("host"), F.col("guest.cell").alias("guest"))
-        .distinct()
     )
 
 
@@ -68,8 +87,9 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     tile = tile.sort_by([("is_guest", "ascending"), ("size", "ascending"), ("digest", "ascending")])
     tokens = (np.frombuffer(shared, np.uint64) for shared in tile["shared"].to_pylist())
     sets = list(map(TokenSet, tile["size"].to_pylist(), tokens))
-    hosts, copies = tile["is_guest"].to_pylist().count(False), tile["copies"].to_numpy()
-    # A tile without guests joins a cell with itself.
+    copies = tile["copies"].to_numpy()
+    # A tile that holds a single cell joins it with itself.
+    hosts = tile["is_guest"].to_pylist().count(False) or len(sets)
     first = hosts if hosts < len(sets) else 1
 
     roots, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
@@ -86,16 +106,13 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table(columns, ["digest", "root", "links"])
 
 
-def _forest(cells: DataFrame, percent: int) -> DataFrame:
-    """The results of :func:`_join_tile` for all tiles."""
-    sets = cells.drop("prefix")
-    visits = _tiles(cells, percent).select(
-        "host", "guest", F.explode(F.array("host", "guest")).alias("cell")
-    )
-    at_home = sets.withColumns({"host": F.col("cell"), "guest": F.col("cell")})
-    members = at_home.unionByName(sets.join(shuffled(visits), "cell"))
+def _forest(cells: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """The results of :func:`_join_tile` for the distinct ``tiles``."""
+    visitors = F.explode(F.array_distinct(F.array("host", "guest"))).alias("cell")
     return checkpoint(
-        members.withColumn("is_guest", F.col("cell") != F.col("host"))
+        cells.select("cell", "digest", "copies", "size", "shared")
+        .join(shuffled(tiles.distinct().select("*", visitors)), "cell")
+        .withColumn("is_guest", F.col("cell") != F.col("host"))
         .groupBy("host", "guest")
         .applyInArrow(
             lambda tile: _join_tile(tile, percent), "digest binary, root binary, links long"
@@ -103,22 +120,51 @@ def _forest(cells: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _roots(forest: DataFrame) -> DataFrame:
+    """``(digest, root)`` for all linked sets but the roots of their components."""
+    trees = forest.select(F.col("digest").alias("node"), F.col("root").alias("key"))
+    return linked_components(trees).withColumnRenamed("node", "digest")
+
+
+def _forest_of_all_links(cells: DataFrame, percent: int) -> DataFrame:
+    return _forest(cells, _tiles(cells, percent).union(cells.select("cell", "cell")), percent)
+
+
+def _forest_of_needed_links(cells: DataFrame, percent: int) -> DataFrame:
+    """The same components, without the tiles whose cells are already known to be connected."""
+    tops = _tiles(cells.where(F.col("cell") == F.col("parent")), percent)
+    tree = tops.union(cells.select("parent", "cell")).union(cells.select("cell", "cell"))
+    forest = _forest(cells, tree, percent)
+
+    rooted = cells.select("digest", "cell").join(_roots(forest), "digest", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "digest"))
+    counts = rooted.groupBy("cell", "root").count()
+    leaders = counts.groupBy("cell").agg(F.max(F.struct("count", "root"))["root"].alias("leader"))
+    # A cell takes the side of its largest component, and its other sets leave as a side apart.
+    follows = F.col("root") == F.col("leader")
+    sides = lookup(rooted, leaders, ["cell"]).select(
+        "digest",
+        F.xxhash64("cell", follows).alias("cell"),
+        F.when(follows, F.hex("root")).otherwise(F.hex("cell")).alias("side"),
+    )
+    parted = checkpoint(cells.drop("cell").join(sides, "digest"))
+    return forest.union(_forest(parted, _tiles(parted, percent, "side"), percent))
+
+
 def _components(forest: DataFrame, distinct: DataFrame) -> DataFrame:
     """``digest, component_id, links`` for the texts that are linked to other texts."""
-    trees = forest.select(F.col("digest").alias("node"), F.col("root").alias("key"))
-    roots = linked_components(trees).withColumnRenamed("node", "digest")
     linked = checkpoint(
         forest.groupBy("digest")
         .agg(F.sum("links").alias("links"))
         .join(distinct.select("digest", "first_id"), "digest")
-        .join(roots, "digest", "left")
+        .join(_roots(forest), "digest", "left")
         .withColumn("root", F.coalesce("root", "digest"))
     )
     least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return salted_lookup(linked, least, ["root"]).select("digest", "component_id", "links")
 
 
-def _joined(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _joined(docs: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be from 1 to 100 percent")
     size = F.octet_length(whole_text()) + 64
@@ -132,7 +178,8 @@ def _joined(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         )
     )
     sets = stored(ordered_sets(docs, distinct, shingle_words, percent))
-    linked = _components(_forest(_cells(sets), percent), distinct)
+    forest = _forest_of_all_links if count_links else _forest_of_needed_links
+    linked = _components(forest(_cells(sets), percent), distinct)
 
     texts = (
         distinct.select("digest", "first_id", "copies")
@@ -147,22 +194,24 @@ def _joined(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         "digest",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
-        links.alias("n_links"),
+        *([links.alias("n_links")] if count_links else []),
     )
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id, n_links``.
 
     Two rows link if they share at least ``percent`` of the shingles that either has, where a 64-bit
     hash stands for a shingle. ``component_id`` is the smallest id that links lead to, and
-    ``n_links`` counts a row's own links. Texts of any length are used whole.
+    ``n_links`` counts a row's own links if ``count_links`` is set. Long texts are used whole.
 
     A null or blank text has no shingles and no links. A null id names no component, so that is
     null where there is no other. Repeated rows link to each other. No rows give no rows, and other
     columns are ignored.
     """
-    return _joined(docs, shingle_words, percent).drop("digest")
+    return _joined(docs, shingle_words, percent, count_links).drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -170,6 +219,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     A repeated row stays once. Different texts under that one id all stay.
     """
-    joined = _joined(docs, shingle_words, percent)
+    joined = _joined(docs, shingle_words, percent, count_links=False)
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return keep_once(docs, text_digest(), joined.withColumn("kept", is_first))

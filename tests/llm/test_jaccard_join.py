@@ -72,8 +72,26 @@ def test_components_and_links_match_brute_force(spark, monkeypatch, seed, width,
     monkeypatch.setattr(jaccard_join, "CELL_LOAD", 8 * jaccard_join.SET_LOAD)
     monkeypatch.setattr(shingle_sets, "SLICE_BYTES", 20_000)
     rows = [*enumerate(families(seed)), *odd_rows(), (2000, "TWO\twords "), (2001, None)]
-    found = jaccard_components(documents(spark, rows), width, percent)
-    assert in_order(found.collect()) == in_order(brute_force(rows, width, percent))
+    docs, wanted = documents(spark, rows), in_order(brute_force(rows, width, percent))
+    assert in_order(jaccard_components(docs, width, percent).collect()) == wanted
+    uncounted = jaccard_components(docs, width, percent, count_links=False)
+    assert in_order(uncounted.collect()) == [row[:-1] for row in wanted]
+
+
+def test_a_crowd_of_near_copies_needs_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    forest, tile_counts = jaccard_join._forest, []
+
+    def counting(cells, tiles, percent):
+        tile_counts.append(tiles.distinct().count())
+        return forest(cells, tiles, percent)
+
+    monkeypatch.setattr(jaccard_join, "_forest", counting)
+    monkeypatch.setattr(jaccard_join, "CELL_LOAD", 20 * jaccard_join.SET_LOAD)
+    words = prose(1, 200).split()
+    edited = ([*words[: n % 200], f"x{n}", *words[n % 200 + 1 :]] for n in range(2000))
+    kept = drop_near_duplicates(documents(spark, enumerate(map(" ".join, edited))))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(tile_counts) < 3 * 2000 / 20
 
 
 def test_one_document_of_each_group_stays_and_the_threshold_is_included(spark):
