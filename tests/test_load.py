@@ -134,9 +134,9 @@ def test_a_failed_attempt_beside_a_good_one_does_not_count(spark):
 
 
 def test_a_failure_between_the_two_writes_leaves_the_earlier_tables(spark, monkeypatch):
-    def merge(version):
+    def merge(update_id, version):
         listed = [{"nombre_prestador": version}]
-        rows = [update(1, "A", cargo=version, detalles_prestador=listed)]
+        rows = [update(update_id, "A", cargo=version, detalles_prestador=listed)]
         load.merge_updates(warehouse, frame(spark, "posting_updates", rows), LOAD_TIME)
 
     def fail_on_links(draft, name, rows, **options):
@@ -145,10 +145,10 @@ def test_a_failure_between_the_two_writes_leaves_the_earlier_tables(spark, monke
         return replace(draft, name, rows, **options)
 
     warehouse, replace = Warehouse(spark), Draft.replace
-    merge("old")
+    merge(1, "old")
     monkeypatch.setattr(Draft, "replace", fail_on_links)
     with pytest.raises(OSError):
-        merge("new")
+        merge(2, "new")
     postings, links = warehouse.tables()
     assert (postings.first().cargo, links.first().nombre_prestador) == ("old", "old")
 
