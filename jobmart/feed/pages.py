@@ -15,20 +15,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.json_text import parsed_with_seal
 from jobmart.functions.json_values import JsonValue
 from jobmart.operators.joins import broadcast_if_small, lookup
 from jobmart.schemas import ARRIVAL, PAGE
 
 _RESULTS = "$[0].resultados"
 
-# A number of 39 digits or more, or with an exponent from 300 on, which a variant would round.
-_HUGE_NUMBER = (
-    r"-?[1-9](?:[0-9]{38,}+(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
-    r"|[0-9]*+(?:\.[0-9]++)?+[eE]\+?(?:[1-9][0-9]{3,}+|[3-9][0-9]{2}))(?=\s*+[,\]}])"
-)
-_HINT_OF_HUGE_NUMBER = r"[0-9](?:[0-9]{38}|[eE]\+?[0-9]{3})"
-_OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_HUGE_NUMBER})[-0-9][-+.eE0-9]*+'
-
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per page. The key columns show which pages repeat, and only those are shuffled."""
@@ -38,30 +31,29 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return single.unionByName(lookup(pages, repeated, PAGE, "left_semi").dropDuplicates(list(PAGE)))
 
 
-def _with_huge_numbers_quoted(body: Column) -> Column:
-    """``body`` with such numbers as strings, so that they keep every digit."""
-    quoted = F.regexp_replace(body, rf"\G((?:{_OTHER_TOKEN})*+)({_HUGE_NUMBER})", '$1"$2"')
-    return F.when(body.rlike(_HINT_OF_HUGE_NUMBER), quoted).otherwise(body)
+def _seal() -> Column:
+    """What must follow a body that is whole. No body can spell out its own hash to forge it."""
+    return F.xxhash64("body")
+
+
+@cache
+def _parsed_body(marked: bool) -> Column:
+    return parsed_with_seal(F.col("body"), _seal(), marked)
 
 
-def _with_elements(pages: DataFrame, element_type: str) -> DataFrame:
+def _with_elements(pages: DataFrame, element_type: str, marked: bool = False) -> DataFrame:
     """Add ``elements``: the page's records cast to ``element_type``, null if it is unreadable."""
     # Without this, one name repeated within an object would make its whole page unreadable.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    # The parser stops after the first value. Only a body that is one value and nothing more
-    # leaves the mark in second place, and no body can spell out its own hash to forge that.
-    mark = F.xxhash64("body")
-    body = _with_huge_numbers_quoted(F.col("body"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")))
-    is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == mark
+    is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == _seal()
     is_object = F.try_variant_get("_parsed", "$[0]", "struct<>").isNotNull()
     has_no_results = is_object & F.try_variant_get("_parsed", _RESULTS, "variant").isNull()
     elements = F.coalesce(
         F.try_variant_get("_parsed", _RESULTS, f"array<{element_type}>"),
         F.when(has_no_results, F.array().cast(f"array<{element_type}>")),
     )
-    parsed = pages.withColumn("_parsed", wrapped)
+    parsed = pages.withColumn("_parsed", _parsed_body(marked))
     return parsed.withColumn("elements", F.when(is_whole, elements)).drop("_parsed")
 
 
@@ -101,6 +93,13 @@ def raw_records(pages: DataFrame) -> DataFrame:
     return page_entries(pages).where(F.col("pos").isNotNull()).select(*ARRIVAL, "record")
 
 
+def marked_records(pages: DataFrame) -> DataFrame:
+    """As :func:`raw_records`, in the marked form from which the exact JSON can be had back."""
+    entry = F.posexplode_outer("elements").alias("pos", "record")
+    entries = _with_elements(pages, "variant", marked=True).select(*PAGE, entry)
+    return entries.where(F.col("pos").isNotNull())
+
+
 def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
     """Add costly ``columns`` as a generator's output, which Spark never copies into a filter."""
     return rows.select("*", F.inline(F.array(F.struct(*columns))))

@@ -23,13 +23,14 @@ from jobmart.feed.pages import (
     computed_once,
     distinct_pages,
     field,
+    marked_records,
     page_entries,
     raw_objects,
-    raw_records,
     with_fields,
 )
 from jobmart.functions.cleaning import clean_date, clean_flag, repair_sector, until_null
-from jobmart.functions.json_values import JsonValue
+from jobmart.functions.json_text import exact_json, reparsed, without_marks
+from jobmart.functions.json_values import JsonValue, type_of_json
 from jobmart.schemas import (
     ARRIVAL,
     CODE,
@@ -149,7 +150,7 @@ def revalidate(faulty: DataFrame, corrections: Mapping[str, int]) -> DataFrame:
         replacement = F.when(is_flag, F.try_element_at(mended, JsonValue(value).string))
         return F.coalesce(replacement.cast("variant"), value, F.parse_json(F.lit("null")))
 
-    raw = F.parse_json("record")
+    raw = reparsed(F.col("record"))
     fields = F.transform_values(F.try_variant_get(raw, "$", "map<string,variant>"), corrected)
     record = F.coalesce(F.to_variant_object(fields), raw).alias("record")
     entries = faulty.select(*ARRIVAL, F.inline(F.array(F.struct(record))))
@@ -199,7 +200,8 @@ def provider_entries(validated: DataFrame) -> DataFrame:
 
 def quarantine(validated: DataFrame) -> DataFrame:
     """Each record that is not ok, once, with its code if that is a string or a number."""
-    raw_code = JsonValue(F.try_variant_get(F.parse_json("record"), f"$.{CODE.upper()}", "variant"))
+    record = reparsed(F.col("record"))
+    raw_code = JsonValue(F.try_variant_get(record, f"$.{CODE.upper()}", "variant"))
     code = F.when(raw_code.json_type != "boolean", F.col(CODE)).alias(CODE)
     faulty = validated.where(F.col("status") != OK)
     return faulty.select(*ARRIVAL, code, "status", "reason", "record").distinct()
@@ -220,14 +222,13 @@ def page_outcomes(validated: DataFrame) -> DataFrame:
 def unnest(pages: DataFrame) -> DataFrame:
     """Every record once, uncleaned: its JSON type, its code if that is a scalar, and its text."""
     code = _raw(CODE)
-    return with_fields(raw_records(distinct_pages(pages)), [CODE.upper()]).select(
+    records = with_fields(marked_records(distinct_pages(pages)), [CODE.upper()]).select(
         *ARRIVAL,
-        F.when(F.col("fields").isNotNull(), "object")
-        .otherwise(JsonValue(F.col("record")).json_type)
-        .alias("json_type"),
-        F.when(~code.is_container, code.text).alias(CODE),
-        F.to_json("record").alias("record"),
+        F.when(~code.is_container, without_marks(code.text)).alias(CODE),
+        exact_json(F.col("record")).alias("record"),
     )
+    json_type = type_of_json(F.col("record")).alias("json_type")
+    return records.select(*ARRIVAL, json_type, CODE, "record")
 
 
 def sample(pages: DataFrame, n: int = 3) -> DataFrame:

@@ -18,6 +18,13 @@ def printed(variant: Column) -> Column:
     return F.try_variant_get(variant, "$", "string")
 
 
+def type_of_json(text: Column) -> Column:
+    """The type of the value that compact JSON ``text`` spells, which its first character tells."""
+    names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    cases = (F.when(text.startswith(first), name) for first, name in names.items())
+    return F.coalesce(*cases, F.lit("number"))
+
+
 class JsonValue:
     """A JSON value that may be absent, null or of any type.
 

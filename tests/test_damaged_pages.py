@@ -6,6 +6,7 @@ import random
 import pytest
 
 from jobmart.feed import pages, records
+from jobmart.sources.scratch import staged
 from tests.support import frame, page, rows_of
 
 VALUES = [
@@ -61,9 +62,7 @@ def test_the_same_records_come_out(feed, bodies):
     texts = rows_of(records.unnest(feed).orderBy("page", "pos").select("record"))
     expected = [element for body in bodies for element in elements_of(body) or []]
     for (text,), element in zip(texts, expected, strict=True):
-        # Half of a surrogate pair has no UTF-8 form, so it becomes a question mark.
-        storable = json.dumps(element, ensure_ascii=False).encode(errors="replace")
-        assert json.loads(text) == json.loads(storable)
+        assert json.loads(text) == element
 
 
 def test_every_record_gets_a_status_and_none_stops_the_load(feed, bodies):
@@ -73,24 +72,47 @@ def test_every_record_gets_a_status_and_none_stops_the_load(feed, bodies):
     assert len(loaded) + len(refused) == sum(len(elements_of(body) or []) for body in bodies)
 
 
-@pytest.mark.parametrize(
-    "value, is_readable",
-    [
-        ("[" * 900 + "]" * 900, True),
-        ("[" * 5_000 + "]" * 5_000, False),
-        ("1e99999999999", True),
-        ("9" * 5_000, True),
-    ],
-    ids=["deep", "beyond the parser's depth", "very large", "very long"],
-)
-def test_extreme_values_do_not_stop_the_load(spark, value, is_readable):
-    body = f'{{"resultados": [{{"CODIGO_VACANTE": "a", "TELETRABAJO": {value}}}]}}'
-    feed = frame(spark, "feed_pages", [page(1, body), page(2, [{"CODIGO_VACANTE": "b"}])])
-    validated = records.validate(feed)
-    assert rows_of(records.quarantine(validated).select("status")) == [("rejected",)] * is_readable
-    outcomes = records.page_outcomes(validated).orderBy("page")
-    assert rows_of(outcomes.select("readable")) == [(is_readable,), (True,)]
-    assert rows_of(records.loadable(validated).select("codigo_vacante")) == [("b",)]
+def nested(inner: str, levels: int) -> str:
+    return '[{"ñ":' * (levels // 2) + inner + "}]" * (levels // 2)
+
+
+def test_an_extreme_value_costs_neither_its_page_nor_its_text(spark):
+    values = [
+        "[" * 900 + "]" * 900,
+        "[" * 1_001 + "]" * 1_001,
+        "[" + nested('"]\\"\\\\\\ud83d"', 50_000) + ',"x",' + nested("1e999", 2_000) + "]",
+        "1e99999999999",
+        "9" * 5_000,
+        '"\\ud83d \\\\ud83d"',
+        '"' + "x" * 21_000_000 + '"',
+    ]
+    sent = [f'{{"CODIGO_VACANTE":"a","TELETRABAJO":{value}}}' for value in values]
+    bodies = (f'{{"resultados": [{record}, {{"CODIGO_VACANTE": "b"}}]}}' for record in sent)
+    feed = frame(spark, "feed_pages", [page(number, body) for number, body in enumerate(bodies)])
+
+    with staged(spark, feed) as stored, staged(spark, records.validate(stored)) as validated:
+        refused = records.quarantine(validated).select("codigo_vacante", "status")
+        assert rows_of(refused) == [("a", "rejected")] * len(sent)
+        assert rows_of(records.loadable(validated).select("codigo_vacante")) == [("b",)] * len(sent)
+        texts = dict(rows_of(records.unnest(stored).where("pos = 0").select("page", "record")))
+    assert [texts[number] == record for number, record in enumerate(sent)] == [True] * len(sent)
+
+
+def test_damage_far_below_the_surface_is_noticed(spark):
+    inner = ["1", '\n"a"\t', "1,", "'a'", "NaN", '"\\x"', '"\n"', "[}", "01", ""]
+    bodies = [f'{{"resultados": [{nested(text, 3_000)}]}}' for text in inner]
+    bodies += [f'{bodies[0]}, "more": 1', f"{bodies[0]}}}", f"1],[{bodies[0]}"]
+    feed = frame(spark, "feed_pages", [page(number, body) for number, body in enumerate(bodies)])
+    counts = pages.describe_pages(feed).orderBy("page").select("n_records")
+    assert rows_of(counts) == [(1,), (1,)] + [(None,)] * (len(bodies) - 2)
+
+
+def test_a_huge_number_stays_a_number_among_the_raw_records(spark):
+    sent = [str(10**40), f'"{10**40}"', '{"CODIGO_VACANTE":1e999}', '{"CODIGO_VACANTE":"a\\udc00"}']
+    feed = frame(spark, "feed_pages", [page(1, f'{{"resultados": [{", ".join(sent)}]}}')])
+    unnested = records.unnest(feed).orderBy("pos").select("json_type", "codigo_vacante", "record")
+    types, codes = ["number", "string", "object", "object"], [None, None, "1e999", "a?"]
+    assert rows_of(unnested) == list(zip(types, codes, sent))
 
 
 def test_huge_numbers_keep_their_text(spark):
