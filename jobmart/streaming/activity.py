@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.measures import utc_date
+from jobmart.operators.joins import narrowed_to
+from jobmart.operators.latest import latest
 from jobmart.schemas import CODE
-from jobmart.sources.store import Draft, Store
+from jobmart.sources.scratch import staged
+from jobmart.sources.store import Draft, Snapshot, Store
 from jobmart.streaming.batches import StreamJob, first_arrivals, with_earlier
 
 DAILY_ACTIVITY = "daily_activity"
 STALE_POSTINGS = "stale_postings"
 _SIGHTINGS = "sightings"
+_CUTOFF = "cutoff"
 
 
 def daily_activity(updates: DataFrame, store: Store) -> StreamJob:
@@ -57,24 +61,47 @@ def _per_posting(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _still_stale(verdicts: DataFrame) -> DataFrame:
+    return latest(verdicts, [CODE], ["version"]).where("is_stale")
+
+
+def _cutoff(snapshot: Snapshot) -> int | None:
+    """The moment, in microseconds, before which a last sighting makes a posting stale."""
+    return snapshot.read(_CUTOFF).first().cutoff if _CUTOFF in snapshot else None
+
+
 def stale_postings(
     updates: DataFrame, store: Store, silence: timedelta = timedelta(days=14)
 ) -> StreamJob:
     """Keep the postings last seen more than ``silence`` before the newest update of all.
 
-    The load never deletes, so this list is the only sign that a posting was withdrawn.
+    The load never deletes, so this list is the only sign that a posting was withdrawn. A batch adds
+    verdicts only for its own codes and those that the cutoff passes; :func:`stale_list` reads them.
     """
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        seen = F.col("seen_at")
+        # Moments are kept as numbers, whose Parquet statistics let a scan skip other days.
+        seen, last_seen = F.unix_micros("seen_at"), F.col("last_seen")
         entries = batch.select(
             CODE, seen.alias("first_seen"), seen.alias("last_seen"), F.lit(1).alias("sightings")
         )
-        draft.append(_SIGHTINGS, _per_posting(entries), fold=_per_posting)
-        sightings = draft.read(_SIGHTINGS)
-        last_seen = F.unix_micros("last_seen")
-        silent_for = sightings.agg(F.max(last_seen)).scalar() - last_seen
-        stale = _per_posting(sightings).where(silent_for > silence // timedelta(microseconds=1))
-        draft.replace(STALE_POSTINGS, stale)
+        sighted = draft.append(_SIGHTINGS, _per_posting(entries), fold=_per_posting)
+        cutoffs = sighted.select((last_seen - silence // timedelta(microseconds=1)).alias("cutoff"))
+        newest = with_earlier(draft, _CUTOFF, cutoffs).agg(F.max("cutoff").alias("cutoff"))
+        draft.replace(_CUTOFF, newest)
+
+        sightings, is_stale = draft.read(_SIGHTINGS), last_seen < _cutoff(draft)
+        passed = sightings.where(is_stale & (last_seen >= _cutoff(draft.before)))
+        with staged(draft.spark, sighted.unionByName(passed).select(CODE)) as touched:
+            verdicts = _per_posting(narrowed_to(sightings, touched, [CODE])).withColumns(
+                {"is_stale": is_stale, "version": F.lit(draft.version)}
+            )
+            moments = {name: F.timestamp_micros(name) for name in ("first_seen", "last_seen")}
+            draft.append(STALE_POSTINGS, verdicts.withColumns(moments), fold=_still_stale)
 
     return StreamJob(first_arrivals(updates, ["update_id", CODE, "seen_at"]), store, step)
+
+
+def stale_list(store: Store) -> DataFrame:
+    """The postings that are stale now, with their first and last sightings and their number."""
+    return _still_stale(store.read(STALE_POSTINGS)).drop("is_stale", "version")

@@ -66,7 +66,7 @@ def stream_stale_postings(
 ) -> DataFrame:
     """The postings that the source has not sent for more than 14 days."""
     job = activity.stale_postings(_updates(spark, data_dir), Store(spark, output))
-    return job.catch_up().read(activity.STALE_POSTINGS)
+    return activity.stale_list(job.catch_up())
 
 
 def stream_crawl_sessions(

@@ -168,3 +168,18 @@ def test_a_store_without_its_checkpoint_is_refused(spark, tmp_path):
     shutil.copytree(tmp_path / "output", tmp_path / "copy", ignore=lambda *_: ["_checkpoint"])
     with pytest.raises(Exception, match="checkpoint"):
         queries.stream_daily_activity(spark, str(tmp_path), f"{tmp_path}/copy")
+
+
+def test_a_batch_judges_only_its_own_codes_and_those_that_the_cutoff_passes(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "output"))
+    batches = [
+        ({"old": 0, "back": 1, "fading": 6, "fresh": 20}, "back fading fresh old", "back old"),
+        ({"back": 21}, "back fading", "fading old"),
+    ]
+    for days, judged, stale in batches:
+        rows = [update(day, code, seen_at=START + timedelta(day)) for code, day in days.items()]
+        add_file(tmp_path, "posting_updates", rows)
+        listed = queries.stream_stale_postings(spark, str(tmp_path), store.root)
+        written = spark.read.parquet(store.snapshot().folders(activity.STALE_POSTINGS)[-1])
+        assert [row[0] for row in sorted_rows(written)] == judged.split()
+        assert [row[0] for row in sorted_rows(listed)] == stale.split()
