@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import fingerprint, fold, shrink, words
-from jobmart.operators.joins import lookup, shuffled
+from jobmart.operators.joins import broadcast_if_small, lookup, shuffled
 from jobmart.schemas import CODE, SECTOR
 from jobmart.sources.scratch import checkpoint
 
@@ -31,6 +31,13 @@ TRAIT_CHAINS = (
 REQUIRED_ANY = {"occupation", "sector"}
 WEIGHTS = {trait: weight for line in TRAIT_CHAINS for trait, weight in line.items()}
 
+_LABELS = {
+    "sector": SECTOR,
+    "department": "departamento",
+    "town": "municipio",
+    "education": "nivel_estudios",
+}
+
 
 def open_on(postings: DataFrame, day: date) -> DataFrame:
     """The postings published by ``day`` that have not expired before it."""
@@ -38,22 +45,24 @@ def open_on(postings: DataFrame, day: date) -> DataFrame:
     return postings.where((F.col("fecha_publicacion") <= day) & (expiry.isNull() | (expiry >= day)))
 
 
+def _plain(text: Column) -> Column:
+    return F.array_join(words(fold(text)), " ")
+
+
 def _describe(postings: DataFrame) -> DataFrame:
     """Each posting's traits, free of case, accents and punctuation, and null where unknown.
 
     ``profile`` stands for all of its traits, and ``listed`` sorts as the listing does.
     """
-    sources = {
-        "role": F.coalesce(F.nullif(F.trim("cargo"), F.lit("")), "titulo_vacante"),
-        "sector": F.col(SECTOR),
-        "department": F.col("departamento"),
-        "town": F.col("municipio"),
-        "education": F.col("nivel_estudios"),
-    }
-    plain = {trait: F.array_join(words(fold(text)), " ") for trait, text in sources.items()}
+    # Folding is dear, so labels are folded once per spelling. Only the role is free text.
+    spellings = postings.select(F.explode(F.array(*_LABELS.values())).alias("spelling")).distinct()
+    folded = broadcast_if_small(spellings.withColumn("plain", _plain(F.col("spelling"))))
+    for trait, label in _LABELS.items():
+        postings = lookup(postings, folded.toDF(label, trait), [label])
+    role = F.coalesce(F.nullif(F.trim("cargo"), F.lit("")), "titulo_vacante")
     listed = F.struct((-F.unix_date("fecha_publicacion")).alias("age"), CODE).alias("listed")
     return (
-        postings.withColumns(plain)
+        postings.withColumn("role", _plain(role))
         .withColumn("occupation", F.substring_index("role", " ", 1))
         .select(listed, *(shrink(F.nullif(trait, F.lit(""))).alias(trait) for trait in WEIGHTS))
         .withColumn("profile", fingerprint(*WEIGHTS))
