@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.session import fixed_partitions
@@ -42,6 +42,15 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, l
     return hot
 
 
+def _spread_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column
+) -> DataFrame:
+    # The salt depends only on the row and its partition, so a retried task deals the same way.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -54,11 +63,28 @@ def salted_lookup(
     if not hot:
         return lookup(rows, table, keys, how)
     cases = (F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hot.items())
-    salts = F.coalesce(*cases, F.lit(1))
-    # The salt depends only on the row and its partition, so a retried task deals the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return _spread_lookup(rows, table, keys, how, F.coalesce(*cases, F.lit(1)))
+
+
+def lazily_salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`salted_lookup` that reads nothing until its result is used.
+
+    A subquery finds the hot keys, of which there are fewer than two per task. It counts exactly,
+    since both sides of the join must get the same answer.
+    """
+    key, tasks = F.xxhash64(*keys), fixed_partitions(rows.sparkSession)
+    half_shares = F.floor(2 * tasks * (F.col("count") - 1) / rows.agg(F.count("*")).scalar())
+    hot = (
+        rows.groupBy(key.alias("hash"))
+        .count()
+        .select("hash", (4 * half_shares).cast("int").alias("salts"))
+        .where(F.col("salts") > 0)
+        .agg(F.map_from_entries(F.collect_list(F.struct("hash", "salts"))))
+    )
+    salts = F.coalesce(F.try_element_at(hot.scalar(), key), F.lit(1))
+    return _spread_lookup(rows, table, keys, how, salts)
 
 
 def narrowed_to(table: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:

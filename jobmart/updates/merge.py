@@ -4,13 +4,14 @@ A *change* is the winning version of a posting: the 18 posting columns and its w
 list, one row per code. It overwrites every stored value, nulls included. No posting is deleted.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.cleaning import until_null
-from jobmart.operators.joins import salted_lookup
+from jobmart.operators.joins import lazily_salted_lookup, salted_lookup
 from jobmart.operators.latest import latest, newer_than
 from jobmart.schemas import ATTRIBUTES, CODE, PROVIDER, PROVIDER_LIST, Tables
 from jobmart.sources.store import Draft
@@ -67,15 +68,18 @@ def unapplied(draft: Draft, ledger: str, updates: DataFrame) -> DataFrame:
     return newer_than(winners, draft.before.read(ledger), CODE, ["update_id"])
 
 
-def replace_links(links: DataFrame, changes: DataFrame) -> DataFrame:
+def replace_links(
+    links: DataFrame, changes: DataFrame, join: Callable[..., DataFrame] = salted_lookup
+) -> DataFrame:
     """The provider links after the changes. A null or empty list clears a posting's links."""
-    untouched = salted_lookup(links, changes.select(CODE), [CODE], "left_anti")
+    untouched = join(links, changes.select(CODE), [CODE], "left_anti")
     return untouched.unionByName(listed_providers(changes))
 
 
 def apply_changes(tables: Tables, changes: DataFrame) -> Tables:
-    """Both tables after the changes."""
-    return Tables(upsert(tables.vacantes, changes), replace_links(tables.prestadores, changes))
+    """Both tables after the changes. Neither is read until it is used."""
+    links = replace_links(tables.prestadores, changes, lazily_salted_lookup)
+    return Tables(upsert(tables.vacantes, changes), links)
 
 
 def link_changes(links: DataFrame, updates: DataFrame) -> DataFrame:

@@ -72,11 +72,22 @@ def test_a_body_is_parsed_once_in_the_jvm_and_never_shuffled(spark, sample_dir,
     assert "Python" not in plan
 
 
-def test_a_large_town_sends_only_its_top_roles_to_the_window(spark, sample_dir):
-    plan = executed_plan(catalog.run("top_roles_per_municipality", spark, sample_dir))
+@pytest.mark.parametrize("name", ["top_roles_per_municipality", "inclusion_report"])
+def test_a_task_sends_only_its_leaders_to_a_ranking(spark, sample_dir, name):
+    plan = executed_plan(catalog.run(name, spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_deferred_changes_read_no_link_until_the_links_are_used(spark):
+    failing = F.raise_error(F.lit("the links were read")).cast("string")
+    links = frame(spark, "prestadores", [link("a", "p")]).withColumn("codigo_vacante", failing)
+    changes = merge.loaded_at(frame(spark, "posting_updates", [update(1, "b")]), LOAD_TIME)
+    merged = merge.apply_changes(Tables(frame(spark, "vacantes", [posting("a")]), links), changes)
+    assert merged.vacantes.count() == 2
+    with pytest.raises(Exception, match="the links were read"):
+        merged.prestadores.collect()
+
+
 def test_stored_postings_are_merged_without_a_shuffle(spark, awkward_dir, as_if_large, tmp_path):
     updates, root = read_updates(spark, awkward_dir), str(tmp_path / "the team's warehouse")
     expected = run_sql(awkward_dir, catalog.equivalent_sql()["write_tables"])
