@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches and lists here are small, so a task can hold many before it resorts to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # This is also the least that a task scans, and a megabyte of the feed unpacks to ten of JSON.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load generates more classes than the default 100, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
