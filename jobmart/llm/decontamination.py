@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -115,15 +116,28 @@ class _Scanner:
                 if counts[short[place]] < size:
                     yield short[place], firsts[short[place]], self._members[size][found]
 
-    def _similarity(self, passage: str, item: int) -> float:
+    def _best_stretch(self, around: list[str], window: int, item: int) -> tuple[float, int, int]:
+        """The similarity, first word and last word of the passage that is most like an item.
+
+        Added or dropped words make a copy longer or shorter than the window that starts at
+        ``window``, so the stretch between the item's outermost shingles is tried as well.
+        """
         _, text, weights = self._items[item]
-        wanted = shingles(text.split(), self._matching.shingle_words)
-        present = shingles(spelt_words(passage), self._matching.shingle_words)
+        size = self._matching.shingle_words
+        wanted = shingles(text.split(), size)
 
         def weight(some: set[str]) -> float:
             return sum(sorted(weights.get(shingle, 1.0) for shingle in some))
 
-        return weight(wanted & present) / weight(wanted | present)
+        def scored(first: int, end: int) -> tuple[float, int, int]:
+            present = shingles(around[first:end], size)
+            return weight(wanted & present) / weight(wanted | present), first, end - 1
+
+        tried = [scored(window, min(window + self._lengths[item], len(around)))]
+        hits = [at for at in range(len(around)) if " ".join(around[at : at + size]) in wanted]
+        if hits:
+            tried.append(scored(hits[0], hits[-1] + size))
+        return max(tried, key=lambda stretch: stretch[0])
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the most similar passage (of equals, the first) per item that it holds."""
@@ -134,11 +148,16 @@ class _Scanner:
             earlier = best[text][item][-1] if item in best[text] else 0
             if earlier == 1:
                 continue
-            last = min(first + self._lengths[item], words.first_word[text + 1]) - 1
+            length = self._lengths[item]
+            slack = ceil(length / self._matching.min_similarity) - length
+            low = max(first - slack, words.first_word[text])
+            high = min(first + length + slack, words.first_word[text + 1])
             origin = words.first_character[text]
-            start, end = int(words.starts[first] - origin), int(words.ends[last] - origin)
-            similarity = self._similarity(texts[text][start:end], item)
+            starts, ends = words.starts[low:high] - origin, words.ends[low:high] - origin
+            around = spelt_words(texts[text][starts[0] : ends[-1]])
+            similarity, opening, closing = self._best_stretch(around, first - low, item)
             if similarity >= self._matching.min_similarity and similarity > earlier:
+                start, end = int(starts[opening]), int(ends[closing])
                 best[text][item] = (self._items[item][0], start, end, similarity)
         return [list(found.values()) for found in best]
 

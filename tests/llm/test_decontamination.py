@@ -97,3 +97,16 @@ def test_the_query_finds_every_quoted_item_and_little_else(spark, sample_dir):
     quoted = {(doc, item) for doc in docs for item in items if items[item] in docs[doc]}
     leaks = queries.benchmark_leaks(spark, sample_dir).collect()
     assert quoted and quoted == {(row.doc_id, row.item_id) for row in leaks if row.similarity == 1}
+
+
+def test_a_copy_with_added_or_dropped_words_is_measured_at_its_own_length(spark):
+    words = ITEMS[6].rstrip(".").split()
+    longer = " ".join([*words[:200], *(f"added{n}" for n in range(20)), *words[200:]])
+    shorter = " ".join(words[:200] + words[220:])
+    before, after = f"{prose(1, 300)} ", f" {prose(2, 300)}"
+    docs = documents(spark, [(1, before + longer + after), (2, before + shorter + after)])
+    matching = decontamination.Matching(min_similarity=0.9)
+    assert in_order(find_leaks(docs, benchmark(spark, [(6, ITEMS[6])]), matching).collect()) == [
+        (1, 6, len(before), len(before + longer), 392 / 420),
+        (2, 6, len(before), len(before + shorter), 372 / 400),
+    ]
