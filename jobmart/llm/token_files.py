@@ -27,7 +27,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from jobmart.llm.arrays import bounded_slices, cut_bytes, flat_bytes, offsets_of, text_slices
 from jobmart.llm.huffman import CanonicalCode, code_lengths
 from jobmart.llm.task_files import MANIFEST, created, new_folder, opened, part_name
-from jobmart.llm.vocabulary import SHARING_BYTES, encode_by_word, word_starts
+from jobmart.llm.vocabulary import SHARING_BYTES, WordMemo, encode_by_word, word_starts
 from jobmart.operators.ordering import in_order, running, running_sum
 from jobmart.sources.files import Location
 from jobmart.sources.scratch import checkpoint, staged
@@ -65,10 +65,11 @@ class _TextEncoder:
         )
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._word_ids = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words_stand_alone:
-            return encode_by_word(texts, self._encode_words)
+            return encode_by_word(texts, self._word_ids)
         return self._encode_each(texts)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:

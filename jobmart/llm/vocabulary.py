@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from jobmart.llm.arrays import cut_bytes, flat_bytes
 
@@ -15,6 +16,8 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words are shared within this much text. More saves work and costs memory.
 SHARING_BYTES = 16 * 2**20
+# Beyond that, a task remembers this many bytes of words and their ids.
+MEMO_BYTES = 32 * 2**20
 
 _SPACE = 0x20
 # The first bytes, in UTF-8, of the white space beyond ASCII.
@@ -28,17 +31,44 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Marks each space that its text follows with something other than white space.
+    """Marks where :data:`SPLIT_PATTERN` starts a piece and splits both sides as if they were alone.
 
-    :data:`SPLIT_PATTERN` always starts a piece there and splits both sides as if they stood alone.
+    That is at a space that its text follows with something other than white space, and at any
+    ASCII character that ends a run of ASCII letters.
     """
     marks = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == _SPACE)
     marks[spaces] = _NEVER_SPACE[data[1:][spaces]]
     marks[offsets[1:] - 1] = False
+    is_letter = (data | 0x20) - ord("a") < 26
+    marks[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     return marks
 
 
+class WordMemo:
+    """Spares ``encode`` the words that it has met, and starts afresh when they outgrow a limit."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = MEMO_BYTES):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._words = self._ids = None
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``words``."""
+        if self._words is None or self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._words, self._ids = words, self._encode(words)
+            return self._ids
+        # Searching this way round builds the hash table from the smaller side.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+
 def encode_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """The ids of ``texts``, from calling ``encode`` on their distinct words."""
     data, offsets = flat_bytes(texts)

@@ -12,6 +12,7 @@ from jobmart.llm.bpe import BytePairCodec, TreeEncoder, encode_documents, read_t
 from jobmart.llm.vocabulary import (
     MULTILINGUAL_RANKS,
     SPLIT_PATTERN,
+    WordMemo,
     encode_by_word,
     vocabulary_file,
 )
@@ -60,6 +61,34 @@ def test_sharing_words_changes_no_id(encoder, library, texts):
     assert encode_by_word(pa.array(texts), encode).to_pylist() == list(map(library, texts))
 
 
+@settings(deadline=None, max_examples=200, database=None)
+@given(
+    st.lists(st.lists(TRICKY | st.text(" @AZ[`az{'s"), min_size=1, max_size=3), max_size=5),
+    st.sampled_from([0, 200, 2**20]),
+)
+def test_remembering_and_forgetting_words_changes_no_id(encoder, library, slices, max_bytes):
+    def encode(words):
+        return pa.array(list(map(encoder.encode, words.to_pylist())), pa.list_(pa.int32()))
+
+    memo = WordMemo(encode, max_bytes)
+    for texts in slices:
+        assert encode_by_word(pa.array(texts), memo).to_pylist() == list(map(library, texts))
+
+
+@pytest.mark.parametrize(("max_bytes", "times"), [(2**20, 1), (0, 2)])
+def test_a_word_is_encoded_once_whatever_follows_it_until_it_is_forgotten(max_bytes, times):
+    asked = []
+
+    def encode(words):
+        asked.extend(words.to_pylist())
+        return pa.array([[0]] * len(words))
+
+    memo = WordMemo(encode, max_bytes)
+    for text in ("a cat, a cat.", "the cat!"):
+        encode_by_word(pa.array([text]), memo)
+    assert asked.count(" cat") == times
+
+
 @pytest.mark.parametrize(("unit", "times"), [("a", 20001), ("=", 9999), (" ", 5000), ("ab", 333)])
 def test_long_runs_move_every_seam(encoder, library, unit, times):
     assert encoder.encode(unit * times) == library(unit * times)
