@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm.arrays import offsets_of, ranges, text_slices
-from jobmart.llm.vocabulary import SHARING_BYTES, SPLIT_PATTERN, encode_by_word
+from jobmart.llm.vocabulary import SHARING_BYTES, SPLIT_PATTERN, WordMemo, encode_by_word
 
 LEAF_BYTES = 4
 # Decoding joins this many neighbours at each level of its tree.
@@ -54,13 +54,12 @@ class TreeEncoder:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._windows = _Memo(self.merge)
         self._halves = _Memo(self.reduce)
-        self._pieces = _Memo(self._encode_piece)
 
     def encode(self, text: str) -> list[int]:
         """The ids of each piece of ``text`` in turn."""
         ids = []
         for piece in self._split(text):
-            ids += self._pieces[piece]
+            ids += self._encode_piece(piece)
         return ids
 
     def _encode_piece(self, piece: str) -> Ids:
@@ -141,20 +140,32 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks_path: str):
         self._tokens = spark.sparkContext.broadcast(read_tokens(ranks_path))
 
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        encoder = TreeEncoder(self._tokens.value)
+
+        @WordMemo
+        def encode_words(words: pa.Array) -> pa.ListArray:
+            ids = map(encoder.encode, words.to_numpy(zero_copy_only=False))
+            return pa.array(ids, pa.list_(pa.int32()), size=len(words))
+
+        for texts in text_slices(batches, SHARING_BYTES // 4):
+            yield encode_by_word(texts, encode_words)
+
+    def round_trip(self, batches: Iterator[pa.Array]) -> Iterator[tuple[pa.ListArray, pa.Array]]:
+        """Within a task: the ids of each slice of the texts, and the bytes that they decode to.
+
+        Decoding a column that is also used as ids would take a second worker and a copy of both.
+        """
+        table = pa.array(self._tokens.value, pa.binary())
+        for ids in self._encoded(batches):
+            yield ids, _concatenated(ids, table)
+
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length, without special tokens. Null gives no ids."""
-        tokens = self._tokens
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = TreeEncoder(tokens.value)
-
-            def encode_words(words: pa.Array) -> pa.ListArray:
-                ids = map(encoder.encode, words.to_numpy(zero_copy_only=False))
-                return pa.array(ids, pa.list_(pa.int32()), size=len(words))
-
-            for texts in text_slices(batches, SHARING_BYTES // 4):
-                yield encode_by_word(texts, encode_words)
+            return self._encoded(batches)
 
         # The mark keeps Spark from encoding a text anew for each use of its ids.
         return encode.asNondeterministic()(text)

@@ -1,6 +1,7 @@
 """The operators applied to a folder of tables, each as a function of ``(spark, data_dir)``."""
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobmart.clock import LOAD_TIME
 from jobmart.llm import warc
-from jobmart.llm.bpe import BytePairCodec, encode_documents
+from jobmart.llm.bpe import BytePairCodec
 from jobmart.llm.corpus import in_fold, read, whole_text
 from jobmart.llm.decontamination import find_leaks
 from jobmart.llm.exact_dedup import exact_duplicates
@@ -97,16 +98,20 @@ def archive_contents(spark: SparkSession, data_dir: str, output: str | None = No
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text; return its number of tokens and the digests of both forms."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        packed = (each.values.to_numpy().astype("<u4") for each in ids)
-        return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())
-
     codec = BytePairCodec(spark, vocabulary_file(MULTILINGUAL_RANKS))
-    return encode_documents(read(spark, data_dir), codec).select(
-        "doc_id",
-        "n_tokens",
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+
+    def sha256(buffers: Iterable) -> pa.Array:
+        return pa.array([hashlib.sha256(each).hexdigest() for each in buffers], pa.string())
+
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, decoded in codec.round_trip(batches):
+            columns = {
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "ids_sha256": sha256(each.values.to_numpy().astype("<u4") for each in ids),
+                "decoded_sha256": sha256(decoded.to_pylist()),
+            }
+            yield pa.record_batch(columns).to_struct_array()
+
+    digested = read(spark, data_dir).select("doc_id", digests("text").alias("digests"))
+    return digested.select("doc_id", "digests.*")

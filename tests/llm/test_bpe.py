@@ -104,10 +104,21 @@ def test_odd_rows_are_encoded_and_decoded(spark, library):
     assert encode_documents(documents(spark, []), codec).collect() == []
 
 
-def test_the_query_agrees_with_the_library(spark, sample_dir, library):
-    def digests(doc_id, text):
-        ids = np.array(library(text), "<u4")
-        return doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, text.encode()))
+def digests(library, doc_id, text):
+    ids = np.array(library(text), "<u4")
+    return doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, text.encode()))
+
 
-    wanted = [digests(*row) for row in table_rows(sample_dir, "documents", "doc_id", "text")]
+def test_the_query_agrees_with_the_library(spark, sample_dir, library):
+    rows = table_rows(sample_dir, "documents", "doc_id", "text")
+    wanted = [digests(library, *row) for row in rows]
     assert in_order(queries.byte_pair_round_trip(spark, sample_dir).collect()) == in_order(wanted)
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "null", "empty"])
+def test_the_query_takes_odd_rows_through_one_python_step(spark, tmp_path, capsys, library, rows):
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.byte_pair_round_trip(spark, str(tmp_path))
+    found.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    assert in_order(found.collect()) == in_order(digests(library, n, t or "") for n, t in rows)
