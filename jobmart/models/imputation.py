@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.models.features import category_terms, word_terms
+from jobmart.models.scoring import likeliest_labels
 from jobmart.operators.joins import lookup, salted_lookup, shuffled
 from jobmart.schemas import CODE, SECTOR
 from jobmart.sources.scratch import checkpoint
@@ -45,8 +46,8 @@ def _steps(logarithm: Column) -> Column:
     return F.rint(logarithm * STEPS_PER_LOG_UNIT).cast("bigint")
 
 
-def _label_scores(training: DataFrame, rest: DataFrame, terms: Column) -> DataFrame:
-    """The log ``score`` of each ``label`` that shares a term with a posting of ``rest``.
+def _model(training: DataFrame, terms: Column) -> DataFrame:
+    """Each ``term`` with its ``labels``: their log priors and the positive gains that it gives.
 
     Smoothing towards the overall mix makes a term add nothing to the labels that it was never seen
     with, which is what lets the model stay sparse.
@@ -57,9 +58,14 @@ def _label_scores(training: DataFrame, rest: DataFrame, terms: Column) -> DataFr
     counts = training.select(label, term).groupBy("term", "label").count()
     gain = _steps(F.log1p(F.col("count") / (SMOOTHING_POSTINGS * F.col("p")))).alias("gain")
     entry = F.struct("label", _steps(F.log("p")).alias("prior"), gain)
-    model = checkpoint(
+    return checkpoint(
         lookup(counts, shares, ["label"]).groupBy("term").agg(F.collect_list(entry).alias("labels"))
     )
+
+
+def _label_scores(training: DataFrame, rest: DataFrame, terms: Column) -> DataFrame:
+    """The log ``score`` of each ``label`` that shares a term with a posting of ``rest``."""
+    model, term = _model(training, terms), F.explode(terms).alias("term")
     return (
         salted_lookup(checkpoint(rest.select(CODE, term)), shuffled(model), ["term"])
         .select(CODE, F.inline("labels"))
@@ -75,13 +81,10 @@ def _answers(rest: DataFrame, predictions: DataFrame, fallback: Column) -> DataF
 
 def _classify(postings: DataFrame, label: Column, terms: Column, cutoff: date) -> DataFrame:
     """The likeliest label, which without any known term is the commonest. Ties go by spelling."""
-
-    def likeliest(score: str) -> Column:
-        return F.min_by("label", F.struct(-F.col(score), "label")).alias("predicted")
-
     training, rest = _split(postings, label, cutoff)
-    best = _label_scores(training, rest, terms).groupBy(CODE).agg(likeliest("score"))
-    commonest = training.groupBy(F.col("actual").alias("label")).count().agg(likeliest("count"))
+    best = likeliest_labels(rest, terms, _model(training, terms))
+    counts = training.groupBy(F.col("actual").alias("label")).count()
+    commonest = counts.agg(F.min_by("label", F.struct(-F.col("count"), "label")))
     return _answers(rest, best, commonest.scalar())
 
 

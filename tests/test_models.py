@@ -1,13 +1,15 @@
 """The models against simple baselines, on postings that they have not learnt from."""
 
 import math
+import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart.models import forecast, imputation, markets, queries
+from jobmart.models import forecast, imputation, markets, queries, scoring
 from jobmart.sources.tables import read_postings
 from tests.support import assert_same_rows, frame, posting, rows_of, select, sorted_rows
 
@@ -129,6 +131,61 @@ def test_every_label_and_every_word_is_learnt(spark, name, examples):
     assert len(pairs) == len(examples) and all(actual == guess for actual, guess in pairs)
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows an executed plan wrote to its shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_further_posting_shuffles_a_few_rows_however_many_words_it_has(spark):
+    text = " ".join(f"w{n}" for n in range(100))
+    training = [
+        posting(sector, fecha_publicacion=EARLY, sector_economico=sector, descripcion_vacante=text)
+        for sector in "abcde"
+    ]
+
+    def cost(count: int) -> int:
+        rows = training + [posting(str(n), descripcion_vacante=text) for n in range(count)]
+        predicted = imputation.predict_sector(frame(spark, "vacantes", rows))
+        assert [row.predicted for row in predicted.collect()] == ["a"] * count
+        return shuffled_rows(predicted._jdf.queryExecution().executedPlan())
+
+    assert cost(2_000) - cost(1_000) <= 4 * 1_000
+
+
+@pytest.mark.parametrize("gains_per_step", [1, 100, 2**16])
+def test_sectors_match_naive_bayes_however_the_work_is_cut(spark, monkeypatch, gains_per_step):
+    monkeypatch.setattr(scoring, "SLICE_BYTES", 150)
+    monkeypatch.setattr(scoring, "GAINS_PER_STEP", gains_per_step)
+    rng, words = random.Random(1), [f"w{n}" for n in range(90)]
+    examples = [(sector, rng.sample(words[:70], 3)) for sector in "aZÁb" * 6 + "b"]
+    asked = [(str(n % 180), rng.sample(words, rng.randrange(5))) for n in range(200)]
+    asked.append((None, examples[0][1]))
+    shares = {name: n / len(examples) for name, n in Counter(name for name, _ in examples).items()}
+    counts = Counter((word, sector) for sector, own in examples for word in own)
+
+    def likeliest(code: str | None) -> str:
+        scores = {}
+        for word in (word for other, own in asked if code and other == code for word in own):
+            for sector, share in shares.items():
+                if count := counts[word, sector]:
+                    scores.setdefault(sector, round(math.log(share) * 1e6))
+                    scores[sector] += round(math.log1p(count / (2 * share)) * 1e6)
+        return min(scores, key=lambda sector: (-scores[sector], sector), default="b")
+
+    rows = [posting(code, descripcion_vacante=" ".join(own)) for code, own in asked]
+    for n, (sector, own) in enumerate(examples):
+        values = {"sector_economico": sector, "descripcion_vacante": " ".join(own)}
+        rows.append(posting(f"old {n}", fecha_publicacion=EARLY, **values))
+    predicted = rows_of(imputation.predict_sector(frame(spark, "vacantes", rows)))
+    assert Counter(predicted) == Counter((code, None, likeliest(code)) for code, _ in asked)
+
+
 def test_towns_are_told_apart_by_their_rarest_sectors(spark):
     rows = [
         posting("", departamento="d", municipio=str(town), sector_economico=sector)
