@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.joins import broadcast_if_small
-from jobmart.sources.scratch import checkpoint, scratch_folder
+from jobmart.sources.scratch import packed_checkpoint, scratch_folder
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -40,7 +40,7 @@ def keep_once(docs: DataFrame, digest: Column, verdicts: DataFrame) -> DataFrame
     ``verdicts`` has ``(doc_id, digest, kept)`` for every row of ``docs``. Only the exceptions are
     joined to the documents, so no text is shuffled while they measure small.
     """
-    exceptions = checkpoint(
+    exceptions = packed_checkpoint(
         verdicts.groupBy(F.struct("doc_id", "digest").alias("key"))
         .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
         .where(~F.col("kept") | (F.col("rows") > 1))

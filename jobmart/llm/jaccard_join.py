@@ -25,7 +25,7 @@ from jobmart.llm.skipping import SkippingIndex, TokenSet
 from jobmart.operators.components import linked_components
 from jobmart.operators.joins import lookup, salted_lookup, shuffled
 from jobmart.session import fixed_partitions
-from jobmart.sources.scratch import checkpoint
+from jobmart.sources.scratch import packed_checkpoint
 
 # A cell is planned for this many shingles, with each set counted as at least ``SET_LOAD``.
 CELL_LOAD, SET_LOAD = 2**18, 2**9
@@ -41,7 +41,7 @@ def _cells(sets: DataFrame) -> DataFrame:
     sets = sets.where(F.size("prefix") > 0)
     entries = sets.select("digest", "size", F.explode("prefix").alias("token"))
     lists = entries.groupBy("token").count().where(F.col("count") > 1)
-    homes = checkpoint(
+    homes = packed_checkpoint(
         salted_lookup(entries, shuffled(lists), ["token"])
         .groupBy("digest", "size")
         .agg(F.max(F.struct("count", "token"))["token"].alias("home"))
@@ -56,14 +56,14 @@ def _cells(sets: DataFrame) -> DataFrame:
         F.xxhash64("home", part).alias("cell"),
         F.xxhash64("home", F.shiftright(part, 1)).alias("parent"),
     )
-    return checkpoint(sets.join(cells, "digest"))
+    return packed_checkpoint(sets.join(cells, "digest"))
 
 
 def _tiles(cells: DataFrame, percent: int, side: str = "cell") -> DataFrame:
     """The pairs ``(host, guest)`` of cells that differ in ``side`` and may hold a match."""
     entries = cells.select("*", F.posexplode("prefix").alias("position", "token"))
     remaining = F.length("shared") / 8 - F.col("position")
-    blocks = checkpoint(
+    blocks = packed_checkpoint(
         entries.groupBy("token", F.col(side).alias("side"), "cell")
         .agg(F.min("size").alias("size"), F.max(remaining).alias("remaining"))
         .select("token", "side", F.struct("cell", "size", "remaining"))
@@ -109,7 +109,7 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
 def _forest(cells: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
     """The results of :func:`_join_tile` for the distinct ``tiles``."""
     visitors = F.explode(F.array_distinct(F.array("host", "guest"))).alias("cell")
-    return checkpoint(
+    return packed_checkpoint(
         cells.select("cell", "digest", "copies", "size", "shared")
         .join(shuffled(tiles.distinct().select("*", visitors)), "cell")
         .withColumn("is_guest", F.col("cell") != F.col("host"))
@@ -131,13 +131,17 @@ def _forest_of_all_links(cells: DataFrame, percent: int) -> DataFrame:
 
 
 def _forest_of_needed_links(cells: DataFrame, percent: int) -> DataFrame:
-    """The same components, without the tiles whose cells are already known to be connected."""
+    """The same components, without the tiles whose cells are already known to be connected.
+
+    What the first tiles join is passed on as finished stars, so its chains are followed only once.
+    The ``links`` of this forest are no full counts.
+    """
     tops = _tiles(cells.where(F.col("cell") == F.col("parent")), percent)
     tree = tops.union(cells.select("parent", "cell")).union(cells.select("cell", "cell"))
     forest = _forest(cells, tree, percent)
 
     rooted = cells.select("digest", "cell").join(_roots(forest), "digest", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "digest"))
+    rooted = packed_checkpoint(rooted.withColumn("root", F.coalesce("root", "digest")))
     counts = rooted.groupBy("cell", "root").count()
     leaders = counts.groupBy("cell").agg(F.max(F.struct("count", "root"))["root"].alias("leader"))
     # A cell takes the side of its largest component, and its other sets leave as a side apart.
@@ -147,13 +151,14 @@ def _forest_of_needed_links(cells: DataFrame, percent: int) -> DataFrame:
         F.xxhash64("cell", follows).alias("cell"),
         F.when(follows, F.hex("root")).otherwise(F.hex("cell")).alias("side"),
     )
-    parted = checkpoint(cells.drop("cell").join(sides, "digest"))
-    return forest.union(_forest(parted, _tiles(parted, percent, "side"), percent))
+    parted = packed_checkpoint(cells.drop("cell").join(sides, "digest"))
+    stars = rooted.select("digest", "root", F.lit(0).alias("links"))
+    return stars.union(_forest(parted, _tiles(parted, percent, "side"), percent))
 
 
 def _components(forest: DataFrame, distinct: DataFrame) -> DataFrame:
     """``digest, component_id, links`` for the texts that are linked to other texts."""
-    linked = checkpoint(
+    linked = packed_checkpoint(
         forest.groupBy("digest")
         .agg(F.sum("links").alias("links"))
         .join(distinct.select("digest", "first_id"), "digest")
@@ -167,9 +172,9 @@ def _components(forest: DataFrame, distinct: DataFrame) -> DataFrame:
 def _joined(docs: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be from 1 to 100 percent")
-    size = F.octet_length(whole_text()) + 64
-    rows = checkpoint(docs.select("doc_id", text_digest().alias("digest"), size.alias("bytes")))
-    distinct = checkpoint(
+    size = (F.octet_length(whole_text()) + 64).alias("bytes")
+    rows = packed_checkpoint(docs.select("doc_id", text_digest().alias("digest"), size))
+    distinct = packed_checkpoint(
         rows.groupBy("digest").agg(
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("copies"),

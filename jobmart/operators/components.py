@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.joins import lookup, salted_lookup, shuffled
-from jobmart.sources.scratch import checkpoint
+from jobmart.sources.scratch import packed_checkpoint
 
 # A task collapses its edges in chunks of about this many, which bounds its memory.
 EDGES_PER_CHUNK = 500_000
@@ -53,7 +53,7 @@ def _collapse_partitions(edges: DataFrame) -> DataFrame:
             yield to_stars(held)
 
     # Rebalancing brings a node's edges together, but splits a partition that grows too large.
-    return checkpoint(edges.hint("rebalance", "node").mapInArrow(collapse, edges.schema))
+    return packed_checkpoint(edges.hint("rebalance", "node").mapInArrow(collapse, edges.schema))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

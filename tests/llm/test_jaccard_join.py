@@ -8,6 +8,8 @@ import pytest
 from jobmart.llm import jaccard_join, queries, shingle_sets, statements
 from jobmart.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from jobmart.llm.skipping import SkippingIndex, TokenSet
+from jobmart.operators import components
+from jobmart.session import configured
 from tests.llm.support import documents, in_order, odd_rows, prose, run_sql
 from tests.support import assert_same_rows, groups_of
 
@@ -94,6 +96,38 @@ def test_a_crowd_of_near_copies_needs_tiles_in_proportion_to_its_size(spark, mon
     assert sum(tile_counts) < 3 * 2000 / 20
 
 
+def test_a_crowd_of_near_copies_stays_cheap_to_plan_and_schedule(spark, monkeypatch):
+    roots, large_star = jaccard_join._roots, components._large_star
+    passes, tasks, estimate_bits = [], [], []
+
+    def searching(forest):
+        passes.append(0)
+        found = roots(forest)
+        tasks.extend(rows.rdd.getNumPartitions() for rows in (forest, found))
+        estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        estimate_bits.append(estimate.bit_length())
+        return found
+
+    def passing(edges):
+        passes[-1] += 1
+        return large_star(edges)
+
+    monkeypatch.setattr(jaccard_join, "_roots", searching)
+    monkeypatch.setattr(components, "_large_star", passing)
+    cores, words = spark.sparkContext.defaultParallelism, prose(1, 200).split()
+    edited = ([*words[: n % 200], f"x{n}", *words[n % 200 + 1 :]] for n in range(400))
+    settings = {
+        "spark.sql.shuffle.partitions": str(3 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, settings):
+        kept = drop_near_duplicates(documents(spark, enumerate(map(" ".join, edited))))
+        assert [row.doc_id for row in kept.collect()] == [0]
+    assert max(estimate_bits) <= 64
+    assert max(tasks) <= 2 * cores
+    assert passes[1:] == [0]
+
+
 def test_one_document_of_each_group_stays_and_the_threshold_is_included(spark):
     words = [f"w{n}" for n in range(30)]
     four, five, seven = (" ".join(words[: shingles + 4]) for shingles in (4, 5, 7))

@@ -149,3 +149,14 @@ def test_the_connection_comes_from_the_settings_and_is_not_printed(spark):
     assert (target.url, target.connections) == ("jdbc:mysql://db.example/jobs", 16)
     assert target.properties == {"password": "not-a-real-password"}
     assert "password" not in repr(target)
+
+
+def test_a_packed_checkpoint_is_read_by_as_many_tasks_as_its_size_needs(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1_000, numPartitions=3 * cores)
+    for limit, tasks in [(scratch.PACKED_BYTES, cores), (1, 3 * cores)]:
+        monkeypatch.setattr(scratch, "PACKED_BYTES", limit)
+        packed = scratch.packed_checkpoint(rows)
+        assert packed.rdd.getNumPartitions() == tasks
+        assert packed.schema == rows.schema and sorted_rows(packed) == sorted_rows(rows)
+    assert scratch.packed_checkpoint(rows.limit(0)).collect() == []
