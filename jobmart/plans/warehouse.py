@@ -46,8 +46,11 @@ class Warehouse(Store):
         snapshot = self.snapshot()
         if DEFERRED not in snapshot:
             return self._written(snapshot)
-        changes = latest(snapshot.read(DEFERRED), [CODE], ["version"])
-        return apply_changes(self._written(snapshot), changes)
+        # Spark cannot prune the columns of a winning row, so each table picks from its own.
+        deferred = snapshot.read(DEFERRED)
+        changes = latest(deferred.drop(PROVIDER_LIST), [CODE], ["version"])
+        lists = latest(deferred.select(CODE, PROVIDER_LIST, "version"), [CODE], ["version"])
+        return apply_changes(self._written(snapshot), changes, lists)
 
     def apply(self, draft: Draft, changes: DataFrame, defer: bool = False) -> None:
         """Add ``changes``, one row per code, to a draft.

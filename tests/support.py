@@ -2,8 +2,11 @@
 
 import json
 import unicodedata
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -114,6 +117,25 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Stage(NamedTuple):
+    tasks: int
+    rows: int
+    shuffled_rows: int
+
+
+@contextmanager
+def scanned(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, once the block has ended, holds what each of its stages read and shuffled."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    stages, first_job = [], context.dagScheduler().numTotalJobs()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
+        run = context.statusStore().lastStageAttempt(number)
+        stages.append(Stage(run.numCompleteTasks(), run.inputRecords(), run.shuffleWriteRecords()))
+
+
 def folded(text: str) -> str:
     letters = unicodedata.normalize("NFD", text)
     return "".join(c for c in letters if not unicodedata.category(c).startswith("M")).lower()
