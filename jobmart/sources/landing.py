scan_pages: read the landing folder in one pass of full tasks

Symptom: The inventory went over the landed files twice, the second time only to name those it could not open, and each task took just four pages.
Evidence: On 0.06 GB both passes ran 4,879 tasks over 19,514 files. The query read 99,280 rows, shuffled 8 MB and took 1019 CPU seconds a GB.
Fix: Scan with a cost per file that suits small files, and look for skipped files only when the pages read do not add up to the listed bytes, as with a damaged file or a page range.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 660 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.72 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3936 -> 2622 s, shuffle 0.46 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 34.27 -> 34.27 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 871 -> 558 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.72 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmart.feed.pages import page_inventory
 from jobmart.schemas import PAGE
+from jobmart.session import configured
 from jobmart.sources.scratch import checkpoint
 from jobmart.sources.tables import file_stream
 
@@ -18,6 +19,8 @@ _PAGE_PATH = r"/run=(-?[0-9]+)/page=(-?[0-9]+)(?:/[^/]+)?\.json$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _SKIP_OPTIONS = ("ignoreCorruptFiles", "ignoreMissingFiles")
+# Spark fills a task as if each file were megabytes larger, which leaves it only a few pages.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def _named(files: DataFrame) -> DataFrame:
@@ -34,12 +37,19 @@ def _named(files: DataFrame) -> DataFrame:
     ).dropna(subset=["run", "page"])
 
 
-def _files(
-    spark: SparkSession, folder: str, first_page: int | None, last_page: int | None
-) -> DataFrame:
-    """The files in a page range. They are only listed, not opened, unless ``body`` is used."""
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(**dict.fromkeys(_SKIP_OPTIONS, "true"))
-    files = _named(reader.options(**_OPTIONS).load(folder))
+    return reader.options(**_OPTIONS).load(folder)
+
+
+def _listed_bytes(listing: DataFrame) -> int:
+    """The size of all the files as Spark listed them, which takes no scan."""
+    return listing._jdf.queryExecution().analyzed().relation().location().sizeInBytes()
+
+
+def _files(listing: DataFrame, first_page: int | None, last_page: int | None) -> DataFrame:
+    """The files in a page range. They are only listed, not opened, unless ``body`` is used."""
+    files = _named(listing)
     if first_page is not None:
         files = files.where(F.col("page") >= first_page)
     if last_page is not None:
@@ -51,7 +61,7 @@ def read_landed_pages(
     spark: SparkSession, folder: str, first_page: int | None = None, last_page: int | None = None
 ) -> DataFrame:
     """The landed pages that can be opened, within a page range whose ends are included."""
-    return _files(spark, folder, first_page, last_page).drop("n_bytes")
+    return _files(_listing(spark, folder), first_page, last_page).drop("n_bytes")
 
 
 def pages_to_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,12 +73,22 @@ def pages_to_load(spark: SparkSession, folder: str) -> DataFrame:
 def inventory(
     spark: SparkSession, folder: str, first_page: int | None = None, last_page: int | None = None
 ) -> DataFrame:
-    """What each file with any content holds. One that cannot be opened is not readable."""
-    files = _files(spark, folder, first_page, last_page)
-    opened = checkpoint(page_inventory(files.drop("n_bytes")))
-    listed = files.where(F.col("n_bytes") > 0).select(*PAGE, "n_bytes")
-    unopened = listed.join(opened, list(PAGE), "left_anti").withColumn("readable", F.lit(False))
-    return opened.unionByName(unopened, allowMissingColumns=True)
+    """What each file with any content holds. One that cannot be opened is not readable.
+
+    The folder is scanned once. Only if the pages read do not add up to its size are its names
+    gone through again, for the files that the scan had to skip.
+    """
+    listing = _listing(spark, folder)
+    files = _files(listing, first_page, last_page)
+    with configured(spark, _SMALL_FILES):
+        opened = checkpoint(page_inventory(files.drop("n_bytes")))
+        (opened_bytes,) = opened.agg(F.zeroifnull(F.sum("n_bytes"))).first()
+        if opened_bytes == _listed_bytes(listing):
+            return opened
+        listed = files.where(F.col("n_bytes") > 0).select(*PAGE, "n_bytes")
+        unopened = checkpoint(listed.join(opened, list(PAGE), "left_anti"))
+    unreadable = unopened.withColumn("readable", F.lit(False))
+    return opened.unionByName(unreadable, allowMissingColumns=True)
 
 
 def stream_landed_pages(

@@ -8,9 +8,10 @@ from jobmart.feed.pages import page_inventory
 from jobmart.session import configured
 from jobmart.sources import database, landing, scratch
 from jobmart.sources.database import Database
+from jobmart.sources.files import Location
 from jobmart.sources.store import Store
 from jobmart.sources.tables import read_stored
-from tests.support import assert_same_rows, sorted_rows
+from tests.support import assert_same_rows, scanned, sorted_rows
 
 
 def test_outputs_appear_together_and_old_snapshots_stay_readable(spark, tmp_path):
@@ -112,6 +113,35 @@ def test_landed_files_can_be_limited_to_a_page_range(spark, landed):
     assert sorted_rows(page_inventory(pages)) == LANDED[1:3]
 
 
+def test_an_inventory_scans_the_folder_once_with_many_files_to_a_task(spark, tmp_path):
+    (tmp_path / "run=1").mkdir()
+    for number in range(201):
+        (tmp_path / f"run=1/page={number}.json").write_text("{}" if number else "")
+    sizes = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": "2"}
+    with configured(spark, sizes), scanned(spark) as stages:
+        found = sorted_rows(landing.inventory(spark, str(tmp_path)))
+    assert found == [(1, number, 2, True, 0) for number in range(1, 201)]
+    assert [(stage.rows, stage.tasks) for stage in stages if stage.rows] == [(200, 2)]
+
+
+def test_an_inventory_takes_odd_repeated_and_damaged_files(spark, landed, tmp_path):
+    assert sorted_rows(landing.inventory(spark, landed)) == LANDED
+    assert sorted_rows(landing.inventory(spark, landed, 4, 9)) == []
+
+    # Made up for the test: a copy of a page, and a file that no longer matches its checksum.
+    (tmp_path / "run=1/page=2.json").write_text("{}")
+    Location(spark, f"{landed}/run=3/page=2.json").write_text("{}")
+    (tmp_path / "run=3/page=2.json").write_text("[]")
+    damaged = (3, 2, 2, False, None)
+    assert sorted_rows(landing.inventory(spark, landed)) == [*LANDED, damaged]
+    assert sorted_rows(landing.inventory(spark, landed, 2, 3)) == [*LANDED[1:3], damaged]
+    assert sorted_rows(landing.inventory(spark, f"{landed}/run=3")) == [damaged]
+
+
+def test_an_empty_folder_has_an_empty_inventory(spark, tmp_path):
+    assert sorted_rows(landing.inventory(spark, str(tmp_path))) == []
+
+
 def test_publishing_twice_leaves_exactly_the_tables(spark, awkward_dir):
     target, tables = Database.embedded(spark), read_stored(spark, awkward_dir)
     database.publish(tables, target)
