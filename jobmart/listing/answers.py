answer_listing_requests: send a posting only to the searches that need it

Symptom: Answering a table of requests shuffled about ten times the size of its input.
Evidence: On 0.03 GB it wrote 274 MB of shuffle and read 310 MB. Counts per day and labels were shuffled once for every matching search, 2,815,856 rows, and 1,194,163 rows were ranked, most from days on no requested page.
Fix: Number the sets of labels, find exactly the days that the pages touch, and drop a posting's searches whose pages do not span its day before the shuffle. Hot labels are salted and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 474 -> 348 s, shuffle 1.66 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 273 -> 126 MB; at 6 GB of input CPU 1092 -> 859 s, shuffle 6.14 -> 5.37 GB, spill 0.04 -> 0.00 GB, read 0.49 -> 0.44 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 948 -> 571 MB; with hot keys, at 1 GB of input CPU 488 -> 330 s, shuffle 1.66 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 273 -> 126 MB.

@@ -3,6 +3,9 @@
 The postings are never sorted as a whole. Counting each search's matches per publication day tells
 which days hold the requested positions, and only the postings of those days are ranked, once per
 distinct search however many requests repeat it.
+
+A posting is shuffled with the text of its labels once, and with a number for them after that. It
+matches up to 16 searches, but is sent only to those whose requested pages span its day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.measures import quotient
 from jobmart.listing.bulk import filter_values, with_searches
 from jobmart.listing.search import DEFAULT_LIMIT, MAX_LIMIT
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, salted_lookup
 from jobmart.operators.ordering import numbered
 from jobmart.schemas import CODE
 from jobmart.sources.scratch import checkpoint
@@ -19,6 +22,9 @@ from jobmart.sources.scratch import checkpoint
 # Requests are matched to days by blocks of this many positions in a search's results.
 POSITIONS_PER_BLOCK = 1024
 
+# Days are numbers, and this one is before any date, since undated postings come last.
+_UNDATED = -(2**32)
+
 
 def _parse(requests: DataFrame) -> DataFrame:
     page = F.coalesce("page", F.lit(1)).cast("bigint")
@@ -32,22 +38,30 @@ def _parse(requests: DataFrame) -> DataFrame:
     )
 
 
-def _cells(labelled: DataFrame, searches: DataFrame) -> DataFrame:
-    """The ``count`` of postings per day and set of labels, once for each search that they match."""
-    counts = labelled.groupBy("labels", "day").count()
-    matches = with_searches(labelled.select("labels").distinct()).join(searches, "search")
-    # A set of labels matches 16 searches at most.
-    matches = matches.groupBy("labels").agg(F.collect_list("search_id").alias("search_ids"))
-    cells = checkpoint(lookup(counts, matches, ["labels"]))
-    return cells.select("labels", "day", "count", F.explode("search_ids").alias("search_id"))
+def _label_sets(labelled: DataFrame) -> DataFrame:
+    """Each distinct ``labels`` with a ``labels_id``, which the checkpoint fixes for all readers."""
+    distinct = labelled.select("labels").distinct()
+    return checkpoint(distinct.withColumn("labels_id", F.monotonically_increasing_id()))
+
+
+def _matches(label_sets: DataFrame, searches: DataFrame) -> DataFrame:
+    """``(labels_id, search_id)`` for each search that a set of labels matches, 16 at most."""
+    return with_searches(label_sets).join(searches, "search").select("labels_id", "search_id")
 
 
-def _days(cells: DataFrame) -> DataFrame:
+def _tag(labelled: DataFrame, label_sets: DataFrame, matches: DataFrame) -> DataFrame:
+    """``(code, day, labels_id, search_ids)`` for the postings that match any search."""
+    matched = matches.groupBy("labels_id").agg(F.collect_list("search_id").alias("search_ids"))
+    return salted_lookup(labelled, label_sets.join(matched, "labels_id"), ["labels"]).drop("labels")
+
+
+def _days(tagged: DataFrame) -> DataFrame:
     """Per search and day, the ``first`` and ``last`` position that the day's matches take."""
-    newest_first = Window.partitionBy("search_id").orderBy(F.desc_nulls_last("day"))
+    newest_first = Window.partitionBy("search_id").orderBy(F.desc("day"))
     return (
-        cells.groupBy("search_id", "day")
-        .agg(F.sum("count").alias("count"))
+        tagged.select(F.explode("search_ids").alias("search_id"), "day")
+        .groupBy("search_id", "day")
+        .count()
         .withColumn("last", F.sum("count").over(newest_first))
         .select("search_id", "day", (F.col("last") - F.col("count") + 1).alias("first"), "last")
     )
@@ -74,23 +88,39 @@ def _blocks() -> Column:
     return F.explode(F.sequence(*ends)).alias("block")
 
 
-def _rank(labelled: DataFrame, cells: DataFrame, days: DataFrame, located: DataFrame) -> DataFrame:
-    """``(search_id, rank, code)`` for the postings of the days that the requests reach."""
-    wanted_blocks = located.select("search_id", _blocks()).distinct()
-    wanted_days = (
-        days.select("search_id", "day", "first", _blocks())
-        .join(wanted_blocks, ["search_id", "block"], "left_semi")
-        .drop("block")
+def _wanted_days(days: DataFrame, located: DataFrame) -> DataFrame:
+    """``(search_id, day, first)`` for the days that hold a position on a requested page."""
+    start, end = F.col("first").alias("start"), F.col("last").alias("end")
+    pages = located.select("search_id", start, end, _blocks()).distinct()
+    return (
+        days.select("*", _blocks())
+        .join(pages, ["search_id", "block"])
+        .where((F.col("first") <= F.col("end")) & (F.col("start") <= F.col("last")))
+        .select("search_id", "day", "first")
         .distinct()
     )
-    wanted_cells = (
-        lookup(cells, wanted_days, ["search_id", "day"])
-        .groupBy("labels", "day")
-        .agg(F.collect_list(F.struct("search_id", "first")).alias("wanted_by"))
+
+
+def _rank(tagged: DataFrame, matches: DataFrame, wanted_days: DataFrame) -> DataFrame:
+    """``(search_id, rank, code)`` for the postings of the days that the requests reach."""
+    spans = wanted_days.groupBy("search_id").agg(
+        F.min("day").alias("oldest"), F.max("day").alias("newest")
+    )
+    spans_by_labels = (
+        lookup(matches, spans, ["search_id"])
+        .groupBy("labels_id")
+        .agg(F.collect_list(F.struct(*spans.columns)).alias("spans"))
+    )
+    in_span = (
+        salted_lookup(tagged.drop("search_ids"), spans_by_labels, ["labels_id"])
+        .select(CODE, "day", F.inline("spans"))
+        .where(F.col("day").between(F.col("oldest"), F.col("newest")))
     )
-    entries = lookup(labelled, wanted_cells, ["labels", "day"]).select(CODE, F.inline("wanted_by"))
+    entries = lookup(in_span, wanted_days, ["search_id", "day"]).select(CODE, "search_id", "first")
     rank = (F.col("first") + F.col("position") - 1).alias("rank")
-    return numbered(entries, CODE, groups=["search_id", "first"]).select("search_id", rank, CODE)
+    # A range sort reads its input twice, which would repeat the last join.
+    ranked = numbered(checkpoint(entries), CODE, groups=["search_id", "first"])
+    return ranked.select("search_id", rank, CODE)
 
 
 def answer_requests(requests: DataFrame, postings: DataFrame) -> DataFrame:
@@ -99,14 +129,16 @@ def answer_requests(requests: DataFrame, postings: DataFrame) -> DataFrame:
     A request that is invalid, or whose page is empty, has a single row with position 0.
     """
     asked = _parse(requests)
-    searches = asked.groupBy("search").agg(F.min("request_id").alias("search_id"))
-    day = F.col("fecha_publicacion").alias("day")
+    searches = checkpoint(asked.groupBy("search").agg(F.min("request_id").alias("search_id")))
+    day = F.coalesce(F.unix_date("fecha_publicacion"), F.lit(_UNDATED)).alias("day")
     labelled = postings.select(CODE, day, filter_values().alias("labels"))
 
-    cells = _cells(labelled, searches)
-    days = checkpoint(_days(cells))
+    label_sets = _label_sets(labelled)
+    matches = checkpoint(_matches(label_sets, searches))
+    tagged = checkpoint(_tag(labelled, label_sets, matches))
+    days = checkpoint(_days(tagged))
     located = checkpoint(_locate(asked, searches, days))
-    ranked = _rank(labelled, cells, days, located)
+    ranked = _rank(tagged, matches, checkpoint(_wanted_days(days, located)))
 
     slots = located.withColumn("rank", F.explode_outer(F.sequence("first", "last")))
     position = F.zeroifnull(F.col("rank") - F.col("first") + 1).cast("int")

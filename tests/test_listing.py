@@ -1,12 +1,14 @@
 import re
-from itertools import takewhile
+from datetime import date
+from itertools import product, takewhile
 
 import pytest
 
-from jobmart.listing import queries, search, similar
+from jobmart.listing import answers, queries, search, similar
 from jobmart.listing.search import Search
+from jobmart.schemas import FILTERS
 from jobmart.sources.tables import read_postings
-from tests.support import folded, rows_of, select, sorted_rows
+from tests.support import folded, frame, posting, rows_of, scanned, select, sorted_rows
 
 IN_ORDER = "ORDER BY fecha_publicacion DESC NULLS LAST, codigo_vacante"
 
@@ -33,6 +35,53 @@ def test_an_empty_page_keeps_the_total(spark, awkward_dir, asked):
     assert rows_of(answer) == [(postings.count(), asked.page, asked.limit, [])]
 
 
+def answered(spark, requests: list[dict], postings: list[dict]) -> list[tuple]:
+    tables = frame(spark, "listing_requests", requests), frame(spark, "vacantes", postings)
+    return sorted_rows(answers.answer_requests(*tables))
+
+
+def test_a_posting_is_not_shuffled_for_searches_whose_pages_end_before_it(spark):
+    labels = dict.fromkeys(FILTERS, "x")
+    postings = [
+        posting(f"{n:04}", fecha_publicacion=date(2026, 1, 20 - n // 100), **labels)
+        for n in range(2_000)
+    ]
+    requests = [
+        {"request_id": n, "page_limit": 1, **dict(zip(FILTERS, values))}
+        for n, values in enumerate(product(("x", None), repeat=len(FILTERS)))
+    ]
+    with scanned(spark) as stages:
+        found = answered(spark, requests, postings)
+    assert found == [(n, 1, True, 2_000, "0000") for n in range(16)]
+    assert max(stage.shuffled_rows for stage in stages) <= len(postings)
+
+
+def test_requests_are_answered_from_null_repeated_and_undated_rows(spark, as_if_large):
+    postings = [
+        posting("newest", fecha_publicacion=date.max, departamento=""),
+        posting(None, fecha_publicacion=date(2026, 1, 2)),
+        *(posting(f"between {n}", fecha_publicacion=date(2025, 1, n)) for n in range(1, 9)),
+        posting("oldest", fecha_publicacion=date.min, departamento="North"),
+        *[posting("no date", departamento="North")] * 2,
+    ]
+    requests = [
+        {"request_id": 1, "page_limit": 2},
+        {"request_id": 2, "page": 6, "page_limit": 2, "departamento": ""},
+        *[{"request_id": 3, "page": 3, "page_limit": 1, "departamento": "North"}] * 2,
+        {"request_id": None, "page_limit": 1},
+    ]
+    assert answered(spark, requests, postings) == [
+        (None, 1, True, 13, "newest"),
+        (1, 1, True, 13, "newest"),
+        (1, 2, True, 13, None),
+        (2, 1, True, 13, "oldest"),
+        (2, 2, True, 13, "no date"),
+        *[(3, 1, True, 3, "no date")] * 2,
+    ]
+    assert answered(spark, requests[:1], []) == [(1, 0, True, 0, None)]
+    assert answered(spark, [], postings) == []
+
+
 def traits_of(row):
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", folded(text or "")))
